@@ -94,17 +94,20 @@ def received_count(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     return _attach_counts(users.select("user_id"), all_, shown)
 
 
-def user_directory(users: DataFrame, confirmations: DataFrame,
-                   show_hidden: bool = False, show_banned: bool = False) -> DataFrame:
+def user_directory(users: DataFrame, confirmations: DataFrame, show_hidden: bool = False,
+                   show_banned: bool = False, count_hidden: bool | None = None) -> DataFrame:
     """The public member list with confirmations given and received.
 
     Deleted edges count. With ``show_hidden`` false, hidden members are not
-    listed and edges to or from them are not counted; edges with an endpoint
-    that is not a member never count. Rows are ordered by name ignoring case
-    and accents, then id.
+    listed; with ``count_hidden`` false (by default the same as
+    ``show_hidden``) edges to or from hidden members are not counted. Edges
+    with an endpoint that is not a member never count. Rows are ordered by
+    name ignoring case and accents, then id.
     """
     edges = confirmations.select("giver_id", "receiver_id")
-    if show_hidden:
+    if count_hidden is None:
+        count_hidden = show_hidden
+    if count_hidden:
         ids = users.select("user_id")
         to_member = edges.join(ids.withColumnRenamed("user_id", "receiver_id"), "receiver_id", "left_semi")
         from_member = edges.join(ids.withColumnRenamed("user_id", "giver_id"), "giver_id", "left_semi")

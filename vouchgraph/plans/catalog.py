@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers."""
 
-from vouchgraph.plans import members, statistics
+from vouchgraph.plans import edges, members, statistics
 
 JOBS = {
     "user_count": members.user_count,
@@ -21,4 +21,17 @@ JOBS = {
     "yearly_totals": statistics.yearly_totals,
     "monthly_report": statistics.monthly_report,
     "confirmations_per_day": statistics.confirmations_per_day,
+    "confirmations_given": edges.confirmations_given,
+    "confirmations_received": edges.confirmations_received,
+    "pair_detail": edges.pair_detail,
+    "mutual_pairs": edges.mutual_pairs,
+    "has_confirmed": edges.has_confirmed,
+    "confirmation_lookup": edges.confirmation_lookup,
+    "users_by_id": edges.users_by_id,
+    "users_by_name": edges.users_by_name,
+    "recent_confirmations": edges.recent_confirmations,
+    "daily_digest": edges.daily_digest,
+    "format_feed": edges.format_feed,
+    "mask_hidden": edges.mask_hidden,
+    "sort_report": edges.sort_report,
 }
