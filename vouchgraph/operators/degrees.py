@@ -27,7 +27,7 @@ def _count_by(edges: DataFrame, key: str, name: str) -> DataFrame:
     return edges.groupBy(F.col(key).alias("user_id")).agg(F.count(F.lit(1)).alias(name))
 
 
-def _attach_counts(base: DataFrame, *counts: DataFrame) -> DataFrame:
+def attach_counts(base: DataFrame, *counts: DataFrame) -> DataFrame:
     """Left-join per-member counts to ``base``; absent counts read as 0."""
     out = base
     for c in counts:
@@ -83,7 +83,7 @@ def given_count(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     edges = confirmations.select("giver_id", "receiver_id")
     all_ = _count_by(edges, "giver_id", "given_all")
     shown = _count_by(with_shown_endpoint(edges, users, "receiver_id"), "giver_id", "given_visible")
-    return _attach_counts(users.select("user_id"), all_, shown)
+    return attach_counts(users.select("user_id"), all_, shown)
 
 
 def received_count(users: DataFrame, confirmations: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def received_count(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     edges = confirmations.select("giver_id", "receiver_id")
     all_ = _count_by(edges, "receiver_id", "received_all")
     shown = _count_by(with_shown_endpoint(edges, users, "giver_id"), "receiver_id", "received_visible")
-    return _attach_counts(users.select("user_id"), all_, shown)
+    return attach_counts(users.select("user_id"), all_, shown)
 
 
 def user_directory(users: DataFrame, confirmations: DataFrame, show_hidden: bool = False,
@@ -116,7 +116,7 @@ def user_directory(users: DataFrame, confirmations: DataFrame, show_hidden: bool
         from_member = with_shown_endpoint(edges, users, "giver_id")
     listed = visible_users(users, show_hidden, show_banned).select(
         "user_name", "user_id", "comment", "is_hidden", "is_banned", "joined_at", "verified_at")
-    out = _attach_counts(listed, _count_by(to_member, "giver_id", "given_count"),
+    out = attach_counts(listed, _count_by(to_member, "giver_id", "given_count"),
                          _count_by(from_member, "receiver_id", "received_count"))
     return out.select(listed.columns + ["given_count", "received_count"]).orderBy(
         name_sort_key("user_name"), "user_id")
@@ -130,7 +130,7 @@ def live_in_degree(confirmations: DataFrame, name: str = "received") -> DataFram
 def user_roster(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     """Visible members with their non-deleted in-degree, ordered by name."""
     listed = visible_users(users, False, False).select("user_id", "user_name", "joined_at")
-    out = _attach_counts(listed, live_in_degree(confirmations))
+    out = attach_counts(listed, live_in_degree(confirmations))
     return out.select("user_id", "user_name", "received", "joined_at").orderBy(
         name_sort_key("user_name"), "user_id")
 
@@ -145,7 +145,7 @@ def newcomers(users: DataFrame, confirmations: DataFrame, as_of=None) -> DataFra
     listed = (visible_users(users, False, False)
               .where(F.col("joined_at") > three_months_before(as_of))
               .select("user_id", "user_name", "joined_at"))
-    out = _attach_counts(listed, live_in_degree(confirmations))
+    out = attach_counts(listed, live_in_degree(confirmations))
     return out.select("user_id", "user_name", "received", "joined_at").orderBy(
         "joined_at", name_sort_key("user_name"), "user_id")
 
@@ -170,7 +170,7 @@ def reciprocity_report(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     edges = with_reciprocity(confirmations.select("giver_id", "receiver_id"))
     per_giver = edges.groupBy(F.col("giver_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("given"), F.count_if("reciprocated").alias("mutual"))
-    out = _attach_counts(users.select("user_id"), per_giver)
+    out = attach_counts(users.select("user_id"), per_giver)
     return out.select("user_id", "given", "mutual",
                       F.try_divide(F.col("mutual").cast("double"), F.col("given")).alias("ratio"))
 

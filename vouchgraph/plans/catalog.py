@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers."""
 
-from vouchgraph.plans import edges, members, statistics
+from vouchgraph.plans import directory, edges, members, statistics
 
 JOBS = {
     "user_count": members.user_count,
@@ -34,4 +34,11 @@ JOBS = {
     "format_feed": edges.format_feed,
     "mask_hidden": edges.mask_hidden,
     "sort_report": edges.sort_report,
+    "resolve_account_ids": directory.resolve_account_ids,
+    "blocked_users": directory.blocked_users,
+    "previous_names": directory.previous_names,
+    "rename_chains": directory.rename_chains,
+    "directory_mismatch": directory.directory_mismatch,
+    "name_collisions": directory.name_collisions,
+    "user_profile": directory.user_profile,
 }
