@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers."""
 
-from vouchgraph.plans import directory, edges, members, statistics
+from vouchgraph.plans import directory, edges, ingest, members, statistics
 
 JOBS = {
     "user_count": members.user_count,
@@ -41,4 +41,12 @@ JOBS = {
     "directory_mismatch": directory.directory_mismatch,
     "name_collisions": directory.name_collisions,
     "user_profile": directory.user_profile,
+    "ingest_confirmations": ingest.ingest_confirmations,
+    "register_users": ingest.register_users,
+    "verify_users": ingest.verify_users,
+    "daily_ingest": ingest.daily_ingest,
+    "touch_users": ingest.touch_users,
+    "replay_verification": ingest.replay_verification,
+    "verification_drift": ingest.verification_drift,
+    "check_constraints": ingest.check_constraints,
 }
