@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers."""
 
-from vouchgraph.plans import directory, edges, ingest, members, statistics
+from vouchgraph.plans import directory, edges, ingest, maintenance, members, statistics
 
 JOBS = {
     "user_count": members.user_count,
@@ -49,4 +49,8 @@ JOBS = {
     "replay_verification": ingest.replay_verification,
     "verification_drift": ingest.verification_drift,
     "check_constraints": ingest.check_constraints,
+    "refresh_monthly_stats": maintenance.refresh_monthly_stats,
+    "read_monthly_stats": maintenance.read_monthly_stats,
+    "export_snapshot": maintenance.export_snapshot,
+    "snapshot_diff": maintenance.snapshot_diff,
 }
