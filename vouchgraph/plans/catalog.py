@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers."""
 
-from vouchgraph.plans import directory, edges, ingest, maintenance, members, statistics
+from vouchgraph.plans import analysis, directory, edges, ingest, maintenance, members, statistics
 
 JOBS = {
     "user_count": members.user_count,
@@ -53,4 +53,10 @@ JOBS = {
     "read_monthly_stats": maintenance.read_monthly_stats,
     "export_snapshot": maintenance.export_snapshot,
     "snapshot_diff": maintenance.snapshot_diff,
+    "mutual_components": analysis.mutual_components,
+    "confirmation_hops": analysis.confirmation_hops,
+    "approx_distinct_givers_by_month": analysis.approx_distinct_givers_by_month,
+    "approx_degree_quantiles": analysis.approx_degree_quantiles,
+    "approx_top_receivers": analysis.approx_top_receivers,
+    "ban_risk_scores": analysis.ban_risk_scores,
 }
