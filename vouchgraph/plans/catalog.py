@@ -1,5 +1,7 @@
 """Every job by name, for the command line and for schedulers."""
 
+from vouchgraph.streaming import jobs as streaming
+
 from vouchgraph.plans import analysis, directory, edges, ingest, maintenance, members, statistics
 
 JOBS = {
@@ -59,4 +61,9 @@ JOBS = {
     "approx_degree_quantiles": analysis.approx_degree_quantiles,
     "approx_top_receivers": analysis.approx_top_receivers,
     "ban_risk_scores": analysis.ban_risk_scores,
+    "stream_confirmations": streaming.stream_confirmations,
+    "stream_signups": streaming.stream_signups,
+    "stream_touches": streaming.stream_touches,
+    "stream_monthly_stats": streaming.stream_monthly_stats,
+    "stream_digest": streaming.stream_digest,
 }

@@ -93,6 +93,15 @@ SIGNUP_STATUS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# Partial daily digests written by the digest stream, merged when read.
+DIGEST_PARTS = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("receiver_id", T.LongType()),
+    T.StructField("receiver_name", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("giver_names", T.ArrayType(T.StringType())),
+])
+
 TABLES = {
     "users": USERS,
     "confirmations": CONFIRMATIONS,
@@ -105,4 +114,5 @@ TABLES = {
     "rename_log": RENAME_LOG,
     "confirmation_status": CONFIRMATION_STATUS,
     "signup_status": SIGNUP_STATUS,
+    "digest_parts": DIGEST_PARTS,
 }
