@@ -45,31 +45,42 @@ def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: Data
     ``duplicate``: the pair is stored (deleted or not) or a valid event with a
     lower ``seq`` has the same pair. Otherwise ``accepted``.
 
-    Returns seq, giver_id, receiver_id, comment, confirmed_at (parsed), status.
+    Works on a narrow projection: comments, which can be several KB, are
+    fetched later for accepted events only. Redeliveries are exact copies, so
+    a hash ``distinct`` over the narrow columns removes them. The stored edge
+    table is only probed for the batch's valid pairs, a semi-join Spark can
+    run by broadcasting the batch side when it is small.
+
+    Returns seq, giver_id, receiver_id, confirmed_at (parsed), status.
     """
-    ev = (distinct_events(events)
+    ev = (events.select("seq", "giver_id", "receiver_id", "ts_text").distinct()
           .join(_member_marker(users, "giver_id", "_g"), "giver_id", "left")
           .join(_member_marker(users, "receiver_id", "_r"), "receiver_id", "left")
           .withColumn("confirmed_at", parse_strict_timestamp("ts_text")))
     known = F.col("_g").isNotNull() & F.col("_r").isNotNull()
-    valid = known & F.col("confirmed_at").isNotNull()
-    ev = ev.withColumn("_valid", valid)
+    ev = ev.withColumn("_known", known).withColumn("_valid", known & F.col("confirmed_at").isNotNull())
     first_valid = (ev.where("_valid").groupBy("giver_id", "receiver_id")
                    .agg(F.min("seq").alias("_first_seq")))
-    stored = confirmations.select("giver_id", "receiver_id", F.lit(True).alias("_stored")).distinct()
+    stored = (confirmations.select("giver_id", "receiver_id")
+              .join(first_valid.select("giver_id", "receiver_id"), ["giver_id", "receiver_id"], "left_semi")
+              .withColumn("_stored", F.lit(True)))
     ev = (ev.join(first_valid, ["giver_id", "receiver_id"], "left")
           .join(stored, ["giver_id", "receiver_id"], "left"))
-    status = (F.when(~known, F.lit(UNKNOWN_USER))
+    status = (F.when(~F.col("_known"), F.lit(UNKNOWN_USER))
               .when(F.col("confirmed_at").isNull(), F.lit(BAD_TIMESTAMP))
               .when(F.col("_stored").isNotNull() | (F.col("seq") != F.col("_first_seq")), F.lit(DUPLICATE))
               .otherwise(F.lit(ACCEPTED)))
-    return ev.select("seq", "giver_id", "receiver_id", "comment", "confirmed_at", status.alias("status"))
+    return ev.select("seq", "giver_id", "receiver_id", "confirmed_at", status.alias("status"))
 
 
-def accepted_confirmations(judged: DataFrame) -> DataFrame:
-    """The stored form of the accepted events."""
-    return judged.where(F.col("status") == ACCEPTED).select(
-        "giver_id", "receiver_id", "confirmed_at", "comment", F.lit(False).alias("is_deleted"), "seq")
+def accepted_confirmations(judged: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored form of the accepted events, with their comments byte for byte."""
+    accepted = judged.where(F.col("status") == ACCEPTED).select("seq", "giver_id", "receiver_id")
+    texts = (events.select("seq", "comment", "ts_text").join(accepted.select("seq"), "seq", "left_semi")
+             .dropDuplicates(["seq"]))
+    return accepted.join(texts, "seq").select(
+        "giver_id", "receiver_id", parse_strict_timestamp("ts_text").alias("confirmed_at"), "comment",
+        F.lit(False).alias("is_deleted"), "seq")
 
 
 def statuses(judged: DataFrame) -> DataFrame:
@@ -97,8 +108,9 @@ def verify_users(users: DataFrame, confirmations: DataFrame, accepted: DataFrame
     qualifying edge is the one of rank ``max(1, threshold - prior)`` and the
     last is the receiver's last added edge.
     """
-    prior = (confirmations.groupBy(F.col("receiver_id").alias("user_id"))
-             .agg(F.count(F.lit(1)).alias("prior")))
+    receivers = accepted.select("receiver_id").distinct()
+    prior = (confirmations.select("receiver_id").join(receivers, "receiver_id", "left_semi")
+             .groupBy(F.col("receiver_id").alias("user_id")).agg(F.count(F.lit(1)).alias("prior")))
     added = (accepted.groupBy(F.col("receiver_id").alias("user_id"))
              .agg(F.count(F.lit(1)).alias("added"),
                   F.max_by("confirmed_at", "seq").alias("last_at")))
@@ -176,7 +188,7 @@ def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame) ->
 
     Returns seq, user_name, user_id (the account id), joined_at (parsed), status.
     """
-    req = (distinct_events(requests).select("seq", "user_name", "ts_text")
+    req = (requests.select("seq", "user_name", "ts_text").distinct()
            .withColumn("joined_at", parse_strict_timestamp("ts_text"))
            .join(accounts.select(F.col("account_name").alias("user_name"), F.col("account_id").alias("user_id")),
                  "user_name", "left"))

@@ -36,29 +36,47 @@ class IngestResult:
     statuses: DataFrame
 
 
-def _unseen(events: DataFrame, status_log: DataFrame) -> DataFrame:
-    """Distinct events whose ``seq`` has no status yet."""
-    return ingest.distinct_events(events).join(status_log.select("seq"), "seq", "left_anti")
+def _unseen(events: DataFrame, status_log: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct events, narrowed to ``columns``, whose ``seq`` has no status yet.
+
+    Redeliveries repeat a row exactly, so a hash ``distinct`` over the narrow
+    columns removes them without carrying large free-text columns.
+    """
+    return events.select(*columns).distinct().join(status_log.select("seq"), "seq", "left_anti")
+
+
+@dataclass
+class _Written:
+    """Folders written for one batch, not yet published."""
+
+    append: dict[str, list[str]]
+    replace: dict[str, list[str]]
 
 
-def _judge_confirmation_batch(store: TableStore, version: Version, users: DataFrame,
-                              events: DataFrame, threshold: int):
-    """Judge the unseen events of a batch and build the tables' new contents.
+def _write_confirmation_batch(store: TableStore, version: Version, users: DataFrame,
+                              events: DataFrame, threshold: int) -> _Written | None:
+    """Judge the unseen events of a batch and write the tables' new folders.
 
-    Returns (judged statuses, accepted edges, rewritten users) or None when
-    every event of the batch already has a status.
+    Each result is written once into its final folder and read back from
+    there, so later steps neither recompute it nor depend on executors that
+    may be lost. Returns None when every event already has a status.
     """
+    number = store.next_number(version)
     confirmations = store.read("confirmations", version)
-    fresh = _unseen(events, store.read("confirmation_status", version))
-    # Judged once and written to the shared checkpoint folder: the result feeds
-    # three writes, and a lost executor must not change it between them.
-    judged = ingest.judge_confirmations(users, confirmations, fresh).checkpoint(eager=True)
-    if judged.isEmpty():
+    fresh = _unseen(events, store.read("confirmation_status", version),
+                    ["seq", "giver_id", "receiver_id", "ts_text"])
+    judged = ingest.judge_confirmations(users, confirmations, fresh)
+    status_folder = store.write_folder("confirmation_status", ingest.statuses(judged), number)
+    status = store.read_folders("confirmation_status", [status_folder])
+    if status.isEmpty():
         return None
-    accepted = ingest.accepted_confirmations(judged)
+    accepted_folder = store.write_folder("confirmations", ingest.accepted_confirmations(status, events), number)
+    accepted = store.read_folders("confirmations", [accepted_folder])
     changes = ingest.verify_users(users, confirmations, accepted, threshold)
-    new_users = ingest.apply_user_changes(users, changes, ["verified_at", "updated_at"])
-    return ingest.statuses(judged), accepted, new_users
+    users_folder = store.write_folder(
+        "users", ingest.apply_user_changes(users, changes, ["verified_at", "updated_at"]), number)
+    return _Written(append={"confirmation_status": [status_folder], "confirmations": [accepted_folder]},
+                    replace={"users": [users_folder]})
 
 
 def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame) -> DataFrame:
@@ -72,32 +90,39 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
-    users = store.read("users", before)
-    built = _judge_confirmation_batch(store, before, users, events, threshold)
-    if built is None:
+    written = _write_confirmation_batch(store, before, store.read("users", before), events, threshold)
+    if written is None:
         after = before
     else:
-        status, accepted, new_users = built
-        after = store.publish(replace={"users": new_users},
-                              append={"confirmations": accepted, "confirmation_status": status},
+        after = store.publish(append_folders=written.append, replace_folders=written.replace,
                               batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 
+def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame) -> _Written | None:
+    number = store.next_number(version)
+    fresh = _unseen(requests, store.read("signup_status", version), ["seq", "user_name", "ts_text"])
+    judged = ingest.judge_signups(store.read("users", version), store.read("accounts", version), fresh)
+    folder = store.write_folder("signup_status", ingest.signup_statuses(judged), number)
+    status = store.read_folders("signup_status", [folder])
+    if status.isEmpty():
+        return None
+    accepted = status.where(F.col("status") == ingest.ACCEPTED).join(fresh.select("seq", "ts_text"), "seq")
+    members = ingest.new_members(accepted.withColumn("joined_at", ingest.parse_strict_timestamp("ts_text")))
+    members_folder = store.write_folder("users", members, number)
+    return _Written(append={"signup_status": [folder], "users": [members_folder]}, replace={})
+
+
 def run_signup_registration(store: TableStore, requests: DataFrame, batch_key: str | None = None) -> IngestResult:
     """Register members from a batch of sign-up requests and publish the enlarged users table."""
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return IngestResult(before, before, _batch_statuses(store, before, "signup_status", requests))
-    fresh = _unseen(requests, store.read("signup_status", before))
-    judged = ingest.judge_signups(store.read("users", before), store.read("accounts", before), fresh)
-    judged = judged.checkpoint(eager=True)
-    if judged.isEmpty():
+    written = _write_signup_batch(store, before, requests)
+    if written is None:
         after = before
     else:
-        after = store.publish(append={"users": ingest.new_members(judged),
-                                      "signup_status": ingest.signup_statuses(judged)},
-                              batch_key=batch_key, base=before)
+        after = store.publish(append_folders=written.append, batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "signup_status", requests))
 
 
@@ -108,19 +133,16 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
-    fresh = _unseen(requests, store.read("signup_status", before))
-    signups = ingest.judge_signups(store.read("users", before), store.read("accounts", before), fresh)
-    signups = signups.checkpoint(eager=True)
-    users = store.read("users", before).unionByName(ingest.new_members(signups))
-    built = _judge_confirmation_batch(store, before, users, events, threshold)
-    replace, append = {}, {"signup_status": ingest.signup_statuses(signups)}
-    if built is None:
-        append["users"] = ingest.new_members(signups)
-    else:
-        status, accepted, new_users = built
-        replace["users"] = new_users
-        append.update({"confirmations": accepted, "confirmation_status": status})
-    after = store.publish(replace=replace, append=append, batch_key=batch_key, base=before)
+    signups = _write_signup_batch(store, before, requests)
+    append = dict(signups.append) if signups else {}
+    users_folders = before.tables.get("users", []) + append.pop("users", [])
+    users = store.read_folders("users", users_folders)
+    written = _write_confirmation_batch(store, before, users, events, threshold)
+    replace = {"users": users_folders}
+    if written is not None:
+        append.update(written.append)
+        replace.update(written.replace)
+    after = store.publish(append_folders=append, replace_folders=replace, batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 

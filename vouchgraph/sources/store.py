@@ -76,6 +76,12 @@ class TableStore:
         keys = [r.batch_key for r in m.where(F.col("batch_key").isNotNull()).select("batch_key").collect()]
         return Version(int(rows[0].version), json.loads(rows[0].tables), keys)
 
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """Read folders of table ``name`` (published or not) under its declared schema."""
+        if not folders:
+            return self.spark.createDataFrame([], schema.TABLES[name])
+        return self.spark.read.schema(schema.TABLES[name]).parquet(*folders)
+
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """A table as of ``version`` (default: the newest), under its declared schema."""
         version = version or self.latest()
@@ -92,27 +98,37 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------------------------
     def write_folder(self, name: str, df: DataFrame, version: int) -> str:
-        """Write ``df`` into a new folder of table ``name``; returns the folder."""
+        """Write ``df`` into a new, not yet published folder of table ``name``; returns the folder."""
         folder = path_join(self.root, "data", name, f"{version:012d}-{uuid.uuid4().hex}")
         target = schema.TABLES[name]
         df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.parquet(folder)
         return folder
 
+    def next_number(self, base: Version | None = None) -> int:
+        return (base or self.latest()).number + 1
+
     def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
-                link: dict[str, list[str]] | None = None, batch_key: str | None = None,
+                link: dict[str, list[str]] | None = None, append_folders: dict[str, list[str]] | None = None,
+                replace_folders: dict[str, list[str]] | None = None, batch_key: str | None = None,
                 base: Version | None = None) -> Version:
         """Publish a new version.
 
         ``replace`` rewrites tables, ``append`` adds a folder to tables, and
         ``link`` points tables at existing Parquet folders (for example the
-        stored tables a store starts from). Everything is written before the
-        manifest entry, which is the only step readers notice.
+        stored tables a store starts from). ``append_folders`` and
+        ``replace_folders`` publish folders already written with
+        :meth:`write_folder`. Everything is written before the manifest entry,
+        which is the only step readers notice.
         """
         base = base or self.latest()
         number = base.number + 1
         tables = {k: list(v) for k, v in base.tables.items()}
         for name, paths in (link or {}).items():
             tables[name] = list(paths)
+        for name, paths in (replace_folders or {}).items():
+            tables[name] = list(paths)
+        for name, paths in (append_folders or {}).items():
+            tables[name] = tables.get(name, []) + list(paths)
         for name, df in (replace or {}).items():
             tables[name] = [self.write_folder(name, df, number)]
         for name, df in (append or {}).items():
