@@ -36,6 +36,7 @@ JOBS = {
     "format_feed": edges.format_feed,
     "mask_hidden": edges.mask_hidden,
     "sort_report": edges.sort_report,
+    "feed_page": edges.feed_page,
     "resolve_account_ids": directory.resolve_account_ids,
     "blocked_users": directory.blocked_users,
     "previous_names": directory.previous_names,

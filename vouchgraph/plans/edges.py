@@ -83,3 +83,9 @@ def sort_report(spark: SparkSession, path: str, descending: bool = False) -> Dat
     """The member list sorted by display name as the interactive tables sort it."""
     g = load_graph(spark, path)
     return reports.sort_report(g.users, g.confirmations, descending)
+
+
+def feed_page(spark: SparkSession, path: str, page: int = 1, count: int = edges.FEED_PAGE_SIZE) -> DataFrame:
+    """One page of the feed (pages start at 1), computed as a top-k."""
+    g = load_graph(spark, path)
+    return edges.feed_page(g.users, g.confirmations, page, count)
