@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vouchgraph.functions.names import name_key
 from vouchgraph.functions.times import compact_timestamp
-from vouchgraph.session import shared_dir
+from vouchgraph.session import materialize, shared_dir
 
 # A user rename in the directory's log: user-page namespace, type and action.
 USER_NAMESPACE = 2
@@ -92,9 +92,9 @@ def rename_chains(users: DataFrame, rename_log: DataFrame) -> DataFrame:
         found = best.select("user_id", "joined_c", "seen", F.lit(step).alias("step"),
                             F.col("b.title").alias("former_name"), F.col("b.logged_at").alias("renamed_at"),
                             F.regexp_replace("b.title", "_", " ").alias("next_name"))
-        # Written to the shared checkpoint folder: cuts the lineage of the loop
-        # and survives the loss of the executors that computed it.
-        found = found.checkpoint(eager=True)
+        # Written to the shared folder: cuts the lineage of the loop and
+        # survives the loss of the executors that computed it.
+        found = materialize(found, "rename-chains")
         emitted = found.select("user_id", "step", "former_name", "renamed_at")
         steps = emitted if steps is None else steps.unionByName(emitted)
         frontier = (found.where(~F.array_contains("seen", F.col("next_name")))

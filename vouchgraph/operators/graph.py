@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.operators.degrees import live_in_degree
-from vouchgraph.session import shared_dir
+from vouchgraph.session import materialize, shared_dir
 
 
 def mutual_links(users: DataFrame, confirmations: DataFrame) -> DataFrame:
@@ -67,10 +67,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     its diameter.
     """
     shared_dir(nodes.sparkSession)
-    e = _both_ways(links.select("u", "v")).checkpoint(eager=True)
+    e = materialize(_both_ways(links.select("u", "v")), "components")
     seen = _signature(e)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = materialize(_small_star(_large_star(e)), "components")
         now = _signature(e)
         if now == seen:
             break
@@ -115,18 +115,19 @@ def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | No
              .distinct())
     if toward_seed:
         edges = edges.select(F.col("receiver_id").alias("giver_id"), F.col("giver_id").alias("receiver_id"))
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges, "hops")
     if seed is None:
         start = default_seed(users, confirmations)
     else:
         start = ids.where(F.col("user_id") == F.lit(seed))
-    frontier = start.select("user_id", F.lit(0).alias("hops")).checkpoint(eager=True)
+    frontier = materialize(start.select("user_id", F.lit(0).alias("hops")), "hops")
     reached = frontier
     for hops in range(1, max_rounds + 1):
         step = (edges.join(frontier.select(F.col("user_id").alias("giver_id")), "giver_id")
                 .select(F.col("receiver_id").alias("user_id")).distinct()
                 .join(reached.select("user_id"), "user_id", "left_anti")
-                .select("user_id", F.lit(hops).alias("hops"))).checkpoint(eager=True)
+                .select("user_id", F.lit(hops).alias("hops")))
+        step = materialize(step, "hops")
         if step.isEmpty():
             break
         reached = reached.unionByName(step)

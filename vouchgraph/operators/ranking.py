@@ -1,10 +1,10 @@
 """Global positions over a sorted DataFrame without funnelling rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
-partition. Instead the data is range-partitioned by the sort, materialised
-once in the shared checkpoint folder, counted per partition (one small row per
-partition), and each row's position is its partition's offset plus its index
-inside the partition.
+partition. Instead the data is range-partitioned by the sort, tagged with
+its partition and index, written once to the shared folder, counted per
+partition (one small row per partition), and each row's position is its
+partition's offset plus its index inside the partition.
 """
 
 from __future__ import annotations
@@ -12,16 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchgraph.session import shared_dir
+from vouchgraph.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
 def with_position(df: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column following ``order``; the order must be total."""
-    shared_dir(df.sparkSession)
-    sorted_ = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_ = sorted_.checkpoint(eager=True)
+    sorted_ = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ranking")
     part = F.shiftright("_mid", _ROW_BITS)
     counts = sorted_.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

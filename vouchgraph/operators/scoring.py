@@ -84,7 +84,7 @@ def fit_ban_model(features: DataFrame, reg: float = 0.01) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                           regParam=reg, elasticNetParam=0.0, maxIter=100),
+                           regParam=reg, elasticNetParam=0.0, maxIter=50, tol=1e-4),
     ])
     return pipeline.fit(_weighted(features))
 

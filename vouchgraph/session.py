@@ -90,3 +90,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new Parquet folder in the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once,
+    and the copy survives the loss of the executors that computed it.
+    """
+    folder = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -12,7 +12,7 @@ tables with updates (users) are rewritten into a new folder.
 
 Layout under ``root``::
 
-    _manifest/version=<n>/part-*.json   one row: tables -> folders, batch key
+    _manifest/version=<n>/attempt=<uuid>/part-*.json   one row: tables -> folders, batch key
     data/<table>/<n>-<uuid>/             Parquet written by Spark
 """
 
@@ -35,8 +35,11 @@ _MANIFEST = T.StructType([
     T.StructField("batch_key", T.StringType()),
     T.StructField("published_at", T.StringType()),
 ])
-# Read back with the partition column of the entry's folder.
-_MANIFEST_READ = T.StructType(_MANIFEST.fields + [T.StructField("version", T.LongType())])
+# Read back with the partition columns of the entry's folders. Each write goes to a new
+# attempt folder, so a publication interrupted half-way (its files never committed)
+# leaves nothing a reader sees and does not block the retry.
+_MANIFEST_READ = T.StructType(_MANIFEST.fields + [T.StructField("version", T.LongType()),
+                                                  T.StructField("attempt", T.StringType())])
 
 
 @dataclass
@@ -70,7 +73,7 @@ class TableStore:
         m = self._manifest()
         if m is None:
             return Version(-1)
-        rows = m.orderBy(F.desc("version")).select("version", "tables").limit(1).collect()
+        rows = m.orderBy(F.desc("version"), F.desc("published_at")).select("version", "tables").limit(1).collect()
         if not rows:
             return Version(-1)
         keys = [r.batch_key for r in m.where(F.col("batch_key").isNotNull()).select("batch_key").collect()]
@@ -135,7 +138,8 @@ class TableStore:
             tables[name] = tables.get(name, []) + [self.write_folder(name, df, number)]
         entry = self.spark.createDataFrame(
             [(json.dumps(tables), batch_key, dt.datetime.now(dt.timezone.utc).isoformat())], _MANIFEST)
-        entry.coalesce(1).write.json(path_join(self.root, "_manifest", f"version={number}"))
+        entry.coalesce(1).write.json(
+            path_join(self.root, "_manifest", f"version={number}", f"attempt={uuid.uuid4().hex}"))
         return Version(number, tables, base.batch_keys + ([batch_key] if batch_key else []))
 
 

@@ -22,9 +22,24 @@ def table_path(base: str, name: str) -> str:
     return path_join(base, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group is read by a single
+    task, which then also runs every narrow step after the scan. Such a scan
+    is redistributed round-robin over the default parallelism (a shuffle of
+    little data); large tables already scan in many partitions and are left
+    as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table under its declared schema."""
-    return spark.read.schema(schema.TABLES[name]).parquet(table_path(base, name))
+    return spread(spark.read.schema(schema.TABLES[name]).parquet(table_path(base, name)))
 
 
 def conform(df: DataFrame, name: str, renames: dict[str, str] | None = None) -> DataFrame:
