@@ -66,6 +66,19 @@ def test_components_are_closed_under_links(tables):
     assert comps.where("component_id > user_id").isEmpty()
     sizes = comps.groupBy("component_id").agg(F.count("*").alias("n"), F.max("component_size").alias("s"))
     assert sizes.where("n <> s").isEmpty()
+    # Union-find over the collected links gives the same grouping.
+    parent = {r.user_id: r.user_id for r in comps.select("user_id").collect()}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in links.collect():
+        a, b = find(r.u), find(r.v)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    assert {r.user_id: r.component_id for r in comps.collect()} == {k: find(k) for k in parent}
 
 
 def test_hops_match_a_plain_breadth_first_search(tables):

@@ -27,25 +27,33 @@ def mutual_links(users: DataFrame, confirmations: DataFrame) -> DataFrame:
         pairs.select(F.col("user_b").alias("u"), F.col("user_a").alias("v")))
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(
-        F.col("u") != F.col("v")).distinct()
+def _canonical(links: DataFrame) -> DataFrame:
+    """Links as (a, b) with a > b, each once."""
+    return links.select(F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b")) \
+        .where(F.col("a") != F.col("b")).distinct()
+
+
+def _smallest_below(e: DataFrame) -> DataFrame:
+    """For each node with a smaller neighbour: (node, its smallest neighbour)."""
+    return e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest id among the node and its neighbours."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _both_ways(e.join(m, "u").where(F.col("v") > F.col("u"))
-                      .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    """Re-link every node to the smallest id in the neighbourhood of each smaller neighbour:
+    (a, b) becomes (a, m(b)), where m(b) is b's smallest neighbour or b itself."""
+    m = _smallest_below(e)
+    out = e.join(m, e["b"] == m["node"], "left").select(
+        "a", F.coalesce(F.col("m"), F.col("b")).alias("b"))
+    return out.distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    lower = e.where(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    return _both_ways(moved.unionByName(centre))
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    m = _smallest_below(e)
+    moved = e.join(m, e["a"] == m["node"]).where(F.col("b") != F.col("m")).select("b", "m")
+    centre = m.select("node", "m")
+    return (moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .unionByName(centre.select(F.col("node").alias("a"), F.col("m").alias("b"))).distinct())
 
 
 def _signature(e: DataFrame) -> tuple:
@@ -53,8 +61,8 @@ def _signature(e: DataFrame) -> tuple:
     stopped changing the links (a collision of both folds is negligible). XOR cannot
     overflow, whatever the number of links."""
     row = e.agg(F.count(F.lit(1)).alias("n"),
-                F.bit_xor(F.xxhash64("u", "v")).alias("h1"),
-                F.bit_xor(F.hash("v", "u").cast("long")).alias("h2")).first()
+                F.bit_xor(F.xxhash64("a", "b")).alias("h1"),
+                F.bit_xor(F.hash("b", "a").cast("long")).alias("h2")).first()
     return (row.n, row.h1, row.h2)
 
 
@@ -62,12 +70,12 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     """Label each node with the smallest id of its component, by alternating large-star and
     small-star rounds (Kiveris et al., 2014) until the links stop changing.
 
-    ``nodes`` has ``user_id``; ``links`` has undirected (u, v) in both directions.
-    The rounds needed grow with the logarithm of the component size, not with
-    its diameter.
+    ``nodes`` has ``user_id``; ``links`` has undirected (u, v). Links are kept
+    once, pointing from the larger to the smaller id. The rounds needed grow
+    with the logarithm of the component size, not with its diameter; each
+    round is written once to the shared folder.
     """
-    shared_dir(nodes.sparkSession)
-    e = materialize(_both_ways(links.select("u", "v")), "components")
+    e = materialize(_canonical(links), "components")
     seen = _signature(e)
     for _ in range(max_rounds):
         e = materialize(_small_star(_large_star(e)), "components")
@@ -77,7 +85,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         seen = now
     else:
         raise RuntimeError("components did not converge")
-    label = e.groupBy(F.col("u").alias("user_id")).agg(F.least(F.min("v"), F.col("user_id")).alias("component_id"))
+    label = e.groupBy(F.col("a").alias("user_id")).agg(F.min("b").alias("component_id"))
     out = nodes.select("user_id").join(label, "user_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "user_id"))
     sizes = out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))

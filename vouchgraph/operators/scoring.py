@@ -54,10 +54,11 @@ def member_features(users: DataFrame, confirmations: DataFrame) -> DataFrame:
         F.sum(_as_int(F.col("is_deleted"))).alias("received_deleted"),
         F.sum(_as_int(F.col("g_banned"))).alias("received_from_banned"),
         F.sum(_as_int(F.col("g_hidden"))).alias("received_from_hidden"))
-    last = confirmations.agg(F.max("confirmed_at").alias("t")).select(F.to_date("t").alias("last_day"))
+    # One scalar (the latest edge's day), read once and used as a literal.
+    last_day = confirmations.agg(F.to_date(F.max("confirmed_at"))).first()[0]
     base = users.select("user_id", "is_banned", "joined_at", "verified_at")
     out = (base.join(given, "user_id", "left").join(per_day, "user_id", "left").join(received, "user_id", "left")
-           .join(F.broadcast(last), how="left_outer", on=F.lit(True)))
+           .withColumn("last_day", F.lit(last_day).cast("date")))
     counts = [c for c in FEATURES if c not in ("given_comment_len", "is_verified", "joined_unknown", "days_member")]
     out = out.fillna(0, subset=counts + ["given_comment_len"])
     return out.select(
@@ -72,11 +73,11 @@ def member_features(users: DataFrame, confirmations: DataFrame) -> DataFrame:
 
 def _weighted(features: DataFrame) -> DataFrame:
     """Add label and a weight that balances banned and other members."""
-    rate = features.agg(F.avg(F.col("is_banned").cast("double")).alias("p"))
-    return (features.join(F.broadcast(rate), how="left_outer", on=F.lit(True))
-            .withColumn("label", F.col("is_banned").cast("double"))
-            .withColumn("weight", F.when(F.col("is_banned"), 0.5 / F.col("p")).otherwise(0.5 / (1 - F.col("p"))))
-            .drop("p"))
+    # The share of banned members: one scalar, read once.
+    p = features.agg(F.avg(F.col("is_banned").cast("double"))).first()[0] or 0.0
+    p = min(max(p, 1e-6), 1 - 1e-6)
+    return (features.withColumn("label", F.col("is_banned").cast("double"))
+            .withColumn("weight", F.when(F.col("is_banned"), F.lit(0.5 / p)).otherwise(F.lit(0.5 / (1 - p)))))
 
 
 def fit_ban_model(features: DataFrame, reg: float = 0.01) -> PipelineModel:

@@ -57,6 +57,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: Version | None = None
 
     # -- reading -----------------------------------------------------------------------------
     def _manifest(self) -> DataFrame | None:
@@ -68,8 +69,19 @@ class TableStore:
                 return None
             raise
 
-    def latest(self) -> Version:
-        """The newest published version (number -1 and no tables before the first publication)."""
+    def latest(self, refresh: bool = False) -> Version:
+        """The newest published version (number -1 and no tables before the first publication).
+
+        The store is written by one writer at a time; the version this object
+        last read or published is reused unless ``refresh`` asks to read the
+        manifest again (as a reader in another process would).
+        """
+        if self._known is not None and not refresh:
+            return self._known
+        self._known = self._read_latest()
+        return self._known
+
+    def _read_latest(self) -> Version:
         m = self._manifest()
         if m is None:
             return Version(-1)
@@ -140,7 +152,8 @@ class TableStore:
             [(json.dumps(tables), batch_key, dt.datetime.now(dt.timezone.utc).isoformat())], _MANIFEST)
         entry.coalesce(1).write.json(
             path_join(self.root, "_manifest", f"version={number}", f"attempt={uuid.uuid4().hex}"))
-        return Version(number, tables, base.batch_keys + ([batch_key] if batch_key else []))
+        self._known = Version(number, tables, base.batch_keys + ([batch_key] if batch_key else []))
+        return self._known
 
 
 def store_from_folder(spark: SparkSession, root: str, data_path: str, tables: list[str]) -> TableStore:
