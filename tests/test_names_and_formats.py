@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from vouchgraph import schema
 from vouchgraph.functions.display import wiki_links

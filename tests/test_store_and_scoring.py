@@ -55,3 +55,20 @@ def test_ban_model_separates_an_obvious_pattern(spark):
     scores = scoring.ban_risk_scores(u, c)
     assert scores.count() == 400
     assert scores.where((F.col("ban_risk") < 0) | (F.col("ban_risk") > 1)).isEmpty()
+
+
+def test_upserts_rewrite_only_touched_buckets(spark, tmp_dir):
+    users, _ = graph(spark)
+    store = TableStore(spark, f"{tmp_dir}/store")
+    v0 = store.publish(replace={"users": users})
+    first = store.upsert_folders("users", v0.tables["users"], users.where("user_id = 1"), "user_id", 1, buckets=4)
+    assert store.read_folders("users", first).count() == 7  # first upsert buckets the whole table
+    changed = users.where("user_id = 2").withColumn("is_banned", F.lit(True))
+    second = store.upsert_folders("users", first, changed, "user_id", 2, buckets=4)
+    assert len(set(first) & set(second)) == len(first) - 1  # one bucket rewritten, the rest kept
+    rows = {r.user_id: r.is_banned for r in store.read_folders("users", second).collect()}
+    assert len(rows) == 7 and rows[2] is True and rows[3] is False
+    added = spark.createDataFrame([(99, "New", None, None, None, None, False, False)], schema.USERS)
+    third = store.upsert_folders("users", second, added, "user_id", 3, buckets=4)
+    assert store.read_folders("users", third).count() == 8
+    assert store.upsert_folders("users", third, added.limit(0), "user_id", 4, buckets=4) == third

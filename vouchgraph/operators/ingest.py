@@ -141,6 +141,13 @@ def apply_user_changes(users: DataFrame, changes: DataFrame, columns: list[str])
         for c in users.columns])
 
 
+def changed_rows(users: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Whole member rows for the members listed in ``changes``, with ``columns`` replaced."""
+    renamed = changes.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in columns])
+    return users.join(renamed, "user_id").select([
+        F.col(f"_new_{c}").alias(c) if c in columns else F.col(c) for c in users.columns])
+
+
 def replay_verification(users: DataFrame, confirmations: DataFrame, threshold: int = VERIFY_THRESHOLD) -> DataFrame:
     """Each member's verification and last-update time recomputed from the whole log by ``seq``."""
     edges = confirmations.select("receiver_id", "seq", "confirmed_at")

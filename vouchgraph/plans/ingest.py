@@ -53,15 +53,17 @@ class _Written:
     replace: dict[str, list[str]]
 
 
-def _write_confirmation_batch(store: TableStore, version: Version, users: DataFrame,
+def _write_confirmation_batch(store: TableStore, version: Version, users_folders: list[str],
                               events: DataFrame, threshold: int) -> _Written | None:
     """Judge the unseen events of a batch and write the tables' new folders.
 
     Each result is written once into its final folder and read back from
     there, so later steps neither recompute it nor depend on executors that
-    may be lost. Returns None when every event already has a status.
+    may be lost. Only the user buckets holding verified or updated members
+    are rewritten. Returns None when every event already has a status.
     """
     number = store.next_number(version)
+    users = store.read_folders("users", users_folders)
     confirmations = store.read("confirmations", version)
     fresh = _unseen(events, store.read("confirmation_status", version),
                     ["seq", "giver_id", "receiver_id", "ts_text"])
@@ -73,10 +75,10 @@ def _write_confirmation_batch(store: TableStore, version: Version, users: DataFr
     accepted_folder = store.write_folder("confirmations", ingest.accepted_confirmations(status, events), number)
     accepted = store.read_folders("confirmations", [accepted_folder])
     changes = ingest.verify_users(users, confirmations, accepted, threshold)
-    users_folder = store.write_folder(
-        "users", ingest.apply_user_changes(users, changes, ["verified_at", "updated_at"]), number)
+    rows = ingest.changed_rows(users, changes, ["verified_at", "updated_at"])
+    new_users = store.upsert_folders("users", users_folders, rows, "user_id", number)
     return _Written(append={"confirmation_status": [status_folder], "confirmations": [accepted_folder]},
-                    replace={"users": [users_folder]})
+                    replace={"users": new_users})
 
 
 def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
-    written = _write_confirmation_batch(store, before, store.read("users", before), events, threshold)
+    written = _write_confirmation_batch(store, before, before.tables.get("users", []), events, threshold)
     if written is None:
         after = before
     else:
@@ -109,8 +111,8 @@ def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame
         return None
     accepted = status.where(F.col("status") == ingest.ACCEPTED).join(fresh.select("seq", "ts_text"), "seq")
     members = ingest.new_members(accepted.withColumn("joined_at", ingest.parse_strict_timestamp("ts_text")))
-    members_folder = store.write_folder("users", members, number)
-    return _Written(append={"signup_status": [folder], "users": [members_folder]}, replace={})
+    users = store.upsert_folders("users", version.tables.get("users", []), members, "user_id", number)
+    return _Written(append={"signup_status": [folder]}, replace={"users": users})
 
 
 def run_signup_registration(store: TableStore, requests: DataFrame, batch_key: str | None = None) -> IngestResult:
@@ -122,7 +124,8 @@ def run_signup_registration(store: TableStore, requests: DataFrame, batch_key: s
     if written is None:
         after = before
     else:
-        after = store.publish(append_folders=written.append, batch_key=batch_key, base=before)
+        after = store.publish(append_folders=written.append, replace_folders=written.replace,
+                              batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "signup_status", requests))
 
 
@@ -135,9 +138,8 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
     signups = _write_signup_batch(store, before, requests)
     append = dict(signups.append) if signups else {}
-    users_folders = before.tables.get("users", []) + append.pop("users", [])
-    users = store.read_folders("users", users_folders)
-    written = _write_confirmation_batch(store, before, users, events, threshold)
+    users_folders = signups.replace["users"] if signups else before.tables.get("users", [])
+    written = _write_confirmation_batch(store, before, users_folders, events, threshold)
     replace = {"users": users_folders}
     if written is not None:
         append.update(written.append)
@@ -151,8 +153,11 @@ def run_touches(store: TableStore, touches: DataFrame, batch_key: str | None = N
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return before
-    users = ingest.touch_users(store.read("users", before), touches)
-    return store.publish(replace={"users": users}, batch_key=batch_key, base=before)
+    latest = touches.groupBy("user_id").agg(F.max_by("touched_at", "seq").alias("updated_at"))
+    rows = ingest.changed_rows(store.read("users", before), latest, ["updated_at"])
+    folders = store.upsert_folders("users", before.tables.get("users", []), rows, "user_id",
+                                   store.next_number(before))
+    return store.publish(replace_folders={"users": folders}, batch_key=batch_key, base=before)
 
 
 def user_changes(store: TableStore, before: Version, after: Version) -> DataFrame:

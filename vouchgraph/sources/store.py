@@ -7,8 +7,10 @@ writes new folders first and then one manifest entry naming, for every table,
 the folders of its new version. Readers take the newest entry, so they see
 either the old or the new version of all tables together, never a mix.
 
-Append-only tables (confirmations, status logs) gain one folder per batch;
-tables with updates (users) are rewritten into a new folder.
+Append-only tables (confirmations, status logs) gain one folder per batch.
+Tables with updates (users) are stored in hash buckets of their key, one
+folder per bucket; a batch rewrites only the buckets that hold changed or
+new rows and keeps the other bucket folders as they are.
 
 Layout under ``root``::
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -35,6 +38,17 @@ _MANIFEST = T.StructType([
     T.StructField("batch_key", T.StringType()),
     T.StructField("published_at", T.StringType()),
 ])
+# Hash buckets of tables that receive updates (users).
+DEFAULT_BUCKETS = 64
+
+_BUCKET_FOLDER = re.compile(r"/bucket=(\d+)$")
+
+
+def _bucket_number(folder: str) -> int | None:
+    m = _BUCKET_FOLDER.search(folder)
+    return int(m.group(1)) if m else None
+
+
 # Read back with the partition columns of the entry's folders. Each write goes to a new
 # attempt folder, so a publication interrupted half-way (its files never committed)
 # leaves nothing a reader sees and does not block the retry.
@@ -119,6 +133,33 @@ class TableStore:
         df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.parquet(folder)
         return folder
 
+    def upsert_folders(self, name: str, folders: list[str], rows: DataFrame, key: str,
+                       number: int, buckets: int = DEFAULT_BUCKETS) -> list[str]:
+        """Folders of table ``name`` after replacing or adding ``rows`` (whole rows, by ``key``).
+
+        ``folders`` is the table's current folder list. A table not yet
+        bucketed is rewritten once into ``buckets`` hash buckets; afterwards
+        only the buckets that ``rows`` fall into are read, merged and written
+        again. The bucket numbers touched by a batch are at most ``buckets``
+        small integers.
+        """
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+        touched = sorted(r[0] for r in rows.select(bucket.alias("b")).distinct().collect())
+        if not touched:
+            return list(folders)
+        current = {_bucket_number(f): f for f in folders}
+        if folders and None not in current:
+            keep = [f for b, f in current.items() if b not in touched]
+            old = self.read_folders(name, [current[b] for b in touched if b in current])
+        else:
+            keep, old = [], self.read_folders(name, folders)
+        merged = old.join(rows.select(key), key, "left_anti").unionByName(rows.select(old.columns))
+        root = path_join(self.root, "data", name, f"{number:012d}-{uuid.uuid4().hex}")
+        merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(root)
+        # Bucket values come from the folder names (a metadata-only query), not from the rows.
+        written = [r[0] for r in self.spark.read.parquet(root).select("bucket").distinct().collect()]
+        return sorted(keep + [path_join(root, f"bucket={b}") for b in written], key=_bucket_number)
+
     def next_number(self, base: Version | None = None) -> int:
         return (base or self.latest()).number + 1
 
