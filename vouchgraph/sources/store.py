@@ -38,7 +38,8 @@ _MANIFEST = T.StructType([
     T.StructField("batch_key", T.StringType()),
     T.StructField("published_at", T.StringType()),
 ])
-# Hash buckets of tables that receive updates (users).
+# Hash buckets of tables that receive updates (users). Size them to the data: a
+# bucket should hold a few hundred MB, so a cluster-scale users table wants thousands.
 DEFAULT_BUCKETS = 64
 
 _BUCKET_FOLDER = re.compile(r"/bucket=(\d+)$")
@@ -68,9 +69,10 @@ class Version:
 class TableStore:
     """Versioned tables under one root folder on a file system all executors share."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._known: Version | None = None
 
     # -- reading -----------------------------------------------------------------------------
@@ -134,7 +136,7 @@ class TableStore:
         return folder
 
     def upsert_folders(self, name: str, folders: list[str], rows: DataFrame, key: str,
-                       number: int, buckets: int = DEFAULT_BUCKETS) -> list[str]:
+                       number: int, buckets: int | None = None) -> list[str]:
         """Folders of table ``name`` after replacing or adding ``rows`` (whole rows, by ``key``).
 
         ``folders`` is the table's current folder list. A table not yet
@@ -143,6 +145,7 @@ class TableStore:
         again. The bucket numbers touched by a batch are at most ``buckets``
         small integers.
         """
+        buckets = buckets or self.buckets
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
         touched = sorted(r[0] for r in rows.select(bucket.alias("b")).distinct().collect())
         if not touched:
@@ -152,10 +155,12 @@ class TableStore:
             keep = [f for b, f in current.items() if b not in touched]
             old = self.read_folders(name, [current[b] for b in touched if b in current])
         else:
-            keep, old = [], self.read_folders(name, folders)
+            keep, old, touched = [], self.read_folders(name, folders), list(range(buckets))
         merged = old.join(rows.select(key), key, "left_anti").unionByName(rows.select(old.columns))
         root = path_join(self.root, "data", name, f"{number:012d}-{uuid.uuid4().hex}")
-        merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(root)
+        # One task per bucket writes it, so a bucket is one file rather than one per task.
+        (merged.withColumn("bucket", bucket).repartition(len(touched), "bucket")
+         .write.partitionBy("bucket").parquet(root))
         # Bucket values come from the folder names (a metadata-only query), not from the rows.
         written = [r[0] for r in self.spark.read.parquet(root).select("bucket").distinct().collect()]
         return sorted(keep + [path_join(root, f"bucket={b}") for b in written], key=_bucket_number)
