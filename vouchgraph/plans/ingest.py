@@ -54,16 +54,20 @@ class _Written:
 
 
 def _write_confirmation_batch(store: TableStore, version: Version, users_folders: list[str],
-                              events: DataFrame, threshold: int) -> _Written | None:
+                              events: DataFrame, threshold: int,
+                              new_members: DataFrame | None = None) -> _Written | None:
     """Judge the unseen events of a batch and write the tables' new folders.
 
     Each result is written once into its final folder and read back from
     there, so later steps neither recompute it nor depend on executors that
     may be lost. Only the user buckets holding verified or updated members
-    are rewritten. Returns None when every event already has a status.
+    (and ``new_members``, registered in the same run) are rewritten. Returns
+    None when every event already has a status.
     """
     number = store.next_number(version)
     users = store.read_folders("users", users_folders)
+    if new_members is not None:
+        users = users.unionByName(new_members)
     confirmations = store.read("confirmations", version)
     fresh = _unseen(events, store.read("confirmation_status", version),
                     ["seq", "giver_id", "receiver_id", "ts_text"])
@@ -71,11 +75,16 @@ def _write_confirmation_batch(store: TableStore, version: Version, users_folders
     status_folder = store.write_folder("confirmation_status", ingest.statuses(judged), number)
     status = store.read_folders("confirmation_status", [status_folder])
     if status.isEmpty():
-        return None
+        if new_members is None:
+            return None
+        return _Written(append={}, replace={"users": store.upsert_folders(
+            "users", users_folders, new_members, "user_id", number)})
     accepted_folder = store.write_folder("confirmations", ingest.accepted_confirmations(status, events), number)
     accepted = store.read_folders("confirmations", [accepted_folder])
     changes = ingest.verify_users(users, confirmations, accepted, threshold)
     rows = ingest.changed_rows(users, changes, ["verified_at", "updated_at"])
+    if new_members is not None:
+        rows = new_members.join(changes.select("user_id"), "user_id", "left_anti").unionByName(rows)
     new_users = store.upsert_folders("users", users_folders, rows, "user_id", number)
     return _Written(append={"confirmation_status": [status_folder], "confirmations": [accepted_folder]},
                     replace={"users": new_users})
@@ -101,7 +110,9 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 
-def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame) -> _Written | None:
+def _judge_signup_batch(store: TableStore, version: Version, requests: DataFrame):
+    """Judge the unseen sign-ups; returns (status folder, new members written to a plain folder)
+    or None when every request already has a status."""
     number = store.next_number(version)
     fresh = _unseen(requests, store.read("signup_status", version), ["seq", "user_name", "ts_text"])
     judged = ingest.judge_signups(store.read("users", version), store.read("accounts", version), fresh)
@@ -111,7 +122,17 @@ def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame
         return None
     accepted = status.where(F.col("status") == ingest.ACCEPTED).join(fresh.select("seq", "ts_text"), "seq")
     members = ingest.new_members(accepted.withColumn("joined_at", ingest.parse_strict_timestamp("ts_text")))
-    users = store.upsert_folders("users", version.tables.get("users", []), members, "user_id", number)
+    members_folder = store.write_folder("users", members, number)
+    return folder, store.read_folders("users", [members_folder])
+
+
+def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame) -> _Written | None:
+    judged = _judge_signup_batch(store, version, requests)
+    if judged is None:
+        return None
+    folder, members = judged
+    users = store.upsert_folders("users", version.tables.get("users", []), members, "user_id",
+                                 store.next_number(version))
     return _Written(append={"signup_status": [folder]}, replace={"users": users})
 
 
@@ -136,10 +157,11 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
-    signups = _write_signup_batch(store, before, requests)
-    append = dict(signups.append) if signups else {}
-    users_folders = signups.replace["users"] if signups else before.tables.get("users", [])
-    written = _write_confirmation_batch(store, before, users_folders, events, threshold)
+    signups = _judge_signup_batch(store, before, requests)
+    append = {"signup_status": [signups[0]]} if signups else {}
+    new_members = signups[1] if signups else None
+    users_folders = before.tables.get("users", [])
+    written = _write_confirmation_batch(store, before, users_folders, events, threshold, new_members)
     replace = {"users": users_folders}
     if written is not None:
         append.update(written.append)

@@ -46,6 +46,7 @@ class SnapshotCatalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._index: dict[tuple[dt.date, str], str] | None = None
 
     def _entries(self) -> DataFrame:
         try:
@@ -68,13 +69,19 @@ class SnapshotCatalog:
         return (e.where(F.col("kind") == "copy").join(retired, "snapshot_date", "left_anti")
                 .withColumn("_k", F.row_number().over(latest)).where(F.col("_k") == 1).drop("_k", "kind"))
 
+    def index(self, refresh: bool = False) -> dict[tuple[dt.date, str], str]:
+        """(date, table) -> folder of every live copy; one small row per date and table."""
+        if self._index is None or refresh:
+            rows = self.current().select("snapshot_date", "table_name", "folder").collect()
+            self._index = {(r.snapshot_date, r.table_name): r.folder for r in rows}
+        return self._index
+
     def read(self, snapshot_date: dt.date, table_name: str) -> DataFrame:
         """A table as exported on ``snapshot_date``."""
-        rows = (self.current().where((F.col("snapshot_date") == F.lit(snapshot_date))
-                                     & (F.col("table_name") == table_name)).select("folder").collect())
-        if not rows:
+        folder = self.index().get((snapshot_date, table_name))
+        if folder is None:
             raise KeyError(f"no snapshot of {table_name} on {snapshot_date}")
-        return self.spark.read.schema(schema.TABLES[table_name]).parquet(rows[0].folder)
+        return self.spark.read.schema(schema.TABLES[table_name]).parquet(folder)
 
     def export(self, tables: dict[str, DataFrame], snapshot_date: dt.date,
                retention_days: int = RETENTION_DAYS) -> DataFrame:
@@ -96,6 +103,7 @@ class SnapshotCatalog:
                .select("snapshot_date").distinct().collect()]
         rows += [(d, None, None, None, "retire", now, run) for d in old]
         self._record(rows)
+        self._index = None
         return self.spark.createDataFrame([(r[0], r[1], r[3]) for r in rows if r[4] == "copy"],
                                           "snapshot_date date, table_name string, row_count long")
 
