@@ -50,10 +50,16 @@ def compact_timestamp(col) -> Column:
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal from a datetime or 'yyyy-MM-dd HH:mm:ss' text."""
+    """A ``timestamp_ntz`` literal from a datetime or 'yyyy-MM-dd HH:mm:ss' text.
+
+    Built from its fields, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.lit(value.year), F.lit(value.month), F.lit(value.day),
+                                F.lit(value.hour), F.lit(value.minute),
+                                F.lit(value.second + value.microsecond / 1e6).cast("decimal(16,6)"))
 
 
 def date_literal(value: dt.date | str) -> Column:
