@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchgraph.llm import bpe, packing, topk_search
+from vouchgraph.llm import bpe, ngram_join, packing, substring_dedup, topk_search, vector_dedup
 
 
 def vocabulary_file() -> str:
@@ -50,9 +50,25 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                           "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
 
 
-def vector_duplicates(spark, path): raise NotImplementedError
-def repeated_passages(spark, path): raise NotImplementedError
+def vector_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more, linked and grouped."""
+    return vector_dedup.similar_vectors(spark.read.parquet(f"{path}/embeddings.parquet"))
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that share 80 % or more of their five-word shingles, linked and grouped."""
+    return ngram_join.similar_documents(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's number of words, how many of them repeat an earlier document's passage, and a
+    digest of the words that stay."""
+    documents = spark.read.parquet(f"{path}/documents.parquet")
+    return substring_dedup.map_kept_words(
+        documents, substring_dedup.repeated_spans(documents), "kept_sha256 string",
+        lambda words: hashlib.sha256(b" ".join(words)).hexdigest())
+
+
 def toxicity_scores(spark, path): raise NotImplementedError
-def near_duplicates(spark, path): raise NotImplementedError
 def license_notices(spark, path): raise NotImplementedError
 def quality_scores(spark, path): raise NotImplementedError
