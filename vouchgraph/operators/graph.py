@@ -34,8 +34,11 @@ def _canonical(links: DataFrame) -> DataFrame:
 
 
 def _smallest_below(e: DataFrame) -> DataFrame:
-    """For each node with a smaller neighbour: (node, its smallest neighbour)."""
-    return e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    """For each node with a smaller neighbour: (node, its smallest neighbour).
+
+    Written out first, so that adaptive execution can split the join of a node with many links.
+    """
+    return materialize(e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")), "components")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     m = _smallest_below(e)
     out = e.join(m, e["b"] == m["node"], "left").select(
         "a", F.coalesce(F.col("m"), F.col("b")).alias("b"))
-    return out.distinct()
+    return materialize(out.distinct(), "components")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -52,8 +55,9 @@ def _small_star(e: DataFrame) -> DataFrame:
     m = _smallest_below(e)
     moved = e.join(m, e["a"] == m["node"]).where(F.col("b") != F.col("m")).select("b", "m")
     centre = m.select("node", "m")
-    return (moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(centre.select(F.col("node").alias("a"), F.col("m").alias("b"))).distinct())
+    out = (moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
+           .unionByName(centre.select(F.col("node").alias("a"), F.col("m").alias("b"))).distinct())
+    return materialize(out, "components")
 
 
 def _signature(e: DataFrame) -> tuple:
@@ -66,29 +70,30 @@ def _signature(e: DataFrame) -> tuple:
     return (row.n, row.h1, row.h2)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest id of its component, by alternating large-star and
-    small-star rounds (Kiveris et al., 2014) until the links stop changing.
+def component_labels(links: DataFrame) -> DataFrame:
+    """The smallest id of its component (component_id) for every linked node, except that id itself.
 
-    ``nodes`` has ``user_id``; ``links`` has undirected (u, v). Links are kept
-    once, pointing from the larger to the smaller id. The rounds needed grow
-    with the logarithm of the component size, not with its diameter; each
-    round is written once to the shared folder.
+    ``links`` has undirected (u, v). Large-star and small-star rounds (Kiveris et al., 2014)
+    alternate until the links stop changing. Links are kept once, from the larger to the smaller
+    id. The rounds needed grow with the logarithm of the component size, not with its diameter;
+    each is written once to the shared folder.
     """
     e = materialize(_canonical(links), "components")
-    seen = _signature(e)
-    for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)), "components")
+    seen, now = None, _signature(e)
+    while now != seen:
+        e, seen = _small_star(_large_star(e)), now
         now = _signature(e)
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError("components did not converge")
-    label = e.groupBy(F.col("a").alias("user_id")).agg(F.min("b").alias("component_id"))
+    return e.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Component label and size for each of ``nodes`` (user_id), linked or not."""
+    label = component_labels(links).withColumnRenamed("node", "user_id")
     out = nodes.select("user_id").join(label, "user_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "user_id"))
-    sizes = out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    # Both sides of the last join are written out: adaptive execution splits a giant component.
+    out = materialize(out, "components")
+    sizes = materialize(out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")), "components")
     return out.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
