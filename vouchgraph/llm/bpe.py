@@ -123,7 +123,7 @@ class BpeCodec:
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn_words(self, words: list[str]) -> list[bytes]:
-        new = list(set(words) - self.words.keys())
+        new = list(set(words).difference(self.words))
         self.words.update(zip(new, self.merge_words(new)))
         return [*map(self.words.__getitem__, words)]
 
@@ -157,11 +157,11 @@ class BpeCodec:
         # "a b" always splits before the space. Where white space follows a space this doesn't
         # hold, and the space stays with what stands before it.
         units = [t.split(" ") for t in texts]
-        new = set().union(*(u[1:] for u in units)) - self.spaced.keys()
+        new = set().union(*(u[1:] for u in units)).difference(self.spaced)
         odd = {u for u in new if not u or u[0] in WHITE}
         if odd:
             units = [UNIT_RE.split(t) if not odd.isdisjoint(u[1:]) else u for t, u in zip(texts, units)]
-            new = set().union(*(u[1:] for u in units)) - self.spaced.keys()
+            new = set().union(*(u[1:] for u in units)).difference(self.spaced)
         self._learn_units([*new])
         heads = [SPLIT_RE.findall(u[0]) for u in units]
         ids = iter(self._learn_words([w for words in heads for w in words]))

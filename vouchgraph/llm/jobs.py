@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchgraph.llm import bpe, ngram_join, packing, substring_dedup, topk_search, vector_dedup
+from vouchgraph.llm import (bpe, labelled, license_scan, ngram_join, packing, quality, substring_dedup, topk_search,
+                            toxicity, vector_dedup)
 
 
 def vocabulary_file() -> str:
@@ -69,6 +70,18 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
         lambda words: hashlib.sha256(b" ".join(words)).hexdigest())
 
 
-def toxicity_scores(spark, path): raise NotImplementedError
-def license_notices(spark, path): raise NotImplementedError
-def quality_scores(spark, path): raise NotImplementedError
+def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each document is toxic, by a model that a third of the labels took no part in."""
+    documents, labels = (spark.read.parquet(f"{path}/{name}.parquet") for name in ("documents", "labels"))
+    return labelled.score_documents(documents, toxicity.fit_toxicity(documents, labels), threshold=0.7)
+
+
+def quality_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that a third of the labels took no part in."""
+    documents, labels = (spark.read.parquet(f"{path}/{name}.parquet") for name in ("documents", "labels"))
+    return labelled.score_documents(documents, quality.fit_quality(documents, labels), threshold=0.5)
+
+
+def license_notices(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all documents that place them under a known license."""
+    return license_scan.find_licenses(spark.read.parquet(f"{path}/documents.parquet"))

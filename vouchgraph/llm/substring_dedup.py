@@ -8,7 +8,9 @@ anchor there. Only around shared anchors are the full windows hashed and looked
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from vouchgraph.session import materialize
 
 # Every remainder by PERIOD is a difference of two numbers of COVER.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
+WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 WINDOWS = "hash long, doc_id long, start int"
 
 
@@ -104,6 +107,17 @@ def _in_several(windows: DataFrame) -> DataFrame:
                        .where(F.col("first") < F.col("last")).drop("last"), "shared")
 
 
+def _stays(part: pa.RecordBatch, counts: np.ndarray, own: np.ndarray, row: int, window: int) -> np.ndarray | None:
+    """Which words of a row stay; None if all do."""
+    starts = part.column("starts")[row]
+    if not starts.is_valid or part.column("text_hash")[row].as_py() != own[row]:
+        return None
+    at, edge = np.asarray(starts.values), np.zeros(counts[row] + 1, np.int64)
+    edge[at] += 1
+    edge[at + window] -= 1
+    return np.cumsum(edge)[:-1] == 0
+
+
 def map_kept_words(documents: DataFrame, repeats: DataFrame, result: str, make: Callable[[list[bytes]], object],
                    window: int = 50) -> DataFrame:
     """doc_id, n_words, n_removed and what ``make`` returns for the words that stay.
@@ -114,21 +128,12 @@ def map_kept_words(documents: DataFrame, repeats: DataFrame, result: str, make:
         for part in text_slices(batches):
             texts = text_bytes(part.column("text"))
             flat, counts = word_hashes(texts)
-            own = _text_hash(flat, counts)
-            n_removed, out = [], []
+            own, n_removed, out = _text_hash(flat, counts), [], []
             for row, text in enumerate(texts):
-                words, starts = text.split(), part.column("starts")[row]
-                if starts.is_valid and part.column("text_hash")[row].as_py() == own[row]:
-                    stays = np.ones(len(words), bool)
-                    at = np.asarray(starts.values)
-                    edge = np.zeros(len(words) + 1, np.int64)
-                    edge[at] += 1
-                    edge[at + window] -= 1
-                    stays = np.cumsum(edge)[:-1] == 0
-                    n_removed.append(int(len(words) - stays.sum()))
-                    words = [w for w, s in zip(words, stays.tolist()) if s]
-                else:
-                    n_removed.append(0)
+                words, stays = text.split(), _stays(part, counts, own, row, window)
+                if stays is not None:
+                    words = [*compress(words, stays.tolist())]
+                n_removed.append(int(counts[row]) - len(words))
                 out.append(make(words))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts), pa.array(n_removed, pa.int64()), pa.array(out)],
@@ -136,3 +141,29 @@ def map_kept_words(documents: DataFrame, repeats: DataFrame, result: str, make:
 
     return (documents.select("doc_id", "text").join(repeats, "doc_id", "left").select("doc_id", "text", "text_hash", "starts")
             .mapInArrow(run, f"doc_id long, n_words long, n_removed long, {result}"))
+
+
+def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+    """The documents, with all their columns, without passages that an earlier one has.
+
+    A removed word takes the white space after it along; other text stays as it is. Documents of
+    which nothing is left are dropped.
+    """
+    def run(batches):
+        for part in text_slices(batches):
+            texts, out = text_bytes(part.column("text")), part.column("text").to_pylist()
+            flat, counts = word_hashes(texts)
+            own, keep = _text_hash(flat, counts), np.ones(len(texts), bool)
+            for row, text in enumerate(texts):
+                stays = _stays(part, counts, own, row, window)
+                if stays is not None:
+                    out[row] = b"".join(compress(WORD_AND_SPACE.findall(text), stays.tolist())).decode()
+                    keep[row] = stays.any()
+            at = part.schema.get_field_index("text")
+            part = part.set_column(at, part.schema.field(at), pa.array(out, pa.string())).filter(pa.array(keep))
+            yield part.select(columns)
+
+    columns = documents.columns
+    repeats = repeated_spans(documents, window)
+    return (documents.join(repeats.withColumnsRenamed({"doc_id": "repeat_id"}), F.col("doc_id") == F.col("repeat_id"), "left")
+            .drop("repeat_id").mapInArrow(run, documents.schema))
