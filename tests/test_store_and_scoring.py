@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tests.fixtures import graph
 from vouchgraph import schema
 from vouchgraph.operators import scoring
+from vouchgraph.operators.snapshots import snapshot_diff
+from vouchgraph.plans.maintenance import compare_snapshots
 from vouchgraph.sources.snapshots import SnapshotCatalog
 from vouchgraph.sources.store import TableStore
 
@@ -59,16 +61,46 @@ def test_ban_model_separates_an_obvious_pattern(spark):
 
 def test_upserts_rewrite_only_touched_buckets(spark, tmp_dir):
     users, _ = graph(spark)
-    store = TableStore(spark, f"{tmp_dir}/store")
+    store = TableStore(spark, f"{tmp_dir}/store", buckets=4)
     v0 = store.publish(replace={"users": users})
-    first = store.upsert_folders("users", v0.tables["users"], users.where("user_id = 1"), "user_id", 1, buckets=4)
+    first = store.upsert_folders("users", v0.tables["users"], users.where("user_id = 1"), "user_id", 1)
     assert store.read_folders("users", first).count() == 7  # first upsert buckets the whole table
     changed = users.where("user_id = 2").withColumn("is_banned", F.lit(True))
-    second = store.upsert_folders("users", first, changed, "user_id", 2, buckets=4)
+    second = store.upsert_folders("users", first, changed, "user_id", 2)
     assert len(set(first) & set(second)) == len(first) - 1  # one bucket rewritten, the rest kept
     rows = {r.user_id: r.is_banned for r in store.read_folders("users", second).collect()}
     assert len(rows) == 7 and rows[2] is True and rows[3] is False
     added = spark.createDataFrame([(99, "New", None, None, None, None, False, False)], schema.USERS)
-    third = store.upsert_folders("users", second, added, "user_id", 3, buckets=4)
+    third = store.upsert_folders("users", second, added, "user_id", 3)
     assert store.read_folders("users", third).count() == 8
-    assert store.upsert_folders("users", third, added.limit(0), "user_id", 4, buckets=4) == third
+    assert store.upsert_folders("users", third, added.limit(0), "user_id", 4) == third
+
+
+def test_retired_date_can_be_exported_again_and_compared(spark, tmp_dir):
+    users, confirmations = graph(spark)
+    catalog, old, new = SnapshotCatalog(spark, f"{tmp_dir}/s"), dt.date(2026, 1, 1), dt.date(2026, 6, 1)
+    for day in (old, new):
+        catalog.export({"users": users, "confirmations": confirmations}, day)
+    assert (old, "users") not in catalog.index()
+    catalog.export({"users": users.where("user_id <> 2"), "confirmations": confirmations}, old)
+    assert catalog.read(old, "users").count() == 6
+    changes = compare_snapshots(spark, f"{tmp_dir}/s", old, new).collect()
+    assert [(r.kind, r.user_id) for r in changes] == [("member_added", 2)]
+
+
+def test_each_kind_of_change_is_told(spark):
+    now = dt.datetime(2026, 1, 1)
+
+    def members(*rows):  # user_id, verified, hidden, banned
+        return spark.createDataFrame([(i, f"m{i}", None, None, now if v else None, None, h, b) for i, v, h, b in rows], schema.USERS)
+
+    def edges(*rows):  # receiver_id, deleted
+        return spark.createDataFrame([(1, r, now, None, d, r) for r, d in rows], schema.CONFIRMATIONS)
+
+    changes = snapshot_diff(
+        members((1, 0, False, False), (2, 1, False, True), (3, 1, True, False), (4, 0, False, False)), edges((2, False), (3, True), (4, False)),
+        members((1, 1, True, True), (2, 1, False, False), (3, 1, False, False), (5, 0, False, False)), edges((2, True), (3, False), (5, False)))
+    assert sorted((r.kind, r.user_id or r.receiver_id) for r in changes.collect()) == [
+        ("confirmation_added", 5), ("confirmation_deleted", 2), ("confirmation_removed", 4), ("confirmation_restored", 3),
+        ("member_added", 5), ("member_banned", 1), ("member_hidden", 1), ("member_removed", 4), ("member_unbanned", 2),
+        ("member_unhidden", 3), ("member_verified", 1)]

@@ -105,27 +105,26 @@ def mutual_components(users: DataFrame, confirmations: DataFrame) -> DataFrame:
 
 def default_seed(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     """The member with the most non-deleted incoming confirmations, ties to the smallest id."""
-    deg = users.select("user_id").join(live_in_degree(confirmations, "d"), "user_id")
-    return deg.orderBy(F.desc("d"), "user_id").limit(1).select("user_id")
+    deg = users.select("user_id").join(live_in_degree(confirmations, "d"), "user_id", "left")
+    return deg.orderBy(F.desc(F.coalesce("d", F.lit(0))), "user_id").limit(1).select("user_id")
 
 
 def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | None = None,
-                      toward_seed: bool = False, max_rounds: int = 10_000) -> DataFrame:
+                      toward_seed: bool = False) -> DataFrame:
     """Least number of steps between the seed and every member it reaches.
 
     By default steps go from the seed along non-deleted edges giver ->
     receiver; with ``toward_seed`` they go against the edges, so ``hops`` is
     the length of the shortest chain of confirmations from a member to the
     seed. Breadth-first: each round joins the newest frontier with the edges
-    and keeps ends not reached before. Only members are nodes.
+    and keeps ends not reached before, until there are none. Only members are nodes.
     """
     shared_dir(users.sparkSession)
     ids = users.select("user_id")
     edges = (confirmations.where(~F.col("is_deleted")).select("giver_id", "receiver_id")
              .join(ids.withColumnRenamed("user_id", "giver_id"), "giver_id", "left_semi")
              .join(ids.withColumnRenamed("user_id", "receiver_id"), "receiver_id", "left_semi")
-             .where(F.col("giver_id") != F.col("receiver_id"))
-             .distinct())
+             .where(F.col("giver_id") != F.col("receiver_id")))
     if toward_seed:
         edges = edges.select(F.col("receiver_id").alias("giver_id"), F.col("giver_id").alias("receiver_id"))
     edges = materialize(edges, "hops")
@@ -134,15 +133,13 @@ def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | No
     else:
         start = ids.where(F.col("user_id") == F.lit(seed))
     frontier = materialize(start.select("user_id", F.lit(0).alias("hops")), "hops")
-    reached = frontier
-    for hops in range(1, max_rounds + 1):
-        step = (edges.join(frontier.select(F.col("user_id").alias("giver_id")), "giver_id")
-                .select(F.col("receiver_id").alias("user_id")).distinct()
-                .join(reached.select("user_id"), "user_id", "left_anti")
-                .select("user_id", F.lit(hops).alias("hops")))
-        step = materialize(step, "hops")
-        if step.isEmpty():
-            break
-        reached = reached.unionByName(step)
-        frontier = step
+    reached, hops = frontier, 0
+    while not frontier.isEmpty():
+        hops += 1
+        frontier = materialize(
+            edges.join(frontier.select(F.col("user_id").alias("giver_id")), "giver_id")
+            .select(F.col("receiver_id").alias("user_id")).distinct()
+            .join(reached.select("user_id"), "user_id", "left_anti")
+            .select("user_id", F.lit(hops).alias("hops")), "hops")
+        reached = reached.unionByName(frontier)
     return reached

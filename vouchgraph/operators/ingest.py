@@ -53,20 +53,19 @@ def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: Data
 
     Returns seq, giver_id, receiver_id, confirmed_at (parsed), status.
     """
-    ev = (events.select("seq", "giver_id", "receiver_id", "ts_text").distinct()
-          .join(_member_marker(users, "giver_id", "_g"), "giver_id", "left")
-          .join(_member_marker(users, "receiver_id", "_r"), "receiver_id", "left")
-          .withColumn("confirmed_at", parse_strict_timestamp("ts_text")))
-    known = F.col("_g").isNotNull() & F.col("_r").isNotNull()
-    ev = ev.withColumn("_known", known).withColumn("_valid", known & F.col("confirmed_at").isNotNull())
-    first_valid = (ev.where("_valid").groupBy("giver_id", "receiver_id")
-                   .agg(F.min("seq").alias("_first_seq")))
-    stored = (confirmations.select("giver_id", "receiver_id")
-              .join(first_valid.select("giver_id", "receiver_id"), ["giver_id", "receiver_id"], "left_semi")
+    pair = ["giver_id", "receiver_id"]
+    distinct = (events.select("seq", *pair, "ts_text").distinct()
+                .withColumn("confirmed_at", parse_strict_timestamp("ts_text")))
+    # Both ends of a pair are members or not for all its events, so the first event with a real
+    # time is found by pair, before the joins gather the events of a busy receiver.
+    timed = F.when(F.col("confirmed_at").isNotNull(), F.col("seq"))
+    ev = distinct.withColumn("_first_seq", F.min(timed).over(Window.partitionBy(*pair)))
+    stored = (confirmations.select(*pair).join(distinct.select(*pair).distinct(), pair, "left_semi")
               .withColumn("_stored", F.lit(True)))
-    ev = (ev.join(first_valid, ["giver_id", "receiver_id"], "left")
-          .join(stored, ["giver_id", "receiver_id"], "left"))
-    status = (F.when(~F.col("_known"), F.lit(UNKNOWN_USER))
+    ev = (ev.join(stored, pair, "left")
+          .join(_member_marker(users, "giver_id", "_g"), "giver_id", "left")
+          .join(_member_marker(users, "receiver_id", "_r"), "receiver_id", "left"))
+    status = (F.when(F.col("_g").isNull() | F.col("_r").isNull(), F.lit(UNKNOWN_USER))
               .when(F.col("confirmed_at").isNull(), F.lit(BAD_TIMESTAMP))
               .when(F.col("_stored").isNotNull() | (F.col("seq") != F.col("_first_seq")), F.lit(DUPLICATE))
               .otherwise(F.lit(ACCEPTED)))
@@ -87,6 +86,21 @@ def statuses(judged: DataFrame) -> DataFrame:
     return judged.select("seq", "giver_id", "receiver_id", "status")
 
 
+def digest_parts(users: DataFrame, events: DataFrame, judged: DataFrame) -> DataFrame:
+    """The accepted events between members who aren't hidden, by day and receiver, except those
+    whose time is exactly midnight. Parts of the same day and receiver are merged when read."""
+    shown = users.where(~F.col("is_hidden")).select("user_id", "user_name")
+    rows = (judged.where(F.col("status") == ACCEPTED).select("seq", "giver_id", "receiver_id")
+            .join(events.select("seq", "ts_text").distinct(), "seq")
+            .withColumn("at", parse_strict_timestamp("ts_text"))
+            .where(F.date_format("at", "HH:mm:ss") != "00:00:00")
+            .join(shown.withColumnsRenamed({"user_id": "giver_id", "user_name": "giver_name"}), "giver_id")
+            .join(shown.withColumnsRenamed({"user_id": "receiver_id", "user_name": "receiver_name"}), "receiver_id"))
+    return rows.groupBy(F.to_date("at").alias("day"), "receiver_id").agg(
+        F.max("receiver_name").alias("receiver_name"), F.count(F.lit(1)).alias("n"),
+        F.collect_list("giver_name").alias("giver_names"))
+
+
 def _first_ranks(edges: DataFrame, key: str, limit: int) -> DataFrame:
     """The ``limit`` lowest-``seq`` edges per ``key`` with their rank ``k``.
 
@@ -183,7 +197,8 @@ def touch_users(users: DataFrame, touches: DataFrame) -> DataFrame:
     return apply_user_changes(users, latest, ["updated_at"])
 
 
-def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame) -> DataFrame:
+def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame,
+                  earlier: DataFrame | None = None) -> DataFrame:
     """Status of every distinct sign-up request, first match wins.
 
     ``bad_timestamp``: the time is not exactly 'YYYY-MM-DD hh:mm:ss' or not
@@ -191,7 +206,8 @@ def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame) ->
     that name. ``duplicate``: the account is already a member, the name equals
     a member's name, or a lower-``seq`` request that passed the first two
     tests has an equal name - names compared ignoring case, accents and
-    trailing blanks. Otherwise ``accepted``.
+    trailing blanks. Otherwise ``accepted``. ``earlier`` holds the statuses of
+    requests judged before; those that passed the first two tests count too.
 
     Returns seq, user_name, user_id (the account id), joined_at (parsed), status.
     """
@@ -203,7 +219,10 @@ def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame) ->
     has_account = (F.length("user_name") > 0) & F.col("user_id").isNotNull()
     req = req.withColumn("_passed", good_time & has_account).withColumn("_key", name_key("user_name"))
     first = req.where("_passed").groupBy("_key").agg(F.min("seq").alias("_first_seq"))
-    taken_names = users.select(name_key("user_name").alias("_key"), F.lit(True).alias("_name_taken")).distinct()
+    names = users.select("user_name")
+    if earlier is not None:
+        names = names.unionByName(earlier.where(F.col("status").isin(ACCEPTED, DUPLICATE)).select("user_name"))
+    taken_names = names.select(name_key("user_name").alias("_key"), F.lit(True).alias("_name_taken")).distinct()
     taken_ids = users.select("user_id", F.lit(True).alias("_id_taken"))
     req = (req.join(first, "_key", "left").join(taken_names, "_key", "left")
            .join(taken_ids, "user_id", "left"))

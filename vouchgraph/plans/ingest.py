@@ -13,11 +13,13 @@ published.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchgraph import schema
 from vouchgraph.operators import ingest
 from vouchgraph.session import scratch_dir
 from vouchgraph.sources import load_graph, read_table
@@ -96,8 +98,12 @@ def _batch_statuses(store: TableStore, version: Version, name: str, events: Data
 
 
 def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int = ingest.VERIFY_THRESHOLD,
-                            batch_key: str | None = None) -> IngestResult:
-    """Validate a batch of confirmation events, store accepted edges, verify receivers, publish."""
+                            batch_key: str | None = None, digest: bool = False) -> IngestResult:
+    """Validate a batch of confirmation events, store accepted edges, verify receivers, publish.
+
+    With ``digest``, the batch's part of the daily digest is published in the same version, so
+    that a stop at any point leaves both or neither.
+    """
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
@@ -105,6 +111,10 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
     if written is None:
         after = before
     else:
+        if digest:
+            status = store.read_folders("confirmation_status", written.append["confirmation_status"])
+            parts = ingest.digest_parts(store.read("users", before), events, status)
+            written.append["digest_parts"] = [store.write_folder("digest_parts", parts, store.next_number(before))]
         after = store.publish(append_folders=written.append, replace_folders=written.replace,
                               batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
@@ -115,7 +125,8 @@ def _judge_signup_batch(store: TableStore, version: Version, requests: DataFrame
     or None when every request already has a status."""
     number = store.next_number(version)
     fresh = _unseen(requests, store.read("signup_status", version), ["seq", "user_name", "ts_text"])
-    judged = ingest.judge_signups(store.read("users", version), store.read("accounts", version), fresh)
+    judged = ingest.judge_signups(store.read("users", version), store.read("accounts", version), fresh,
+                                  store.read("signup_status", version))
     folder = store.write_folder("signup_status", ingest.signup_statuses(judged), number)
     status = store.read_folders("signup_status", [folder])
     if status.isEmpty():
@@ -170,16 +181,36 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 
+def scheduled_ingest(spark: SparkSession, store_root: str, signups: str, events: str, day: dt.date) -> IngestResult:
+    """Daily entry point: ingest the sign-up and event files of ``day`` into the store at ``store_root``.
+
+    ``signups`` and ``events`` are Parquet folders. A second run for the same day changes nothing.
+    """
+    requests, confirmations = (spark.read.schema(schema.TABLES[name]).parquet(folder) for name, folder in (
+        ("signup_events", signups), ("confirmation_events", events)))
+    return run_daily_ingest(TableStore(spark, store_root), requests, confirmations, batch_key=f"daily:{day}")
+
+
 def run_touches(store: TableStore, touches: DataFrame, batch_key: str | None = None) -> Version:
-    """Apply a batch of last-update requests to the stored users table and publish it."""
+    """Apply a batch of last-update requests to the stored users table and publish it.
+
+    The ``seq`` applied last is kept for each member, so an older request that arrives in a later
+    batch changes nothing.
+    """
     before = store.latest()
     if batch_key and batch_key in before.batch_keys:
         return before
-    latest = touches.groupBy("user_id").agg(F.max_by("touched_at", "seq").alias("updated_at"))
-    rows = ingest.changed_rows(store.read("users", before), latest, ["updated_at"])
-    folders = store.upsert_folders("users", before.tables.get("users", []), rows, "user_id",
-                                   store.next_number(before))
-    return store.publish(replace_folders={"users": folders}, batch_key=batch_key, base=before)
+    number = store.next_number(before)
+    applied = store.read("applied_touches", before).select("user_id", F.col("seq").alias("applied_seq"))
+    latest = (touches.groupBy("user_id").agg(F.max("seq").alias("seq"), F.max_by("touched_at", "seq").alias("updated_at"))
+              .join(applied, "user_id", "left")
+              .where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))))
+    rows = ingest.changed_rows(store.read("users", before), latest.select("user_id", "updated_at"), ["updated_at"])
+    replace = {
+        "users": store.upsert_folders("users", before.tables.get("users", []), rows, "user_id", number),
+        "applied_touches": store.upsert_folders("applied_touches", before.tables.get("applied_touches", []),
+                                                latest.select("user_id", "seq"), "user_id", number)}
+    return store.publish(replace_folders=replace, batch_key=batch_key, base=before)
 
 
 def user_changes(store: TableStore, before: Version, after: Version) -> DataFrame:

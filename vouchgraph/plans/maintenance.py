@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph.functions.times import as_date
 from vouchgraph.operators import snapshots, timeseries
-from vouchgraph.plans.ingest import GRAPH_TABLES, new_store, run_daily_ingest, run_touches
+from vouchgraph.plans.ingest import GRAPH_TABLES, new_store
 from vouchgraph.session import scratch_dir
 from vouchgraph.sources import read_table
 from vouchgraph.sources.snapshots import SnapshotCatalog
@@ -81,21 +81,14 @@ def export_snapshot(spark: SparkSession, path: str, snapshot_date=None) -> DataF
     return run_snapshot_export(store, root, as_date(snapshot_date, DEFAULT_SNAPSHOT_DATE))
 
 
-def snapshot_diff(spark: SparkSession, path: str, snapshot_date=None) -> DataFrame:
-    """Changes made by one day of the bot's work, read from the snapshots before and after.
+def compare_snapshots(spark: SparkSession, root: str, first: dt.date, second: dt.date) -> DataFrame:
+    """Changes between the snapshots of two dates in the snapshot folder ``root``."""
+    catalog = SnapshotCatalog(spark, root)
+    return snapshots.snapshot_diff(*(catalog.read(day, name) for day in (first, second)
+                                     for name in ("users", "confirmations")))
 
-    The stored tables are exported on ``snapshot_date``; the day's sign-ups,
-    confirmation events and touches are applied; the result is exported on
-    the next day; the two snapshots are compared.
-    """
-    day = as_date(snapshot_date, DEFAULT_SNAPSHOT_DATE)
-    store = new_store(spark, path, "diff", GRAPH_TABLES + ["accounts"])
-    catalog_root = scratch_dir(spark, "snapshots")
-    run_snapshot_export(store, catalog_root, day)
-    run_daily_ingest(store, read_table(spark, path, "signup_events"), read_table(spark, path, "confirmation_events"))
-    run_touches(store, read_table(spark, path, "user_touches"))
-    next_day = day + dt.timedelta(days=1)
-    run_snapshot_export(store, catalog_root, next_day)
-    catalog = SnapshotCatalog(spark, catalog_root)
-    return snapshots.snapshot_diff(catalog.read(day, "users"), catalog.read(day, "confirmations"),
-                                   catalog.read(next_day, "users"), catalog.read(next_day, "confirmations"))
+
+def snapshot_diff(spark: SparkSession, path: str) -> DataFrame:
+    """Changes from the stored members and confirmations to those of the later snapshot beside them."""
+    return snapshots.snapshot_diff(*(read_table(spark, path, name) for name in (
+        "users", "confirmations", "users_later", "confirmations_later")))

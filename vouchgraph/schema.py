@@ -102,9 +102,17 @@ DIGEST_PARTS = T.StructType([
     T.StructField("giver_names", T.ArrayType(T.StringType())),
 ])
 
+# The last-update request applied last to each member.
+APPLIED_TOUCHES = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
 TABLES = {
     "users": USERS,
     "confirmations": CONFIRMATIONS,
+    "users_later": USERS,
+    "confirmations_later": CONFIRMATIONS,
     "monthly_stats": MONTHLY_STATS,
     "confirmation_events": CONFIRMATION_EVENTS,
     "signup_events": SIGNUP_EVENTS,
@@ -115,4 +123,5 @@ TABLES = {
     "confirmation_status": CONFIRMATION_STATUS,
     "signup_status": SIGNUP_STATUS,
     "digest_parts": DIGEST_PARTS,
+    "applied_touches": APPLIED_TOUCHES,
 }

@@ -64,9 +64,12 @@ class SnapshotCatalog:
     def current(self) -> DataFrame:
         """The live snapshots: the newest copy of each (date, table), retired dates left out."""
         e = self._entries()
-        retired = e.where(F.col("kind") == "retire").select("snapshot_date").distinct()
+        # A retirement covers the copies recorded before it; a date exported again is live again.
+        retired = (e.where(F.col("kind") == "retire").groupBy("snapshot_date")
+                   .agg(F.max("recorded_at").alias("retired_at")))
         latest = Window.partitionBy("snapshot_date", "table_name").orderBy(F.desc("recorded_at"), F.desc("run_id"))
-        return (e.where(F.col("kind") == "copy").join(retired, "snapshot_date", "left_anti")
+        return (e.where(F.col("kind") == "copy").join(retired, "snapshot_date", "left")
+                .where(F.col("retired_at").isNull() | (F.col("recorded_at") > F.col("retired_at"))).drop("retired_at")
                 .withColumn("_k", F.row_number().over(latest)).where(F.col("_k") == 1).drop("_k", "kind"))
 
     def index(self, refresh: bool = False) -> dict[tuple[dt.date, str], str]:

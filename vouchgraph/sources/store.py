@@ -37,6 +37,7 @@ _MANIFEST = T.StructType([
     T.StructField("tables", T.StringType()),
     T.StructField("batch_key", T.StringType()),
     T.StructField("published_at", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 # Hash buckets of tables that receive updates (users). Size them to the data: a
 # bucket should hold a few hundred MB, so a cluster-scale users table wants thousands.
@@ -67,7 +68,11 @@ class Version:
 
 
 class TableStore:
-    """Versioned tables under one root folder on a file system all executors share."""
+    """Versioned tables under one root folder on a file system all executors share.
+
+    ``buckets`` applies to a new store. An existing one keeps the number it was first published
+    with, which the rows' places depend on.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
@@ -101,9 +106,11 @@ class TableStore:
         m = self._manifest()
         if m is None:
             return Version(-1)
-        rows = m.orderBy(F.desc("version"), F.desc("published_at")).select("version", "tables").limit(1).collect()
+        rows = (m.orderBy(F.desc("version"), F.desc("published_at")).select("version", "tables", "buckets")
+                .limit(1).collect())
         if not rows:
             return Version(-1)
+        self.buckets = rows[0].buckets or self.buckets
         keys = [r.batch_key for r in m.where(F.col("batch_key").isNotNull()).select("batch_key").collect()]
         return Version(int(rows[0].version), json.loads(rows[0].tables), keys)
 
@@ -136,16 +143,16 @@ class TableStore:
         return folder
 
     def upsert_folders(self, name: str, folders: list[str], rows: DataFrame, key: str,
-                       number: int, buckets: int | None = None) -> list[str]:
+                       number: int) -> list[str]:
         """Folders of table ``name`` after replacing or adding ``rows`` (whole rows, by ``key``).
 
         ``folders`` is the table's current folder list. A table not yet
-        bucketed is rewritten once into ``buckets`` hash buckets; afterwards
+        bucketed is rewritten once into the store's hash buckets; afterwards
         only the buckets that ``rows`` fall into are read, merged and written
-        again. The bucket numbers touched by a batch are at most ``buckets``
-        small integers.
+        again. The bucket numbers touched by a batch are few small integers.
         """
-        buckets = buckets or self.buckets
+        self.latest()  # takes over the number of buckets of an existing store
+        buckets = self.buckets
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
         touched = sorted(r[0] for r in rows.select(bucket.alias("b")).distinct().collect())
         if not touched:
@@ -195,7 +202,7 @@ class TableStore:
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self.write_folder(name, df, number)]
         entry = self.spark.createDataFrame(
-            [(json.dumps(tables), batch_key, dt.datetime.now(dt.timezone.utc).isoformat())], _MANIFEST)
+            [(json.dumps(tables), batch_key, dt.datetime.now(dt.timezone.utc).isoformat(), self.buckets)], _MANIFEST)
         entry.coalesce(1).write.json(
             path_join(self.root, "_manifest", f"version={number}", f"attempt={uuid.uuid4().hex}"))
         self._known = Version(number, tables, base.batch_keys + ([batch_key] if batch_key else []))

@@ -51,9 +51,7 @@ def stream_confirmation_events(spark: SparkSession, store: TableStore, source: s
     """Ingest confirmation event files as they arrive: store accepted edges, verify receivers,
     log every status; optionally rebuild the monthly summary and add to the daily digest."""
     def handle(df: DataFrame, key: str) -> None:
-        result = ingest_jobs.run_confirmation_ingest(store, df, threshold, batch_key=key)
-        if digest and result.after.number != result.before.number:
-            add_digest_parts(store, df, result, key)
+        ingest_jobs.run_confirmation_ingest(store, df, threshold, batch_key=key, digest=digest)
         if refresh_summary:
             run_monthly_refresh(store, batch_key=f"{key}:summary")
 
@@ -83,26 +81,6 @@ def stream_touch_events(spark: SparkSession, store: TableStore, source: str, che
 
 # --- daily digest -----------------------------------------------------------------------------
 
-def add_digest_parts(store: TableStore, events: DataFrame, result: ingest_jobs.IngestResult, key: str) -> None:
-    """Aggregate the batch's accepted, visible, non-midnight events per (day, receiver) and
-    append them as digest parts; parts of the same day and receiver are merged on read."""
-    version = result.after
-    users = store.read("users", version)
-    accepted = (result.statuses.where(F.col("status") == ingest.ACCEPTED).select("seq")
-                .join(ingest.distinct_events(events), "seq")
-                .withColumn("at", ingest.parse_strict_timestamp("ts_text")))
-    shown = users.where(~F.col("is_hidden")).select("user_id", "user_name")
-    rows = (accepted.where(F.date_format("at", "HH:mm:ss") != "00:00:00")
-            .join(shown.select(F.col("user_id").alias("giver_id"), F.col("user_name").alias("giver_name")),
-                  "giver_id")
-            .join(shown.select(F.col("user_id").alias("receiver_id"), F.col("user_name").alias("receiver_name")),
-                  "receiver_id"))
-    parts = rows.groupBy(F.to_date("at").alias("day"), "receiver_id").agg(
-        F.max("receiver_name").alias("receiver_name"), F.count(F.lit(1)).alias("n"),
-        F.collect_list("giver_name").alias("giver_names"))
-    store.publish(append={"digest_parts": parts}, batch_key=f"{key}:digest")
-
-
 def read_digest(store: TableStore) -> DataFrame:
     """The digest so far: per (day, receiver) the count and the giver names sorted by code point."""
     parts = store.read("digest_parts")
