@@ -33,16 +33,19 @@ class QualityModel:
 
     def __init__(self, texts: list[str], labels: np.ndarray, size: int = 64, marks: int = 6, hidden: int = 32,
                  min_count: int = 20, max_words: int = 5000, steps: int = 600, seed: int = 5):
-        split = [TOKEN.findall(t) for t in texts]
-        common = [w for w, n in Counter(w for words in split for w in words).most_common(max_words) if n >= min_count]
-        shapes = sorted({shape(w) for words in split for w in words} | {"<.0>"}) + [*REPEATS]
+        counts: Counter[str] = Counter()
+        for text in texts:  # one after another, as all tokens together would take many times the texts' memory
+            counts.update(TOKEN.findall(text))
+        common = [w for w, n in counts.most_common(max_words) if n >= min_count]
+        shapes = sorted({*map(shape, counts), "<.0>"}) + [*REPEATS]
+        del counts
         self.index = {w: i for i, w in enumerate([*common, *shapes])}
         self.known: dict[str, int] = {}
         random_index = np.zeros((len(self.index), size))
         for w, i in self.index.items():
             draw = np.random.default_rng(xxhash.xxh3_64_intdigest(w))
             random_index[i, draw.choice(size, marks, replace=False)] = draw.choice([-1.0, 1.0], marks)
-        ids = [self._ids(words) for words in split]
+        ids = [self._ids(TOKEN.findall(t)) for t in texts]
         flat = np.concatenate([np.zeros(0, np.int64), *ids])
         before, after = flat[:-1], flat[1:]
         vectors = random_index.copy()

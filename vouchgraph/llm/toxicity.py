@@ -8,10 +8,11 @@ causes is penalised. So a group's name gains no weight from the company it keeps
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from itertools import chain
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 
 from vouchgraph.llm.labelled import sigmoid, training_texts
@@ -31,9 +32,9 @@ PREFIXES = (4, 5, 6)
 REMEMBERED = 500_000
 
 
-def features_of(word: str) -> list[str]:
-    """A word and its beginnings (marked by a hyphen), which inflected forms share."""
-    return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)]
+def features_of(word: str) -> list[int]:
+    """Hashes of a word and of its beginnings (marked by a hyphen), which inflected forms share."""
+    return [*map(xxhash.xxh3_64_intdigest, [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)])]
 
 
 class ToxicityModel:
@@ -41,24 +42,42 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], labels: np.ndarray, identity_terms=IDENTITY_TERMS, swap_penalty: float = 10.0,
                  weight_penalty: float = 0.0005, min_texts: int = 3, max_features: int = 2000, steps: int = 300):
-        words = [set(WORD.findall(t.lower())) for t in texts]
-        found = [set(chain.from_iterable(map(features_of, w))) for w in words]
-        positive = Counter(chain.from_iterable(f for f, y in zip(found, labels) if y))
-        every = Counter(chain.from_iterable(found))
-        names = sorted(f for f, n in every.items() if n >= min_texts)
-        n, n1 = np.array([every[f] for f in names], float), np.array([positive[f] for f in names], float)
+        hashes, n, n1 = self._count(texts, labels, min_texts)
         share = labels.mean() if len(labels) else 0.0
         # Features whose texts are toxic more or less often than chance explains.
         surprise = np.abs(n1 - n * share) / np.sqrt(n * share * (1 - share) + 1e-9)
         keep = np.argsort(-surprise, kind="stable")[:max_features]
-        self.index = {names[i]: j for j, i in enumerate(keep.tolist())}
+        self.index = {h: j for j, h in enumerate(hashes[keep].tolist())}
         self.known: dict[str, tuple[int, ...]] = {}
         swap = {a: row[(i + 1) % len(row)] for row in identity_terms for i, a in enumerate(row)}
-        swapped = [{swap.get(w, w) for w in text} for text in words]
-        moved = [i for i, (a, b) in enumerate(zip(words, swapped)) if a != b]
-        self.weights, self.bias = self._fit(
-            [self._columns(w) for w in words], labels, [self._columns(swapped[i]) for i in moved], moved,
-            swap_penalty, weight_penalty, steps)
+        rows, swapped, moved = [], [], []
+        for i, text in enumerate(texts):
+            words = set(WORD.findall(text.lower()))
+            rows.append(self._columns(words))
+            if not words.isdisjoint(swap):
+                moved.append(i)
+                swapped.append(self._columns({swap.get(w, w) for w in words}))
+        self.weights, self.bias = self._fit(rows, labels, swapped, moved, swap_penalty, weight_penalty, steps)
+
+    @staticmethod
+    def _count(texts: list[str], labels: np.ndarray, min_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features of at least ``min_texts`` texts, with the number of texts and of toxic texts.
+
+        Words are numbered, so that memory holds each only once.
+        """
+        number: dict[str, int] = defaultdict(lambda: len(number))
+        rows = [np.fromiter((number[w] for w in set(WORD.findall(t.lower()))), np.int64) for t in texts]
+        of_word = [features_of(w) for w in number]
+        ends = np.cumsum([0, *map(len, of_word)])
+        hashes, column = np.unique(np.fromiter(chain.from_iterable(of_word), np.uint64, ends[-1]), return_inverse=True)
+        del of_word
+        n, n1 = np.zeros(len(hashes)), np.zeros(len(hashes))
+        for row, toxic in zip(rows, labels):
+            found = np.unique(np.concatenate([column[:0], *(column[ends[w]:ends[w + 1]] for w in row.tolist())]))
+            n[found] += 1
+            n1[found] += toxic
+        common = n >= min_texts
+        return hashes[common], n[common], n1[common]
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
