@@ -75,7 +75,7 @@ def test_long_chains_are_followed_to_their_end(spark):
     users = spark.createDataFrame([_member(i, f"m{i}") for i in range(n)], schema.USERS)
     edges = spark.createDataFrame([(i, i + 1, dt.datetime(2020, 1, 1), None, False, i) for i in range(n - 1)],
                                   schema.CONFIRMATIONS)
-    assert {r.user_id: r.hops for r in confirmation_hops(users, edges, seed=0).collect()} == {i: i for i in range(n)}
+    assert {r.user_id: r.hops for r in confirmation_hops(users, edges, seed=n - 1).collect()} == {i: n - 1 - i for i in range(n)}
     assert [tuple(r) for r in confirmation_hops(users, edges.limit(0)).collect()] == [(0, 0)]
     links = edges.select(F.col("giver_id").alias("u"), F.col("receiver_id").alias("v"))
     assert {(r.component_id, r.component_size) for r in connected_components(users, links).collect()} == {(0, n)}

@@ -83,7 +83,7 @@ def test_components_are_closed_under_links(tables):
 
 def test_hops_match_a_plain_breadth_first_search(tables):
     folder, users, conf = tables
-    got = {r.user_id: r.hops for r in graph.confirmation_hops(users, conf, toward_seed=True).collect()}
+    got = {r.user_id: r.hops for r in graph.confirmation_hops(users, conf).collect()}
     con = duck(folder)
     members = {r[0] for r in con.sql("SELECT user_id FROM users").fetchall()}
     rev = {}

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Collation for equality of project names: case, accents and trailing blanks ignored.
 NAME_EQUALITY = "UNICODE_CI_AI_RTRIM"
-# Collation for ordering names on pages: case and accents ignored.
-NAME_ORDER = "UNICODE_CI_AI"
+# Collation for ordering names on pages: case, accents and trailing blanks ignored.
+NAME_ORDER = NAME_EQUALITY
 
 
 def name_key(col) -> Column:
@@ -23,5 +23,5 @@ def name_key(col) -> Column:
 
 
 def name_sort_key(col) -> Column:
-    """Key that orders names ignoring case and accents."""
+    """Key that orders names ignoring case, accents and trailing blanks."""
     return F.collate(F.col(col) if isinstance(col, str) else col, NAME_ORDER)

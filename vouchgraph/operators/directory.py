@@ -123,3 +123,20 @@ def name_collisions(users: DataFrame, accounts: DataFrame) -> DataFrame:
     return (u.join(a, (name_key(u["user_name"]) == name_key(a["account_name"]))
                    & (a["account_id"] != u["user_id"]))
             .select("user_id", "user_name", "account_id", "account_name"))
+
+
+def outdated_names(users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Members whose account has another name, and whether they can take it.
+
+    ``status`` is 'conflict' if another member has an equal name or is to take one, under the
+    project's comparison, and 'renamed' otherwise.
+    """
+    outdated = (users.select("user_id", F.col("user_name").alias("old_name"))
+                .join(accounts.select(F.col("account_id").alias("user_id"), F.col("account_name").alias("new_name")), "user_id")
+                .where(F.col("old_name") != F.col("new_name")))
+    claims = users.select("user_id", name_key("user_name").alias("_key")).unionByName(
+        outdated.select("user_id", name_key("new_name").alias("_key")))
+    shared = (claims.groupBy("_key").agg(F.min("user_id").alias("_low"), F.max("user_id").alias("_high"))
+              .where(F.col("_low") < F.col("_high")).select("_key", F.lit("conflict").alias("status")))
+    return (outdated.withColumn("_key", name_key("new_name")).join(shared, "_key", "left")
+            .select("user_id", "old_name", "new_name", F.coalesce("status", F.lit("renamed")).alias("status")))

@@ -109,15 +109,11 @@ def default_seed(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     return deg.orderBy(F.desc(F.coalesce("d", F.lit(0))), "user_id").limit(1).select("user_id")
 
 
-def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | None = None,
-                      toward_seed: bool = False) -> DataFrame:
-    """Least number of steps between the seed and every member it reaches.
-
-    By default steps go from the seed along non-deleted edges giver ->
-    receiver; with ``toward_seed`` they go against the edges, so ``hops`` is
-    the length of the shortest chain of confirmations from a member to the
-    seed. Breadth-first: each round joins the newest frontier with the edges
-    and keeps ends not reached before, until there are none. Only members are nodes.
+def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | None = None) -> DataFrame:
+    """Length of the shortest chain of non-deleted confirmations from each member to the seed.
+
+    Breadth-first from the seed, against the edges: each round joins the newest frontier with the
+    edges and keeps givers not reached before, until there are none. Only members are nodes.
     """
     shared_dir(users.sparkSession)
     ids = users.select("user_id")
@@ -125,8 +121,6 @@ def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | No
              .join(ids.withColumnRenamed("user_id", "giver_id"), "giver_id", "left_semi")
              .join(ids.withColumnRenamed("user_id", "receiver_id"), "receiver_id", "left_semi")
              .where(F.col("giver_id") != F.col("receiver_id")))
-    if toward_seed:
-        edges = edges.select(F.col("receiver_id").alias("giver_id"), F.col("giver_id").alias("receiver_id"))
     edges = materialize(edges, "hops")
     if seed is None:
         start = default_seed(users, confirmations)
@@ -137,8 +131,8 @@ def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | No
     while not frontier.isEmpty():
         hops += 1
         frontier = materialize(
-            edges.join(frontier.select(F.col("user_id").alias("giver_id")), "giver_id")
-            .select(F.col("receiver_id").alias("user_id")).distinct()
+            edges.join(frontier.select(F.col("user_id").alias("receiver_id")), "receiver_id")
+            .select(F.col("giver_id").alias("user_id")).distinct()
             .join(reached.select("user_id"), "user_id", "left_anti")
             .select("user_id", F.lit(hops).alias("hops")), "hops")
         reached = reached.unionByName(frontier)

@@ -62,6 +62,10 @@ JOBS = {
     "approx_degree_quantiles": analysis.approx_degree_quantiles,
     "approx_top_receivers": analysis.approx_top_receivers,
     "ban_risk_scores": analysis.ban_risk_scores,
+    "sync_member_names": ingest.sync_member_names,
+    "trust_scores": analysis.trust_scores,
+    "meetup_report": analysis.meetup_report,
+    "cohort_activity": analysis.cohort_activity,
     "stream_confirmations": streaming.stream_confirmations,
     "stream_signups": streaming.stream_signups,
     "stream_touches": streaming.stream_touches,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,10 +81,11 @@ def mask_hidden(spark: SparkSession, path: str) -> DataFrame:
     return edges.mask_hidden(read_table(spark, path, "users"))
 
 
-def sort_report(spark: SparkSession, path: str, descending: bool = False) -> DataFrame:
-    """The member list sorted by display name as the interactive tables sort it."""
+def sort_report(spark: SparkSession, path: str,
+                by: Sequence[tuple[str, bool]] = (("display_name", False),)) -> DataFrame:
+    """The member list sorted by (column, descending) pairs as the interactive tables sort it."""
     g = load_graph(spark, path)
-    return reports.sort_report(g.users, g.confirmations, descending)
+    return reports.sort_report(g.users, g.confirmations, by)
 
 
 def feed_page(spark: SparkSession, path: str, page: int = 1, count: int = edges.FEED_PAGE_SIZE) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph import schema
-from vouchgraph.operators import ingest
-from vouchgraph.session import scratch_dir
+from vouchgraph.operators import directory, ingest
+from vouchgraph.session import materialize, scratch_dir
 from vouchgraph.sources import load_graph, read_table
 from vouchgraph.sources.store import TableStore, Version, store_from_folder
 
@@ -213,6 +213,23 @@ def run_touches(store: TableStore, touches: DataFrame, batch_key: str | None = N
     return store.publish(replace_folders=replace, batch_key=batch_key, base=before)
 
 
+def run_name_sync(store: TableStore) -> DataFrame:
+    """Give members the new names of their accounts and publish the users table.
+
+    Names that would equal another member's are left as they are and published as
+    ``name_conflicts``. Returns every outdated member with its status.
+    """
+    before = store.latest()
+    users = store.read("users", before)
+    found = materialize(directory.outdated_names(users, store.read("accounts", before)), "names")
+    renamed = found.where(F.col("status") == "renamed").select("user_id", F.col("new_name").alias("user_name"))
+    folders = store.upsert_folders("users", before.tables.get("users", []),
+                                   ingest.changed_rows(users, renamed, ["user_name"]), "user_id", store.next_number(before))
+    store.publish(replace={"name_conflicts": found.where(F.col("status") == "conflict")},
+                  replace_folders={"users": folders}, base=before)
+    return found
+
+
 def user_changes(store: TableStore, before: Version, after: Version) -> DataFrame:
     """Members whose verified_at or updated_at differ between two versions, with the new values."""
     old = store.read("users", before).select("user_id", F.col("verified_at").alias("_v"),
@@ -263,6 +280,11 @@ def touch_users(spark: SparkSession, path: str) -> DataFrame:
     return store.read("users", version)
 
 
+def sync_member_names(spark: SparkSession, path: str) -> DataFrame:
+    """Members whose name in the directory changed, renamed unless another member has that name."""
+    return run_name_sync(new_store(spark, path, "names", ["users", *DIRECTORY_TABLES]))
+
+
 def replay_verification(spark: SparkSession, path: str, threshold: int = ingest.VERIFY_THRESHOLD) -> DataFrame:
     """Every member's verification recomputed from the whole confirmation log."""
     g = load_graph(spark, path)

@@ -8,10 +8,10 @@ indeg AS (
   FROM users u
 ),
 seed AS (SELECT user_id FROM indeg ORDER BY d DESC, user_id LIMIT 1),
-bfs(user_id, hops) AS (
+bfs(user_id, hops) USING KEY (user_id) AS (
   SELECT user_id, 0 FROM seed
   UNION
-  SELECT e.receiver_id, b.hops + 1 FROM bfs b JOIN e ON e.giver_id = b.user_id
-  WHERE b.hops < (SELECT count(*) FROM users)
+  SELECT e.giver_id, min(b.hops) + 1 FROM bfs b JOIN e ON e.receiver_id = b.user_id
+  WHERE e.giver_id NOT IN (SELECT user_id FROM recurring.bfs) GROUP BY e.giver_id
 )
-SELECT user_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY user_id
+SELECT user_id, CAST(hops AS INTEGER) AS hops FROM bfs

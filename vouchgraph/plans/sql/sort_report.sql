@@ -6,6 +6,6 @@ WITH r AS (
   FROM users u WHERE NOT u.is_banned
 )
 SELECT CAST(row_number() OVER (ORDER BY is_hidden, lower(trim(display_name, ' ')) NULLS LAST,
-                               user_name COLLATE NOCASE.NOACCENT, user_id) AS BIGINT) AS position,
+                               rtrim(user_name, ' ') COLLATE NOCASE.NOACCENT, user_id) AS BIGINT) AS position,
        user_id, display_name, received_count
 FROM r

@@ -108,6 +108,14 @@ APPLIED_TOUCHES = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+# Members who could not take their account's new name, kept for review.
+NAME_CONFLICTS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("old_name", T.StringType()),
+    T.StructField("new_name", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
+
 TABLES = {
     "users": USERS,
     "confirmations": CONFIRMATIONS,
@@ -124,4 +132,5 @@ TABLES = {
     "signup_status": SIGNUP_STATUS,
     "digest_parts": DIGEST_PARTS,
     "applied_touches": APPLIED_TOUCHES,
+    "name_conflicts": NAME_CONFLICTS,
 }
