@@ -145,7 +145,8 @@ def newcomers(users: DataFrame, confirmations: DataFrame, as_of=None) -> DataFra
     listed = (visible_users(users, False, False)
               .where(F.col("joined_at") > three_months_before(as_of))
               .select("user_id", "user_name", "joined_at"))
-    out = attach_counts(listed, live_in_degree(confirmations))
+    theirs = confirmations.join(listed.select(F.col("user_id").alias("receiver_id")), "receiver_id", "left_semi")
+    out = attach_counts(listed, live_in_degree(theirs))
     return out.select("user_id", "user_name", "received", "joined_at").orderBy(
         "joined_at", name_sort_key("user_name"), "user_id")
 

@@ -16,7 +16,6 @@ from vouchgraph.functions.names import name_key, name_sort_key
 from vouchgraph.functions.times import as_datetime, ts_literal
 from vouchgraph.operators.degrees import with_reciprocity
 from vouchgraph.operators.ranking import with_position
-from vouchgraph.operators.visibility import visible_confirmations
 
 # Article path that wiki links in comments point to.
 WIKI_BASE_URL = "https://de.wikipedia.org/wiki/"
@@ -120,8 +119,10 @@ def mutual_pairs(confirmations: DataFrame) -> DataFrame:
             .where(F.col("_g0") != F.col("_g1")).drop("_g0", "_g1"))
 
 
-def _with_names(edges: DataFrame, users: DataFrame) -> DataFrame:
-    names = users.select("user_id", "user_name")
+def _visible_with_names(users: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Visible confirmations with their members' names; the joins that add the names drop hidden members."""
+    names = users.where(~F.col("is_hidden")).select("user_id", "user_name")
+    edges = confirmations.where(~F.col("is_deleted"))
     return (edges.join(names.select(F.col("user_id").alias("giver_id"), F.col("user_name").alias("giver_name")),
                        "giver_id")
             .join(names.select(F.col("user_id").alias("receiver_id"),
@@ -132,7 +133,7 @@ def recent_confirmations(users: DataFrame, confirmations: DataFrame, count: int
     """The whole feed of visible confirmations, newest first, with position and page."""
     if count < 1:
         raise ValueError("count must be at least 1")
-    feed = _with_names(visible_confirmations(users, confirmations), users)
+    feed = _visible_with_names(users, confirmations)
     ranked = with_position(feed, F.desc("confirmed_at"), "giver_id", "receiver_id")
     return ranked.select(
         "position", (F.floor((F.col("position") - 1) / count) + 1).cast("long").alias("page"),
@@ -143,7 +144,7 @@ def feed_page(users: DataFrame, confirmations: DataFrame, page: int = 1, count:
     """One page of the feed; pages start at 1. Runs as a top-k, without ranking the whole feed."""
     if page < 1:
         raise ValueError("pages start at 1")
-    feed = _with_names(visible_confirmations(users, confirmations), users)
+    feed = _visible_with_names(users, confirmations)
     return (feed.orderBy(F.desc("confirmed_at"), "giver_id", "receiver_id")
             .offset((page - 1) * count).limit(count)
             .select("giver_name", "receiver_name", "comment", "is_deleted", "confirmed_at"))
@@ -155,7 +156,7 @@ def daily_digest(users: DataFrame, confirmations: DataFrame, as_of=None, day: in
     lower = ts_literal(midnight) - F.make_dt_interval(F.lit(day))
     upper = lower + F.make_dt_interval(F.lit(delta))
     inside = confirmations.where((F.col("confirmed_at") > lower) & (F.col("confirmed_at") < upper))
-    edges = _with_names(visible_confirmations(users, inside), users)
+    edges = _visible_with_names(users, inside)
     return (edges.select("receiver_name", "giver_name", "confirmed_at")
             .orderBy(name_sort_key("receiver_name"), "giver_name", "confirmed_at"))
 

@@ -254,6 +254,10 @@ def check_constraints(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     def text(c):
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
+    def nulls(table, rule, ref, *columns):
+        missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+        return table.select(F.lit(rule).alias("rule"), ref.alias("ref"), F.explode(missing).alias("detail"))
+
     pair_ref = F.concat_ws(",", text("giver_id"), text("receiver_id"))
     out = []
     out.append(users.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
@@ -266,21 +270,18 @@ def check_constraints(users: DataFrame, confirmations: DataFrame) -> DataFrame:
                .where(F.size("ids") > 1)
                .select(F.lit("users_name").alias("rule"), F.col("ref").cast("string").alias("ref"),
                        F.array_join(F.array_sort("ids").cast("array<string>"), ",").alias("detail")))
-    for c in ("user_id", "user_name", "is_hidden", "is_banned"):
-        out.append(users.where(F.col(c).isNull()).select(
-            F.lit("users_not_null").alias("rule"), text("user_id").alias("ref"), F.lit(c).alias("detail")))
+    out.append(nulls(users, "users_not_null", text("user_id"), "user_id", "user_name", "is_hidden", "is_banned"))
     keyed = confirmations.where(F.col("giver_id").isNotNull() & F.col("receiver_id").isNotNull())
     out.append(keyed.groupBy("giver_id", "receiver_id").count().where(F.col("count") > 1)
                .select(F.lit("confirmations_pk").alias("rule"), pair_ref.alias("ref"),
                        F.col("count").cast("string").alias("detail")))
-    ids = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    for side, rule in (("giver_id", "confirmations_giver_fk"), ("receiver_id", "confirmations_receiver_fk")):
-        out.append(confirmations.where(F.col(side).isNotNull())
-                   .join(ids.withColumnRenamed("user_id", side), side, "left_anti")
-                   .select(F.lit(rule).alias("rule"), pair_ref.alias("ref"), text(side).alias("detail")))
-    for c in ("giver_id", "receiver_id", "confirmed_at", "is_deleted"):
-        out.append(confirmations.where(F.col(c).isNull()).select(
-            F.lit("confirmations_not_null").alias("rule"), pair_ref.alias("ref"), F.lit(c).alias("detail")))
+    ends = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(side).alias("user_id")) for side, rule in (
+        ("giver_id", "confirmations_giver_fk"), ("receiver_id", "confirmations_receiver_fk"))])
+    out.append(confirmations.select(pair_ref.alias("ref"), F.inline(ends)).where(F.col("user_id").isNotNull())
+               .join(users.select("user_id"), "user_id", "left_anti")
+               .select("rule", "ref", text("user_id").alias("detail")))
+    out.append(nulls(confirmations, "confirmations_not_null", pair_ref,
+                     "giver_id", "receiver_id", "confirmed_at", "is_deleted"))
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)
