@@ -15,7 +15,7 @@ PAGE_LINK = r"\[\[([^\[\]]+)\]\]"
 
 
 def trust_scores(users: DataFrame, confirmations: DataFrame, damping: float = 0.85,
-                 tolerance: float = 2e-4) -> DataFrame:
+                 tolerance: float = 9e-4) -> DataFrame:
     """PageRank of the visible members over their live confirmations, with degrees.
 
     Members who give no confirmation pass their score to everyone alike, which only scales all
