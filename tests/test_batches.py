@@ -10,7 +10,7 @@ from vouchgraph.operators.graph import confirmation_hops, connected_components
 from vouchgraph.plans.ingest import run_confirmation_ingest, run_signup_registration, run_touches, scheduled_ingest
 from vouchgraph.sources import read_table
 from vouchgraph.sources.store import TableStore, store_from_folder
-from vouchgraph.streaming.jobs import read_digest
+from vouchgraph.streaming.jobs import read_complete_days, read_digest
 
 TIME = "2026-10-02 10:00:00"
 
@@ -70,6 +70,32 @@ def test_digest_is_published_with_its_confirmations(spark, tmp_dir):
     assert digests[0] and digests[0] == digests[1]
 
 
+def test_days_are_emitted_once_over_and_corrected_by_late_events(spark, tmp_dir):
+    store = _store(spark, f"{tmp_dir}/s", [(i, f"m{i}") for i in range(6)])
+
+    def emitted(*events):  # seq, giver_id, day of October
+        rows = [(seq, giver, 0, None, f"2026-10-{day:02d} 10:00:00") for seq, giver, day in events]
+        run_confirmation_ingest(store, spark.createDataFrame(rows, schema.CONFIRMATION_EVENTS), digest=True)
+        return {r.day.day: r.giver_names for r in read_complete_days(store).collect()}
+
+    assert emitted((1, 1, 1)) == {}  # the first is still going on
+    assert emitted((2, 2, 1), (3, 3, 3)) == {1: ["m1", "m2"]}
+    assert emitted((4, 4, 1)) == {1: ["m1", "m2", "m4"]}
+    assert emitted((5, 5, 4)) == {1: ["m1", "m2", "m4"], 3: ["m3"]}
+    assert {r.day.day: r.n for r in read_digest(store).collect()} == {1: 3, 3: 1, 4: 1}
+
+
+def test_small_folders_are_merged_and_the_newest_version_is_found(spark, tmp_dir):
+    store = TableStore(spark, f"{tmp_dir}/s", merge_at=3)
+    assert store.latest().number == -1
+    for i in range(11):
+        store.publish(append={"applied_touches": spark.createDataFrame([(i, i)], schema.APPLIED_TOUCHES)}, batch_key=f"a:{i}")
+        reopened = TableStore(spark, f"{tmp_dir}/s").latest()
+        assert reopened.number == i and reopened.holds(f"a:{i}") and not reopened.holds("b:0")
+    assert len(reopened.tables["applied_touches"]) == 3  # of 9, 1 and 1 batches
+    assert sorted(r.seq for r in store.read("applied_touches", reopened).collect()) == list(range(11))
+
+
 def test_long_chains_are_followed_to_their_end(spark):
     n = 12
     users = spark.createDataFrame([_member(i, f"m{i}") for i in range(n)], schema.USERS)

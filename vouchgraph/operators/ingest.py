@@ -10,6 +10,8 @@ who receives a large share of all events never sorts in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,33 @@ def digest_parts(users: DataFrame, events: DataFrame, judged: DataFrame) -> Data
         F.collect_list("giver_name").alias("giver_names"))
 
 
+def merge_digest(parts: DataFrame) -> DataFrame:
+    """Digest rows added up: per (day, receiver) the count and the giver names sorted by code point."""
+    return parts.groupBy("day", "receiver_id").agg(
+        F.max("receiver_name").alias("receiver_name"), F.sum("n").alias("n"),
+        F.array_sort(F.flatten(F.collect_list("giver_names"))).alias("giver_names"))
+
+
+def last_day(parts: DataFrame) -> dt.date | None:
+    """The latest day that any digest part has."""
+    return parts.agg(F.max("day")).first()[0]
+
+
+def completed_digest(before: DataFrame, parts: DataFrame) -> DataFrame:
+    """Whole digest rows of days that are over and that a batch's ``parts`` complete or correct.
+
+    A day is over once an event of a later day was accepted. An event for a day emitted earlier
+    gives that (day, receiver) a new, corrected row, so late events are never dropped.
+    """
+    reached = last_day(before)
+    latest = max(filter(None, (reached, last_day(parts))), default=None)
+    over = F.col("day") < F.lit(latest).cast("date")
+    # Rows before the day reached earlier are emitted already, unless this batch adds to them.
+    open_before = before.where(F.col("day") == F.lit(reached).cast("date")).where(over)
+    keys = parts.where(over).select("day", "receiver_id").union(open_before.select("day", "receiver_id")).distinct()
+    return merge_digest(before.unionByName(parts).join(keys, ["day", "receiver_id"], "left_semi"))
+
+
 def _first_ranks(edges: DataFrame, key: str, limit: int) -> DataFrame:
     """The ``limit`` lowest-``seq`` edges per ``key`` with their rank ``k``.
 

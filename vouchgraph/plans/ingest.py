@@ -101,11 +101,11 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
                             batch_key: str | None = None, digest: bool = False) -> IngestResult:
     """Validate a batch of confirmation events, store accepted edges, verify receivers, publish.
 
-    With ``digest``, the batch's part of the daily digest is published in the same version, so
-    that a stop at any point leaves both or neither.
+    With ``digest``, the batch's part of the daily digest and the days it completes or corrects
+    are published in the same version, so that a stop at any point leaves all or nothing.
     """
     before = store.latest()
-    if batch_key and batch_key in before.batch_keys:
+    if before.holds(batch_key):
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
     written = _write_confirmation_batch(store, before, before.tables.get("users", []), events, threshold)
     if written is None:
@@ -114,12 +114,21 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
         if digest:
             status = store.read_folders("confirmation_status", written.append["confirmation_status"])
             parts = ingest.digest_parts(store.read("users", before), events, status)
-            written.append["digest_parts"] = [store.write_folder("digest_parts", parts, store.next_number(before))]
+            written.append |= _write_digest(store, before, parts)
         after = store.publish(append_folders=written.append, replace_folders=written.replace,
                               batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 
+def _write_digest(store: TableStore, version: Version, parts: DataFrame) -> dict[str, list[str]]:
+    """Write a batch's digest parts, and the rows of days that are over and changed by it."""
+    number = store.next_number(version)
+    folder = store.write_folder("digest_parts", parts, number)
+    days = ingest.completed_digest(store.read("digest_parts", version), store.read_folders("digest_parts", [folder]))
+    return {"digest_parts": [folder],
+            "digest_days": [store.write_folder("digest_days", days.withColumn("revision", F.lit(number)), number)]}
+
+
 def _judge_signup_batch(store: TableStore, version: Version, requests: DataFrame):
     """Judge the unseen sign-ups; returns (status folder, new members written to a plain folder)
     or None when every request already has a status."""
@@ -150,7 +159,7 @@ def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame
 def run_signup_registration(store: TableStore, requests: DataFrame, batch_key: str | None = None) -> IngestResult:
     """Register members from a batch of sign-up requests and publish the enlarged users table."""
     before = store.latest()
-    if batch_key and batch_key in before.batch_keys:
+    if before.holds(batch_key):
         return IngestResult(before, before, _batch_statuses(store, before, "signup_status", requests))
     written = _write_signup_batch(store, before, requests)
     if written is None:
@@ -166,7 +175,7 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
     """The bot's daily run: register sign-ups, then ingest confirmation events against the
     enlarged member table, verifying receivers; everything is published as one version."""
     before = store.latest()
-    if batch_key and batch_key in before.batch_keys:
+    if before.holds(batch_key):
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
     signups = _judge_signup_batch(store, before, requests)
     append = {"signup_status": [signups[0]]} if signups else {}
@@ -198,7 +207,7 @@ def run_touches(store: TableStore, touches: DataFrame, batch_key: str | None = N
     batch changes nothing.
     """
     before = store.latest()
-    if batch_key and batch_key in before.batch_keys:
+    if before.holds(batch_key):
         return before
     number = store.next_number(before)
     applied = store.read("applied_touches", before).select("user_id", F.col("seq").alias("applied_seq"))

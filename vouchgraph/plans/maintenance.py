@@ -26,7 +26,7 @@ def run_monthly_refresh(store: TableStore, batch_key: str | None = None) -> Vers
     readers see the previous summary until the new one is complete.
     """
     base = store.latest()
-    if batch_key and batch_key in base.batch_keys:
+    if base.holds(batch_key):
         return base
     stats = timeseries.confirmations_by_month(store.read("users", base), store.read("confirmations", base))
     return store.publish(replace={"monthly_stats": stats}, batch_key=batch_key, base=base)
@@ -49,7 +49,7 @@ def run_snapshot_export(store: TableStore, snapshots_root: str, snapshot_date: d
 def hourly_refresh(spark: SparkSession, store_root: str) -> Version:
     """Hourly job: rebuild the summary; a retry within the same hour does nothing."""
     hour = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H")
-    return run_monthly_refresh(TableStore(spark, store_root), batch_key=f"refresh-{hour}")
+    return run_monthly_refresh(TableStore(spark, store_root), batch_key=f"refresh:{hour}")
 
 
 def daily_export(spark: SparkSession, store_root: str, snapshots_root: str,

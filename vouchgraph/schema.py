@@ -102,6 +102,9 @@ DIGEST_PARTS = T.StructType([
     T.StructField("giver_names", T.ArrayType(T.StringType())),
 ])
 
+# Digest rows of days that are over. A late event adds the row again with a higher revision.
+DIGEST_DAYS = T.StructType([*DIGEST_PARTS.fields, T.StructField("revision", T.LongType())])
+
 # The last-update request applied last to each member.
 APPLIED_TOUCHES = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -131,6 +134,7 @@ TABLES = {
     "confirmation_status": CONFIRMATION_STATUS,
     "signup_status": SIGNUP_STATUS,
     "digest_parts": DIGEST_PARTS,
+    "digest_days": DIGEST_DAYS,
     "applied_touches": APPLIED_TOUCHES,
     "name_conflicts": NAME_CONFLICTS,
 }

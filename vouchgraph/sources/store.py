@@ -7,15 +7,16 @@ writes new folders first and then one manifest entry naming, for every table,
 the folders of its new version. Readers take the newest entry, so they see
 either the old or the new version of all tables together, never a mix.
 
-Append-only tables (confirmations, status logs) gain one folder per batch.
+Append-only tables (confirmations, status logs) gain one folder per batch. Whenever enough small
+folders have gathered, the publication that adds the last of them rewrites them as one.
 Tables with updates (users) are stored in hash buckets of their key, one
 folder per bucket; a batch rewrites only the buckets that hold changed or
 new rows and keeps the other bucket folders as they are.
 
 Layout under ``root``::
 
-    _manifest/version=<n>/attempt=<uuid>/part-*.json   one row: tables -> folders, batch key
-    data/<table>/<n>-<uuid>/             Parquet written by Spark
+    _manifest/version=<n>/attempt=<uuid>/part-*.json   one row: tables -> folders, last batches
+    data/<table>/<n>-<uuid>.L<level>/    Parquet written by Spark
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import re
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +37,15 @@ from vouchgraph.session import path_join
 
 _MANIFEST = T.StructType([
     T.StructField("tables", T.StringType()),
-    T.StructField("batch_key", T.StringType()),
+    T.StructField("batches", T.StringType()),
     T.StructField("published_at", T.StringType()),
     T.StructField("buckets", T.IntegerType()),
 ])
 # Hash buckets of tables that receive updates (users). Size them to the data: a
 # bucket should hold a few hundred MB, so a cluster-scale users table wants thousands.
 DEFAULT_BUCKETS = 64
+# So many folders of one level are rewritten as one folder of the next level.
+MERGE_AT = 16
 
 _BUCKET_FOLDER = re.compile(r"/bucket=(\d+)$")
 
@@ -51,20 +55,24 @@ def _bucket_number(folder: str) -> int | None:
     return int(m.group(1)) if m else None
 
 
-# Read back with the partition columns of the entry's folders. Each write goes to a new
-# attempt folder, so a publication interrupted half-way (its files never committed)
-# leaves nothing a reader sees and does not block the retry.
-_MANIFEST_READ = T.StructType(_MANIFEST.fields + [T.StructField("version", T.LongType()),
-                                                  T.StructField("attempt", T.StringType())])
+def _stream(batch_key: str) -> str:
+    return batch_key.rpartition(":")[0]
 
 
 @dataclass
 class Version:
-    """One published state: table name -> list of Parquet folders."""
+    """One published state: table name -> list of Parquet folders, and each stream's last batch."""
 
     number: int
     tables: dict[str, list[str]] = field(default_factory=dict)
-    batch_keys: list[str] = field(default_factory=list)
+    batches: dict[str, str] = field(default_factory=dict)
+
+    def holds(self, batch_key: str | None) -> bool:
+        """Whether ``batch_key`` ("<stream>:<batch>") is the batch its stream published last.
+
+        Only that one can be handed in again after a stop.
+        """
+        return batch_key is not None and self.batches.get(_stream(batch_key)) == batch_key
 
 
 class TableStore:
@@ -74,18 +82,23 @@ class TableStore:
     with, which the rows' places depend on.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, merge_at: int = MERGE_AT):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.merge_at = merge_at
         self._known: Version | None = None
 
     # -- reading -----------------------------------------------------------------------------
-    def _manifest(self) -> DataFrame | None:
+    def _entry(self, number: int) -> DataFrame | None:
+        """The manifest entry of a version, or None if that version was never begun.
+
+        Each write goes to a new attempt folder, so a publication interrupted half-way (its files
+        never committed) leaves an entry without rows and does not block the retry.
+        """
         try:
-            return self.spark.read.schema(_MANIFEST_READ).json(
-                path_join(self.root, "_manifest"))
-        except Exception as exc:  # a store with no publication yet has no manifest folder
+            return self.spark.read.schema(_MANIFEST).json(path_join(self.root, "_manifest", f"version={number}"))
+        except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
@@ -103,16 +116,21 @@ class TableStore:
         return self._known
 
     def _read_latest(self) -> Version:
-        m = self._manifest()
-        if m is None:
-            return Version(-1)
-        rows = (m.orderBy(F.desc("version"), F.desc("published_at")).select("version", "tables", "buckets")
-                .limit(1).collect())
-        if not rows:
-            return Version(-1)
-        self.buckets = rows[0].buckets or self.buckets
-        keys = [r.batch_key for r in m.where(F.col("batch_key").isNotNull()).select("batch_key").collect()]
-        return Version(int(rows[0].version), json.loads(rows[0].tables), keys)
+        # Versions are numbered without gaps, so growing and then shrinking steps find the newest
+        # in few looks, however many there are.
+        last, step = -1, 1
+        while self._entry(last + step) is not None:
+            last, step = last + step, 2 * step
+        while step > 1:
+            step //= 2
+            if self._entry(last + step) is not None:
+                last += step
+        for number in range(last, -1, -1):
+            row = self._entry(number).orderBy(F.desc("published_at")).first()
+            if row:
+                self.buckets = row.buckets or self.buckets
+                return Version(number, json.loads(row.tables), json.loads(row.batches or "{}"))
+        return Version(-1)
 
     def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         """Read folders of table ``name`` (published or not) under its declared schema."""
@@ -129,19 +147,27 @@ class TableStore:
             return self.spark.createDataFrame([], schema.TABLES[name])
         return reader.parquet(*paths)
 
-    def has_batch(self, batch_key: str) -> bool:
-        """Whether a publication with this key exists (used to make retries harmless)."""
-        m = self._manifest()
-        return m is not None and not m.where(F.col("batch_key") == batch_key).isEmpty()
-
     # -- writing -----------------------------------------------------------------------------
-    def write_folder(self, name: str, df: DataFrame, version: int) -> str:
+    def write_folder(self, name: str, df: DataFrame, version: int, level: int = 0) -> str:
         """Write ``df`` into a new, not yet published folder of table ``name``; returns the folder."""
-        folder = path_join(self.root, "data", name, f"{version:012d}-{uuid.uuid4().hex}")
+        folder = path_join(self.root, "data", name, f"{version:012d}-{uuid.uuid4().hex}.L{level}")
         target = schema.TABLES[name]
         df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.parquet(folder)
         return folder
 
+    def _merged(self, name: str, folders: list[str], version: int) -> list[str]:
+        """``folders`` with small ones rewritten together, level by level.
+
+        A row is rewritten once per level, and the number of folders stays logarithmic in the
+        number of batches.
+        """
+        level = 0
+        while len(small := [f for f in folders if f.endswith(f".L{level}")]) >= self.merge_at:
+            level += 1
+            together = self.write_folder(name, self.read_folders(name, small), version, level)
+            folders = [f for f in folders if f not in small] + [together]
+        return folders
+
     def upsert_folders(self, name: str, folders: list[str], rows: DataFrame, key: str,
                        number: int) -> list[str]:
         """Folders of table ``name`` after replacing or adding ``rows`` (whole rows, by ``key``).
@@ -186,7 +212,7 @@ class TableStore:
         stored tables a store starts from). ``append_folders`` and
         ``replace_folders`` publish folders already written with
         :meth:`write_folder`. Everything is written before the manifest entry,
-        which is the only step readers notice.
+        which is the only step readers notice. ``batch_key`` is "<stream>:<batch>".
         """
         base = base or self.latest()
         number = base.number + 1
@@ -201,11 +227,14 @@ class TableStore:
             tables[name] = [self.write_folder(name, df, number)]
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self.write_folder(name, df, number)]
+        for name in {**(append or {}), **(append_folders or {})}:
+            tables[name] = self._merged(name, tables[name], number)
+        batches = base.batches | ({_stream(batch_key): batch_key} if batch_key else {})
         entry = self.spark.createDataFrame(
-            [(json.dumps(tables), batch_key, dt.datetime.now(dt.timezone.utc).isoformat(), self.buckets)], _MANIFEST)
+            [(json.dumps(tables), json.dumps(batches), dt.datetime.now(dt.timezone.utc).isoformat(), self.buckets)], _MANIFEST)
         entry.coalesce(1).write.json(
             path_join(self.root, "_manifest", f"version={number}", f"attempt={uuid.uuid4().hex}"))
-        self._known = Version(number, tables, base.batch_keys + ([batch_key] if batch_key else []))
+        self._known = Version(number, tables, batches)
         return self._known
 
 

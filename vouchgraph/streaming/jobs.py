@@ -53,7 +53,7 @@ def stream_confirmation_events(spark: SparkSession, store: TableStore, source: s
     def handle(df: DataFrame, key: str) -> None:
         ingest_jobs.run_confirmation_ingest(store, df, threshold, batch_key=key, digest=digest)
         if refresh_summary:
-            run_monthly_refresh(store, batch_key=f"{key}:summary")
+            run_monthly_refresh(store, batch_key=f"summary-{key}")
 
     return _start(spark, source, "confirmation_events", checkpoint, "confirmation_events", handle,
                   max_files_per_trigger, available_now)
@@ -82,11 +82,17 @@ def stream_touch_events(spark: SparkSession, store: TableStore, source: str, che
 # --- daily digest -----------------------------------------------------------------------------
 
 def read_digest(store: TableStore) -> DataFrame:
-    """The digest so far: per (day, receiver) the count and the giver names sorted by code point."""
+    """The digest so far: the emitted days, and the day that the stream has reached."""
     parts = store.read("digest_parts")
-    return parts.groupBy("day", "receiver_id").agg(
-        F.max("receiver_name").alias("receiver_name"), F.sum("n").alias("n"),
-        F.array_sort(F.flatten(F.collect_list("giver_names"))).alias("giver_names"))
+    return read_complete_days(store).unionByName(
+        ingest.merge_digest(parts.where(F.col("day") == F.lit(ingest.last_day(parts)).cast("date"))))
+
+
+def read_complete_days(store: TableStore) -> DataFrame:
+    """The emitted rows of the days that are over, each in its last correction."""
+    row = F.struct("receiver_name", "n", "giver_names")
+    return (store.read("digest_days").groupBy("day", "receiver_id").agg(F.max_by(row, "revision").alias("row"))
+            .select("day", "receiver_id", "row.*"))
 
 
 # --- jobs over a data folder --------------------------------------------------------------------
