@@ -4,11 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tests.fixtures import graph
 from vouchgraph import schema
 from vouchgraph.operators import scoring
 from vouchgraph.operators.snapshots import snapshot_diff
 from vouchgraph.plans.maintenance import compare_snapshots
+from vouchgraph.sources import read_table
 from vouchgraph.sources.snapshots import SnapshotCatalog
 from vouchgraph.sources.store import TableStore
 
@@ -53,12 +55,19 @@ def test_ban_model_separates_an_obvious_pattern(spark):
     u = spark.createDataFrame(users, schema.USERS)
     c = spark.createDataFrame(conf, schema.CONFIRMATIONS)
     features = scoring.member_features(u, c)
-    assert scoring.held_out_auc(features) > 0.9
-    scores = scoring.ban_risk_scores(u, c)
+    decisions = u.select("user_id", F.col("is_banned").alias("was_banned"))
+    assert scoring.held_out_auc(features, decisions) > 0.9
+    scores = scoring.ban_risk_scores(u, c, decisions)
     assert scores.count() == 400
     assert scores.where((F.col("ban_risk") < 0) | (F.col("ban_risk") > 1)).isEmpty()
 
 
+def test_ban_risk_is_learned_from_stored_decisions(spark):
+    tables = [read_table(spark, data_dir("sf0.01"), name) for name in ("users", "confirmations", "ban_reviews")]
+    assert scoring.held_out_auc(scoring.member_features(*tables[:2]), tables[2]) > 0.75
+    assert scoring.ban_risk_scores(*tables[:2], tables[2].limit(0)).where("ban_risk IS NOT NULL").isEmpty()
+
+
 def test_upserts_rewrite_only_touched_buckets(spark, tmp_dir):
     users, _ = graph(spark)
     store = TableStore(spark, f"{tmp_dir}/store", buckets=4)

@@ -93,6 +93,13 @@ SIGNUP_STATUS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# Past decisions on banning a member.
+BAN_REVIEWS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("reviewed_at", TS),
+    T.StructField("was_banned", T.BooleanType()),
+])
+
 # Partial daily digests written by the digest stream, merged when read.
 DIGEST_PARTS = T.StructType([
     T.StructField("day", T.DateType()),
@@ -131,6 +138,7 @@ TABLES = {
     "accounts": ACCOUNTS,
     "blocks": BLOCKS,
     "rename_log": RENAME_LOG,
+    "ban_reviews": BAN_REVIEWS,
     "confirmation_status": CONFIRMATION_STATUS,
     "signup_status": SIGNUP_STATUS,
     "digest_parts": DIGEST_PARTS,
