@@ -52,3 +52,16 @@ def test_similar_vectors(table, vectors, leaf_rows):
     assert sum(r.n_links for r in found.values()) >= 0.97 * sum(map(len, links.values()))
     assert all(found[i].component_id == min({i} | links[i]) for i in [*range(600, 800), 902, 904, 906])
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_crowd_of_near_copies_keeps_its_links(spark):
+    # The crowd fills some sixty leaves.
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((6000, 16)).astype(np.float32)
+    x[:2000] = x[0] + 0.1 * draw.standard_normal((2000, 16))
+    unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in similar_vectors(table, leaf_rows=32).collect()}
+    assert all(found[i] == links[i] for i in range(2000) if links[i] > 1000)
+    assert 0.98 * links.sum() <= sum(found.values()) <= links.sum()

@@ -3,6 +3,9 @@
 Every tree splits the vectors again and again at the median along random directions; those near a
 split go to both sides. Vectors are compared in full within the leaves. The trees are fitted on a
 sample of bounded size, and every vector is indexed.
+
+Splits would part a crowd of near copies that is larger than a leaf, so crowds stay out of the trees:
+each is compared in full with all vectors that its members can link to.
 """
 
 from __future__ import annotations
@@ -67,6 +70,33 @@ class ProjectionForest:
         return new
 
 
+class Crowds:
+    """Centres with many vectors within the threshold. A vector belongs to the first centre that it is near to."""
+
+    def __init__(self, sample: np.ndarray, threshold: float, least: float):
+        self.threshold = threshold
+        # No link of a member leads farther from the centre than twice the threshold's angle.
+        self.reach = math.cos(min(math.pi, 2 * math.acos(min(1.0, max(-1.0, threshold))))) - 1e-9
+        near = np.concatenate([sample[i:i + 512] @ sample.T >= threshold for i in range(0, len(sample), 512)])
+        free, held, centres = np.ones(len(sample), bool), near.sum(axis=1), []
+        while held.max() >= least:
+            centres.append(int(held.argmax()))
+            members = near[centres[-1]] & free
+            free &= ~members
+            held -= near[members].sum(axis=0)
+        self.centres, self.free = sample[centres], free
+
+    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's crowd, or the number of crowds if it has none; and the rows and crowds to
+        compare. A row is compared with its own crowd and the later ones in reach, so two rows meet
+        in the crowd that comes first for them."""
+        at = vectors @ self.centres.T
+        near = np.c_[at >= self.threshold, np.ones(len(vectors), bool)]
+        home = near.argmax(axis=1)
+        rows, crowd = np.nonzero((at >= self.reach) & (np.arange(len(self.centres)) <= home[:, None]))
+        return home, rows, crowd
+
+
 def unit_rows(column: pa.ChunkedArray, rows: int) -> np.ndarray:
     x = column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(rows, -1)
     # Scaled by the largest component first, so that squares neither overflow nor vanish.
@@ -107,37 +137,52 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, trees: int =
 def _links_in_leaves(vectors: DataFrame, threshold: float, trees: int, spill: float, leaf_rows: int,
                      sample_rows: int) -> DataFrame:
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("embedding").toArrow()
-    depth = max(0, math.ceil(math.log2(vectors.count() / leaf_rows)))
-    depth = min(depth, int(math.log2(max(1, sample.num_rows / 8))))  # a split needs a few sampled vectors
-    forest = ProjectionForest(unit_rows(sample.column(0), sample.num_rows), trees, depth, spill)
+    unit, count = unit_rows(sample.column(0), sample.num_rows), vectors.count()
+    # Half a leaf makes a crowd, if that is enough sampled vectors to tell.
+    crowds = Crowds(unit, threshold, max(4, leaf_rows / 2 * len(unit) / count) if count > leaf_rows else math.inf)
+    rest = unit[crowds.free]
+    depth = max(0, math.ceil(math.log2(max(1, count * len(rest) / len(unit) / leaf_rows))))
+    depth = min(depth, int(math.log2(max(1, len(rest) / 8))))  # a split needs a few sampled vectors
+    forest = ProjectionForest(rest, trees, depth, spill)
 
     def index(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
             unit = unit_rows(pa.chunked_array([batch.column("embedding")]), batch.num_rows)
+            home, rows, crowd = crowds.places(unit)
+            yield placed(batch, rows, -1, crowd, home[rows] == crowd)
+            single = np.flatnonzero(home == len(crowds.centres))
             for tree in range(trees):
-                rows, leaf = forest.leaves(unit, tree)
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), tree, np.int32)), pa.array(leaf), *part.columns],
-                    ["tree", "leaf", *part.schema.names])
+                rows, leaf = forest.leaves(unit[single], tree)
+                yield placed(batch, single[rows], tree, leaf, np.zeros(len(rows), bool))
+
+    def placed(batch, rows, tree, leaf, member):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(rows), tree, np.int32)), pa.array(leaf), pa.array(member), *batch.take(pa.array(rows)).columns],
+            ["tree", "leaf", "member", *batch.schema.names])
 
     def compare(key, table):
         tree, leaf, low, high = (k.as_py() for k in key)
         ids, copies, block = (table.column(c).to_numpy() for c in ("id", "copies", "block"))
         unit = unit_rows(table.column("embedding"), len(ids))
-        left, right = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
         if low < high:
-            across = block[left] != block[right]
-            left, right = left[across], right[across]
-        rows, at = np.unique(np.r_[left, right], return_inverse=True)
-        new = forest.first_shared(unit[rows], at[:len(left)], at[len(left):], tree, leaf)
+            a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            left, right = np.nonzero(unit[a] @ unit[b].T >= threshold)
+            left, right = a[left], b[right]
+        else:
+            left, right = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
+        if tree < 0:
+            member = table.column("member").to_numpy()
+            new = member[left] | member[right]
+        else:
+            rows, at = np.unique(np.r_[left, right], return_inverse=True)
+            new = forest.first_shared(unit[rows], at[:len(left)], at[len(left):], tree, leaf)
         return summarise_links(ids, copies, left[new], right[new])
 
     members = vectors.select("id", "copies", "embedding").mapInArrow(
-        index, "tree int, leaf long, id long, copies long, embedding array<float>")
-    # One row per leaf of the forest, whose size is bounded by the sample.
+        index, "tree int, leaf long, member boolean, id long, copies long, embedding array<float>")
+    # One row per crowd and leaf of the forest, whose number is bounded by the sample.
     blocks = members.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * leaf_rows)).alias("blocks"))
     return (in_block_pairs(members.join(F.broadcast(blocks), ["tree", "leaf"]), "id", "blocks")
             .groupBy("tree", "leaf", "low", "high").applyInArrow(compare, LINKS))
