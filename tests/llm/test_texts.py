@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -172,6 +173,30 @@ def test_license_notices(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+def test_wrapped_and_neighbouring_notices():
+    # Headers made up for the test from the usual wordings.
+    wordings = {n[:2] for n in license_scan.NOTICES}
+    scanner = license_scan.NoticeScanner(license_scan.NOTICES)
+    for mark in ("", " * ", "# ", "// "):
+        for name, wording in wordings:
+            text = "int x;\n\n" + textwrap.fill(wording, 50, initial_indent=mark, subsequent_indent=mark) + "\n\nint the_end;"
+            assert [f[0] for f in scanner.scan(text)] == [name], text
+    bsd = dict(license_scan.NOTICES)["BSD-3-Clause"]
+    numbered = bsd.replace("met: ", "met:\n\n1. ").replace("disclaimer. ", "disclaimer.\n2. ").replace(" Neither", "\n3. Neither")
+    cases = {
+        "Released under the MIT License. Texts: Licensed under CC BY 4.0.": ["MIT", "CC-BY-4.0"],
+        "Licensed under CC BY 4.0. " * 3: ["CC-BY-4.0"] * 3,
+        numbered: ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;": ["GPL-2.0-only", "MIT"],
+        "This work is licensed under the GNU General Public License, version 2.1.": [],
+        "She has a license to drive, with permission of the office. " * 50: [],
+    }
+    for text, names in cases.items():
+        found = scanner.scan(text)
+        assert [f[0] for f in found] == names
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+
+
 def test_swapped_groups_score_alike():
     # Made-up texts: insults mostly name one group, harmless texts the others.
     draw, texts, labels = random.Random(9), [], []

@@ -1,13 +1,14 @@
 """Find license notices in documents by conditional compression.
 
-Lines that speak of licensing are compressed alone and with the wording of each known notice as a
-dictionary. The notice that makes them smallest is the likeliest; the words in which the two differ
-then tell whether it really is that license.
+Passages that speak of licensing are compressed alone and with the wording of each known notice as a
+dictionary. For every notice that makes them smaller, the words in which the two differ then tell
+whether it really is that license. Line breaks and comment marks don't matter.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -16,6 +17,14 @@ from pyspark.sql import DataFrame
 
 from vouchgraph.llm.textbatch import text_slices
 
+GNU_NOTICE = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public"
+              " License as published by the Free Software Foundation, either version {} of the License, or (at your option)"
+              " any later version.")
+BSD_NOTICE = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+              " following conditions are met: Redistributions of source code must retain the above copyright notice, this list"
+              " of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright"
+              " notice, this list of conditions and the following disclaimer in the documentation and/or other materials"
+              " provided with the distribution.")
 # SPDX identifiers and usual wordings of the notices that point to the licenses.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,9 +39,14 @@ NOTICES = (
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-                " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-                " option) any later version."),
+    ("GPL-2.0", GNU_NOTICE.format("program", "", "2")),
+    ("GPL-3.0", GNU_NOTICE.format("program", "", "3")),
+    ("LGPL-2.1", GNU_NOTICE.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", GNU_NOTICE.format("library", "Lesser ", "3")),
+    ("AGPL-3.0", GNU_NOTICE.format("program", "Affero ", "3")),
+    ("BSD-2-Clause", BSD_NOTICE),
+    ("BSD-3-Clause", BSD_NOTICE + " Neither the name of the copyright holder nor the names of its contributors may be used to"
+                     " endorse or promote products derived from this software without specific prior written permission."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -42,61 +56,121 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 )
-# Words that tell one license from another; a difference in them rules a notice out.
-TELLING = frozenset("apache mit bsd gnu lesser affero mozilla cc cc0 by sa nc nd".split())
-CANDIDATE = re.compile(r"licen[sc]|permission is hereby|free software", re.IGNORECASE)
+# Words that tell one license from another; a difference in them rules a notice out. So does one in
+# numbers, if the notice has any.
+TELLING = frozenset("apache mit bsd gnu lesser affero mozilla cc cc0 by sa nc nd advertising".split())
+CANDIDATE = re.compile(r"licen[sc]|permission|redistribution", re.IGNORECASE)
 WORD = re.compile(r"\w+")
+LINE_START = re.compile(r"\s*\n[\s/*#;%!<>-]*")
+LATER_VERSION = re.compile(r"\.[1-9]")
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+:() \t-]+)", re.IGNORECASE)
+TAG_NAME = re.compile(r"(?<!\S)\(*(?!(?:AND|OR|WITH)\b)([\w.+:-]*\w\+?)", re.IGNORECASE)
+
+
+def spelled(word: str) -> str:
+    return word.lower().replace("licenc", "licens")
+
+
+def anchor(word: str) -> str | None:
+    """What a word that speaks of licensing has in common with its other forms; None for other words."""
+    return "licens" if "licens" in word else word if word in ("permission", "redistribution") else None
+
+
+class Notice:
+    """The wording of a notice, and a compressor that knows it."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, [spelled(w) for w in WORD.findall(text)]
+        self.held, self.numbered = Counter(self.words), any(w.isdigit() for w in self.words)
+        self.anchors = [(anchor(w), k) for k, w in enumerate(self.words) if anchor(w)]
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def tells(self, words: list[str]) -> bool:
+        return any(w in TELLING or self.numbered and w.isdigit() for w in words)
 
 
 class NoticeScanner:
-    """Compares blocks of text with the known notices."""
+    """Compares passages of text with the known notices."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...], least_cover: float = 0.8):
-        self.notices = [(name, WORD.findall(text.lower()), zstandard.ZstdCompressor(
-            level=3, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in notices]
+        self.notices = [Notice(*n) for n in notices]
         self.alone, self.least_cover = zstandard.ZstdCompressor(level=3), least_cover
-        self.seen: dict[str, tuple | None] = {}
-
-    def _compare(self, block: str) -> tuple | None:
-        raw, words = block.encode(), WORD.findall(block.lower())
-        size = len(self.alone.compress(raw))
-        ranked = sorted(((1 - len(c.compress(raw)) / size, i) for i, (_, _, c) in enumerate(self.notices)), reverse=True)
-        for saved, i in ranked[:5]:
-            name, wording, _ = self.notices[i]
-            same = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
-            first, last = same[0].b, max((m.b + m.size for m in same if m.size), default=0)
-            missing = [w for k, w in enumerate(wording) if not any(m.a <= k < m.a + m.size for m in same)]
-            added = [w for k, w in enumerate(words[:last]) if k >= first and not any(m.b <= k < m.b + m.size for m in same)]
-            telling = any(w in TELLING or w.isdigit() for w in missing + added)
-            if not telling and len(missing) <= (1 - self.least_cover) * len(wording) and len(added) <= len(wording) / 4:
-                return name, round(saved, 4), missing, added
-        return None
+
+    def _saved(self, passage: str, notice: Notice) -> float:
+        raw = LINE_START.sub(" ", passage).encode()
+        return round(1 - len(notice.compressor.compress(raw)) / len(self.alone.compress(raw)), 4)
+
+    def _confirm(self, notice: Notice, words: list[str], at: int) -> tuple | None:
+        """First and last word, missing and added words of the notice around the word ``at``."""
+        wording, best = notice.words, None
+        same = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()[:-1]
+        # Words beside the notice can match by chance, so outer matches may be left out.
+        for i in range(len(same)):
+            for j in range(i, len(same)):
+                first, last = same[i].b, same[j].b + same[j].size
+                if not first <= at < last or sum(m.size for m in same[i:j + 1]) < self.least_cover * len(wording):
+                    continue
+                used = {k for m in same[i:j + 1] for k in range(m.a, m.a + m.size)}
+                met = {k for m in same[i:j + 1] for k in range(m.b, m.b + m.size)}
+                missing = [w for k, w in enumerate(wording) if k not in used]
+                added = [words[k] for k in range(first, last) if k not in met]
+                if len(added) <= len(wording) / 4 and not notice.tells(missing + added):
+                    if best is None or len(missing) + len(added) < len(best[2]) + len(best[3]):
+                        best = first, last - 1, missing, added
+        return best
+
+    def _notice_at(self, text: str, spots: list[re.Match], words: list[str], at: int, free: int) -> tuple | None:
+        """The longest notice that holds the word ``at`` and starts at the word ``free`` or later."""
+        best = None
+        for notice in self.notices:
+            size = len(notice.words)
+            slack = size // 4 + 1
+            for kind, k in notice.anchors:
+                if kind != anchor(words[at]):
+                    continue
+                low, high = max(free, at - k - slack), min(len(words), at - k + size + slack)
+                near = words[low:high]
+                if (sum((notice.held & Counter(near)).values()) < self.least_cover * size
+                        or self._saved(text[spots[low].start():spots[high - 1].end()], notice) <= 0):
+                    continue
+                found = self._confirm(notice, near, at - low)
+                if not found:
+                    continue
+                first, last, missing, added = found
+                start, end = spots[low + first].start(), spots[low + last].end()
+                if notice.numbered and words[low + last].isdigit() and LATER_VERSION.match(text, end):
+                    continue
+                rank = size - len(missing), -len(added)
+                if best is None or rank > best[0]:
+                    best = rank, low + last, (notice.name, start, end, self._saved(text[start:end], notice), missing, added)
+        return best and best[1:]
 
     def scan(self, text: str) -> list[tuple]:
         """(license, start, end, saved, missing, added) of each notice found in a text."""
-        found, end = [], 0
-        for hit in CANDIDATE.finditer(text):
-            if hit.start() < end:
-                continue
-            start = text.rfind("\n", 0, hit.start()) + 1
-            end = text.find("\n", hit.end())
-            end = len(text) if end < 0 else end
-            block = text[start:end]
-            if block not in self.seen:
-                if len(self.seen) > 10_000:
-                    self.seen = {}
-                self.seen[block] = self._compare(block)
-            if self.seen[block]:
-                name, *rest = self.seen[block]
-                found.append((name, start, end, *rest))
-        return found
+        if not CANDIDATE.search(text):
+            return []
+        found = []
+        for tag in TAG.finditer(text):
+            # An exception that follows WITH isn't a license.
+            expression = re.sub(r"(?i)(?<=\sWITH\s)\s*[\w.-]+", lambda m: " " * len(m[0]), tag[1])
+            for name in TAG_NAME.finditer(expression):
+                wording = Notice(name[1], f"SPDX-License-Identifier: {name[1]}")
+                found.append((name[1], tag.start(1) + name.start(1), tag.start(1) + name.end(1),
+                              self._saved(tag[0], wording), [], []))
+        spots = list(WORD.finditer(text))
+        words, free = [spelled(m[0]) for m in spots], 0
+        for at, word in enumerate(words):
+            if at >= free and anchor(word) and (notice := self._notice_at(text, spots, words, at, free)):
+                free = notice[0] + 1
+                found.append(notice[1])
+        return sorted(found, key=lambda f: f[1])
 
 
 def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """One row for each line that holds a known license notice.
+    """One row for each known license notice and each license that an SPDX tag names.
 
-    Returns doc_id, license, start and end (characters of the line), saved (the share of its
+    Returns doc_id, license, start and end (characters of the notice), saved (the share of its
     compressed size that the notice's wording saves), and the words of the wording that are missing
     from it or added to it. Null and empty texts have no rows; repeated rows are scanned each.
     """
