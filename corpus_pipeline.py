@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vouchgraph.llm import labelled, ngram_join, packing, quality, substring_dedup, toxicity
 from vouchgraph.llm.jobs import vocabulary_file
+from vouchgraph.operators.ranking import with_position
 from vouchgraph.session import materialize
 
 
@@ -27,9 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and rows without an id."""
-    copies = ngram_join.similar_documents(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of copies and near copies, and rows without an id.
+
+    Rows are told apart by their position, because an id can stand on several rows and texts.
+    """
+    has_id = F.col("doc_id").isNotNull()
+    rows = with_position(docs.where(has_id), "doc_id", F.xxhash64("text"), name="_row")
+    copies = (ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+              .where(~F.col("kept")).select(F.col("doc_id").alias("_row")))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns).unionByName(docs.where(~has_id))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

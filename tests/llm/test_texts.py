@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vouchgraph.llm import bpe, chat_format, labelled, license_scan, ngram_join, packing, quality, substring_dedup, toxicity
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -228,3 +229,14 @@ def test_quality_on_held_out_texts(spark, nothing):
     assert np.isfinite(model([""])).all()
     unlabelled = quality.fit_quality(nothing, labels.limit(0))
     assert [r.score for r in labelled.score_documents(documents.limit(1), unlabelled, 0.5).collect()] == [0.5]
+
+
+def test_pipeline_tells_rows_with_one_id_apart(spark):
+    draw = random.Random(12)
+    first, other, third = (sentence(draw, 200) for _ in range(3))
+    near = " ".join(first[:-1] + ["changed"])
+    first, other, third = map(" ".join, (first, other, third))
+    rows = [(1, first), (2, near), (2, other), (3, third), (3, third), (3, third), (None, first)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, documents, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, other), (3, third), (None, first)], key=str)
