@@ -1,8 +1,8 @@
-"""Join documents whose sets of word n-grams are similar, by a MinHash LSH forest and exact checks.
+"""Join documents whose sets of word n-grams are similar, by banded MinHash and exact checks.
 
-Each tree of the forest orders documents by a sequence of minimum hashes, like a prefix trie.
-Documents that share a prefix become candidates. The prefix starts at full length and is shortened
-until pairs at the threshold are met with the wanted recall. Candidates are then compared exactly.
+Every band hashes a few minimum hashes of a document into one key, and documents that share a key
+become candidates. The number of minimum hashes in a band is the largest with which pairs at the
+threshold are met with the wanted recall. Candidates are then compared exactly.
 """
 
 from __future__ import annotations
