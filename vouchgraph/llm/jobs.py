@@ -1,6 +1,6 @@
 """The operators applied to a folder of tables: f(spark, path) -> DataFrame.
 
-The tokenizer's vocabulary file is looked up in the folder that TOKENIZER_DIR names.
+The tokenizers' vocabulary files are looked up in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchgraph.llm import (bpe, labelled, license_scan, ngram_join, packing, quality, substring_dedup, topk_search,
-                            toxicity, vector_dedup)
+from vouchgraph.llm import (bpe, labelled, license_scan, ngram_join, packing, quality, source_mixing, substring_dedup,
+                            token_alignment, topk_search, toxicity, vector_codes, vector_dedup)
 
 
-def vocabulary_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
@@ -85,3 +85,30 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
 def license_notices(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all documents that place them under a known license."""
     return license_scan.find_licenses(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, with a digest of the aligned groups."""
+    found = token_alignment.align_documents(
+        spark.read.parquet(f"{path}/documents.parquet"), vocabulary_file(), vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def compressed_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Each embedding's code of 16 bytes, its error, the error of all embeddings with its label, and a digest
+    of the codebooks."""
+    coded, books = vector_codes.compress_vectors(spark.read.parquet(f"{path}/embeddings.parquet"))
+    rows = coded.select("vec_id", "label", F.array_join(F.transform(
+        "codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        F.aggregate("errors", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (rows.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")))
+
+
+def mixed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """How many words a mix of the sources takes of each document, in the order of the training."""
+    mixed = source_mixing.mix_sources(spark.read.parquet(f"{path}/documents.parquet"))
+    return (mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "due")
+            .orderBy(F.get("due", F.lit(0)).asc_nulls_last(), "doc_id"))
