@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from vouchgraph.llm.bpe import SPLIT, byte_symbols
 from vouchgraph.llm.textbatch import mix, text_slices
 from vouchgraph.session import materialize
 
-REMEMBERED = 400_000, 32 << 20  # units and characters a worker keeps before it starts afresh; bounds its memory only
+REMEMBERED = 500_000, 32 << 20  # units and characters a worker keeps before it starts afresh; bounds its memory only
 SHARD_PAIRS = 1 << 18  # pairs that share one hash function, about
 FAN_IN = 32  # count vectors summed in one task
 HELD_BACK = 4_000_000  # counted pairs a task gathers before it passes them on
@@ -65,12 +66,13 @@ class TokenAligner:
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.size_b)))]
         self.length_b = np.array([*map(len, self.bytes_b)], np.int64)
 
-    def align(self, units: list[str]) -> Units:
+    def align(self, units: list[str], written: bool = True) -> Units:
         """Align units, which are texts without their leading space. One whose bytes the tokens of B
-        don't give back has -1 as its number of tokens."""
+        don't give back has -1 as its number of tokens. The groups are written out on demand only."""
         ids_a, ids_b = [self.a.encode_ordinary(" " + u) for u in units], self.b.encode(units, num_threads=1)
-        same = np.array([b"".join(map(self.bytes_b.__getitem__, b)) == b" " + u.encode() for u, b in zip(units, ids_b)], bool)
-        ids_a, ids_b = ([ids if fine else [] for ids, fine in zip(side, same)] for side in (ids_a, ids_b))
+        same = self._given_back(units, ids_b)
+        if not same.all():
+            ids_a, ids_b = ([ids if fine else [] for ids, fine in zip(side, same)] for side in (ids_a, ids_b))
         n_a, n_b = (np.array([*map(len, ids)], np.int64) for ids in (ids_a, ids_b))
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
@@ -84,9 +86,19 @@ class TokenAligner:
         counts[~same] = [-1, 0, 0, 0]
         key, links = self._pairs(group_a, a, group_b, b, len(cuts), unit)
         of_unit = key // (len(self.length_a) * self.size_b)
-        return Units(counts, self._written(a, group_a, b, group_b, unit, len(units)),
+        groups = self._written(a, group_a, b, group_b, unit, len(units)) if written else counts[:, 0]
+        return Units(counts, groups,
                      np.cumsum(np.bincount(of_unit, minlength=len(units))), key % (len(self.length_a) * self.size_b), links)
 
+    def _given_back(self, units: list[str], ids_b: list[list[int]]) -> np.ndarray:
+        """Which units' bytes the tokens of B give back."""
+        raw = [u.encode() for u in units]
+        tokens = [*map(self.bytes_b.__getitem__, chain.from_iterable(ids_b))]
+        ends = np.cumsum([0, *map(len, tokens)])[np.cumsum([*map(len, ids_b)], dtype=np.int64)]
+        if b"".join(tokens) == b"".join(b" " + u for u in raw) and (ends == np.cumsum([len(u) + 1 for u in raw])).all():
+            return np.ones(len(units), bool)
+        return np.array([b"".join(map(self.bytes_b.__getitem__, b)) == b" " + u for u, b in zip(raw, ids_b)], bool)
+
     def _pairs(self, group_a, a, group_b, b, groups, unit) -> tuple[np.ndarray, np.ndarray]:
         """Each unit's different pairs (unit * all pairs + pair) and their number of links."""
         (a_keys, a_times), (b_keys, b_times) = (np.unique(g * size + ids, return_counts=True) for g, ids, size in (
@@ -117,27 +129,34 @@ class TokenAligner:
         return out
 
 
-ODD_SPACE = re.compile(r"\A |\s | \Z")
+SPACE_AFTER_WHITE = re.compile(r"\s ")
 UNIT_START = re.compile(r"(?<=\S) (?!\Z)")
 
 
 def split_units(text: str) -> list[str]:
     """Cut a text at every space that follows a visible character, but not at its last character."""
-    return UNIT_START.split(text) if ODD_SPACE.search(text) else text.split(" ")
+    odd = text[:1] == " " or text[-1:] == " " or SPACE_AFTER_WHITE.search(text)
+    return UNIT_START.split(text) if odd else text.split(" ")
+
+
+def different(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted. Sorting beats the hashing of np.unique here."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
 class UnitMemory:
-    """The units that a worker has aligned, and what ``derive`` makes of them (an array by unit)."""
+    """The units that a worker has aligned. With ``counts``, also what they add to a text's sums."""
 
-    def __init__(self, aligner: TokenAligner, derive):
-        self.aligner, self.derive = aligner, derive
+    def __init__(self, aligner: TokenAligner, counts: PairCounts | None = None):
+        self.aligner, self.counts = aligner, counts
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
         self.characters = 0
         self.known: Units | None = None
-        self.derived: np.ndarray | None = None
+        self.sums = np.zeros((0, len(SUMS)), np.int64)
 
     def place(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the texts that can be aligned and the numbers of their units, in order."""
@@ -146,16 +165,15 @@ class UnitMemory:
         units = [split_units(t) if t else [] for t in texts]
         new = [*set(chain.from_iterable(units)).difference(self.numbers)]
         if new or self.known is None:
-            found = self.aligner.align(new)
+            found = self.aligner.align(new, written=self.counts is not None)
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             self.characters += sum(map(len, new))
-            made = self.derive(found)
-            if self.known is None:
-                self.known, self.derived = found, made
-            else:
+            if self.counts:
+                self.sums = np.concatenate([self.sums, self.counts.sums(found)])
+            if self.known is not None:
                 shifted = found._replace(ends=found.ends + len(self.known.pairs))
-                self.known = Units(*map(np.concatenate, zip(self.known, shifted)))
-                self.derived = np.concatenate([self.derived, made])
+                found = Units(*map(np.concatenate, zip(self.known, shifted)))
+            self.known = found
         rows = np.repeat(np.arange(len(texts)), [*map(len, units)])
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(units)), np.int64, len(rows))
         odd = np.zeros(len(texts), bool)
@@ -234,12 +252,12 @@ def _document_pairs(memory: UnitMemory, texts: list[str]) -> tuple[np.ndarray, n
     rows, numbers = memory.place(texts)
     known = memory.known
     n_units, n_pairs = len(known.ends), len(memory.aligner.length_a) * memory.aligner.size_b
-    key = np.unique(rows * n_units + numbers)
+    key = different(rows * n_units + numbers)
     rows, numbers = key // n_units, key % n_units
     first = np.r_[0, known.ends[:-1]][numbers]
     times = known.ends[numbers] - first
     at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - first, times)
-    return np.unique(np.unique(np.repeat(rows, times) * n_pairs + known.pairs[at]) % n_pairs, return_counts=True)
+    return np.unique(different(np.repeat(rows, times) * n_pairs + known.pairs[at]) % n_pairs, return_counts=True)
 
 
 def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -253,10 +271,10 @@ def count_pairs(documents: DataFrame, aligner) -> tuple[DataFrame, int]:
 
     ``aligner`` is a broadcast TokenAligner. A shard has some 260,000 pairs, however large the corpus is.
     """
-    size_b = aligner.value.size_b
+    size_b, job = aligner.value.size_b, uuid.uuid4().hex
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, found, held = UnitMemory(aligner.value, lambda units: units.ends), [], 0
+        memory, found, held = kept(job, lambda: UnitMemory(aligner.value)), [], 0
         for part in text_slices(batches):
             found.append(_document_pairs(memory, part.column("text").to_pylist()))
             held += len(found[-1][0])
@@ -340,6 +358,17 @@ def align_documents(documents: DataFrame, bpe_file: str, piece_file: str, table_
     return rows
 
 
+_kept: dict = {}
+
+
+def kept(job: str, make):
+    """What ``make`` returns, kept in the worker process for the next tasks of the same job."""
+    if job not in _kept:
+        _kept.clear()
+        _kept[job] = make()
+    return _kept[job]
+
+
 class _Shared:
     """The aligner, built once in each process from the broadcast vocabulary files (a few MB)."""
 
@@ -358,11 +387,10 @@ class _Shared:
 def _look_up(rows: DataFrame, aligner: _Shared, part, n_shards: int, last: bool) -> DataFrame:
     """Add the counts of one part of the pairs to each row's sums; at last, write the alignment out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PairCounts(part.value, n_shards, aligner.value.size_b)
-        memory = UnitMemory(aligner.value, counts.sums)
+        memory = kept(job, lambda: UnitMemory(aligner.value, PairCounts(part.value, n_shards, aligner.value.size_b)))
         for batch in text_slices(batches):
             placed, numbers = memory.place(batch.column("text").to_pylist())
-            sums = row_sums(placed, memory.derived[numbers], batch.num_rows)
+            sums = row_sums(placed, memory.sums[numbers], batch.num_rows)
             columns = {"doc_id": batch.column("doc_id")} | {
                 c: pa.array(batch.column(c).to_numpy() + sums[:, i]) for i, c in enumerate(SUMS)}
             if last:
@@ -375,6 +403,7 @@ def _look_up(rows: DataFrame, aligner: _Shared, part, n_shards: int, last: bool)
                 columns["text"] = batch.column("text")
             yield pa.RecordBatch.from_arrays([columns[c] for c in names], names)
 
+    job = uuid.uuid4().hex
     names = ["doc_id", *COUNTS, *SUMS, "groups"] if last else ["doc_id", "text", *SUMS]
     kinds = {"text": "string", "groups": "string"}
     return rows.mapInArrow(run, ", ".join(f"{c} {kinds.get(c, 'long')}" for c in names))
