@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vouchgraph import schema
 from vouchgraph.operators.graph import confirmation_hops, connected_components
 from vouchgraph.plans.ingest import run_confirmation_ingest, run_signup_registration, run_touches, scheduled_ingest
+from vouchgraph.plans.maintenance import BATCH_TABLES, merge_batches
 from vouchgraph.sources import read_table
 from vouchgraph.sources.store import TableStore, store_from_folder
 from vouchgraph.streaming.jobs import read_complete_days, read_digest
@@ -85,15 +87,20 @@ def test_days_are_emitted_once_over_and_corrected_by_late_events(spark, tmp_dir)
     assert {r.day.day: r.n for r in read_digest(store).collect()} == {1: 3, 3: 1, 4: 1}
 
 
-def test_small_folders_are_merged_and_the_newest_version_is_found(spark, tmp_dir):
-    store = TableStore(spark, f"{tmp_dir}/s", merge_at=3)
-    assert store.latest().number == -1
-    for i in range(11):
-        store.publish(append={"applied_touches": spark.createDataFrame([(i, i)], schema.APPLIED_TOUCHES)}, batch_key=f"a:{i}")
+def test_batch_folders_are_merged_and_the_newest_version_is_found(spark, tmp_dir):
+    store = _store(spark, f"{tmp_dir}/s", [(i, f"m{i}") for i in range(20)])
+    for i in range(7):
+        rows = [(10 * i + g, g, i, None, TIME) for g in range(3)]
+        run_confirmation_ingest(store, spark.createDataFrame(rows, schema.CONFIRMATION_EVENTS), batch_key=f"a:{i}", digest=True)
         reopened = TableStore(spark, f"{tmp_dir}/s").latest()
-        assert reopened.number == i and reopened.holds(f"a:{i}") and not reopened.holds("b:0")
-    assert len(reopened.tables["applied_touches"]) == 3  # of 9, 1 and 1 batches
-    assert sorted(r.seq for r in store.read("applied_touches", reopened).collect()) == list(range(11))
+        assert reopened.number == store.latest().number and reopened.holds(f"a:{i}") and not reopened.holds("b:0")
+        if i % 3 == 2:
+            before = [sorted(map(str, store.read(t).collect())) for t in BATCH_TABLES]
+            assert merge_batches(store, least=9) is store.latest()
+            folders = merge_batches(store, least=3).tables["confirmation_status"]
+            assert len(folders) == (i + 1) // 3
+            assert [sorted(map(str, store.read(t).collect())) for t in BATCH_TABLES] == before
+    assert store.read("confirmation_status").count() == 21
 
 
 def test_long_chains_are_followed_to_their_end(spark):
@@ -116,3 +123,72 @@ def test_second_run_of_a_day_changes_nothing(spark, tmp_dir):
         store = TableStore(spark, root)
         states.append((store.latest().number, store.read("users").count(), store.read("confirmations").count()))
     assert states[0] == states[1] and states[0][0] == 1
+
+
+def _results(store, *tables):
+    return {t: sorted(map(str, store.read(t).collect())) for t in tables}
+
+
+def _in_parts(events, order):
+    """The events in five batches by seq, in the given order."""
+    bounds = [-1, *events.approxQuantile("seq", [0.2, 0.4, 0.6, 0.8], 0.0), 1 << 60]
+    return [events.where((F.col("seq") > bounds[i]) & (F.col("seq") <= bounds[i + 1])) for i in order]
+
+
+@pytest.mark.parametrize("order", [(4, 2, 3, 0, 1)])
+def test_order_of_event_batches_does_not_matter(spark, tmp_dir, order):
+    path = data_dir("sf0.001")
+    events = read_table(spark, path, "confirmation_events")
+    # A third of the pairs come again in the opposite order (made up for the test).
+    low, high = events.agg(F.min("seq"), F.max("seq")).first()
+    again = events.where("seq % 3 = 0").withColumn("seq", 2 * (low + high - F.col("seq")) + 1)
+    events = (events.withColumn("seq", 2 * F.col("seq"))
+              .unionByName(again.withColumn("ts_text", F.lit("2026-11-05 08:00:00"))))
+    results = []
+    for name, batches in (("whole", [events]), ("parts", _in_parts(events, order))):
+        store = store_from_folder(spark, f"{tmp_dir}/{name}", path, ["users", "confirmations"])
+        for batch in batches:
+            run_confirmation_ingest(store, batch, digest=True)
+        results.append(_results(store, "users", "confirmations", "confirmation_status")
+                       | {"digest": sorted(map(str, read_digest(store).collect()))})
+    assert results[0] == results[1]
+
+
+def test_late_event_takes_the_pair_and_corrects_verification(spark, tmp_dir):
+    store = _store(spark, f"{tmp_dir}/s", [(i, f"m{i}") for i in range(6)])
+
+    def ingest(*events):  # seq, giver_id, hour
+        rows = [(seq, giver, 0, f"by {seq}", f"2026-10-02 {hour:02d}:00:00") for seq, giver, hour in events]
+        run_confirmation_ingest(store, spark.createDataFrame(rows, schema.CONFIRMATION_EVENTS), digest=True)
+        member = store.read("users").where("user_id = 0").first()
+        return member.verified_at and member.verified_at.hour, member.updated_at and member.updated_at.hour
+
+    assert ingest((20, 1, 1), (21, 2, 2)) == (None, None)
+    assert ingest((30, 3, 3)) == (3, 3)
+    assert ingest((10, 4, 4)) == (2, 3)  # in order: 10, 20, 21, 30
+    assert ingest((5, 3, 5)) == (1, 2)  # in order: 5 (instead of 30), 10, 20, 21
+    assert {r.seq: r.status for r in store.read("confirmation_status").collect()} == {
+        5: "accepted", 10: "accepted", 20: "accepted", 21: "accepted", 30: "duplicate"}
+    assert {r.seq: r.comment for r in store.read("confirmations").collect()} == {s: f"by {s}" for s in (5, 10, 20, 21)}
+
+
+@pytest.mark.parametrize("order", [(4, 2, 3, 0, 1)])
+def test_order_of_signup_batches_does_not_matter(spark, tmp_dir, order):
+    path = data_dir("sf0.01")
+    requests = read_table(spark, path, "signup_events")
+    results = []
+    for name, batches in (("whole", [requests]), ("parts", _in_parts(requests, order))):
+        store = store_from_folder(spark, f"{tmp_dir}/{name}", path, ["users", "accounts"])
+        for batch in batches:
+            run_signup_registration(store, batch)
+        results.append(_results(store, "users", "signup_status"))
+    assert results[0] == results[1]
+
+
+def test_late_signup_takes_an_equal_name(spark, tmp_dir):
+    store = _store(spark, f"{tmp_dir}/s", [(1, "old")], [(2, "Müller"), (3, "muller"), (4, "old ")])
+    for seq, name, status in ((9, "Müller", "accepted"), (8, "old ", "duplicate"), (7, "muller", "accepted"), (6, "muller", "accepted")):
+        run_signup_registration(store, spark.createDataFrame([(seq, name, f"2026-10-0{seq} 10:00:00", None)], schema.SIGNUP_EVENTS))
+        assert store.read("signup_status").where(F.col("seq") == seq).first().status == status
+    assert {r.user_id: r.joined_at and r.joined_at.day for r in store.read("users").collect()} == {1: None, 3: 6}
+    assert {r.seq: r.status for r in store.read("signup_status").collect()} == {9: "duplicate", 8: "duplicate", 7: "duplicate", 6: "accepted"}

@@ -10,8 +10,6 @@ who receives a large share of all events never sorts in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +37,15 @@ def _member_marker(users: DataFrame, side: str, name: str) -> DataFrame:
 
 # --- confirmations ------------------------------------------------------------------------------
 
-def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: DataFrame) -> DataFrame:
+def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: DataFrame,
+                        later: DataFrame | None = None) -> DataFrame:
     """Status of every distinct event against the stored graph, first match wins.
 
     ``unknown_user``: giver or receiver is not a member. ``bad_timestamp``: the
     time is not exactly 'YYYY-MM-DD hh:mm:ss' or not a real time.
     ``duplicate``: the pair is stored (deleted or not) or a valid event with a
-    lower ``seq`` has the same pair. Otherwise ``accepted``.
+    lower ``seq`` has the same pair. Otherwise ``accepted``. ``later`` holds events accepted before
+    that may have a higher ``seq``: an event below theirs takes their pair.
 
     Works on a narrow projection: comments, which can be several KB, are
     fetched later for accepted events only. Redeliveries are exact copies, so
@@ -67,9 +67,13 @@ def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: Data
     ev = (ev.join(stored, pair, "left")
           .join(_member_marker(users, "giver_id", "_g"), "giver_id", "left")
           .join(_member_marker(users, "receiver_id", "_r"), "receiver_id", "left"))
+    held = F.col("_stored").isNotNull()
+    if later is not None:
+        ev = ev.join(later.select(*pair, F.col("seq").alias("_later_seq")), pair, "left")
+        held &= F.coalesce(F.col("_later_seq") < F.col("seq"), F.lit(True))
     status = (F.when(F.col("_g").isNull() | F.col("_r").isNull(), F.lit(UNKNOWN_USER))
               .when(F.col("confirmed_at").isNull(), F.lit(BAD_TIMESTAMP))
-              .when(F.col("_stored").isNotNull() | (F.col("seq") != F.col("_first_seq")), F.lit(DUPLICATE))
+              .when(held | (F.col("seq") != F.col("_first_seq")), F.lit(DUPLICATE))
               .otherwise(F.lit(ACCEPTED)))
     return ev.select("seq", "giver_id", "receiver_id", "confirmed_at", status.alias("status"))
 
@@ -88,46 +92,35 @@ def statuses(judged: DataFrame) -> DataFrame:
     return judged.select("seq", "giver_id", "receiver_id", "status")
 
 
-def digest_parts(users: DataFrame, events: DataFrame, judged: DataFrame) -> DataFrame:
-    """The accepted events between members who aren't hidden, by day and receiver, except those
-    whose time is exactly midnight. Parts of the same day and receiver are merged when read."""
+def replaced_confirmations(later: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The events of ``later`` whose pair an ``accepted`` event with a lower ``seq`` took: seq, receiver_id."""
+    new = accepted.select("giver_id", "receiver_id", F.col("seq").alias("_new"))
+    return later.join(new, ["giver_id", "receiver_id"]).where(F.col("_new") < F.col("seq")).select("seq", "receiver_id")
+
+
+def digest_events(users: DataFrame, events: DataFrame, judged: DataFrame) -> DataFrame:
+    """The accepted events between members who aren't hidden, except those whose time is exactly
+    midnight: seq, day, receiver_id, receiver_name, giver_name."""
     shown = users.where(~F.col("is_hidden")).select("user_id", "user_name")
-    rows = (judged.where(F.col("status") == ACCEPTED).select("seq", "giver_id", "receiver_id")
+    return (judged.where(F.col("status") == ACCEPTED).select("seq", "giver_id", "receiver_id")
             .join(events.select("seq", "ts_text").distinct(), "seq")
             .withColumn("at", parse_strict_timestamp("ts_text"))
             .where(F.date_format("at", "HH:mm:ss") != "00:00:00")
             .join(shown.withColumnsRenamed({"user_id": "giver_id", "user_name": "giver_name"}), "giver_id")
-            .join(shown.withColumnsRenamed({"user_id": "receiver_id", "user_name": "receiver_name"}), "receiver_id"))
-    return rows.groupBy(F.to_date("at").alias("day"), "receiver_id").agg(
-        F.max("receiver_name").alias("receiver_name"), F.count(F.lit(1)).alias("n"),
-        F.collect_list("giver_name").alias("giver_names"))
-
+            .join(shown.withColumnsRenamed({"user_id": "receiver_id", "user_name": "receiver_name"}), "receiver_id")
+            .select("seq", F.to_date("at").alias("day"), "receiver_id", "receiver_name", "giver_name"))
 
-def merge_digest(parts: DataFrame) -> DataFrame:
-    """Digest rows added up: per (day, receiver) the count and the giver names sorted by code point."""
-    return parts.groupBy("day", "receiver_id").agg(
-        F.max("receiver_name").alias("receiver_name"), F.sum("n").alias("n"),
-        F.array_sort(F.flatten(F.collect_list("giver_names"))).alias("giver_names"))
 
+def digest_rows(events: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Per day and receiver the number of events and the giver names sorted by code point.
 
-def last_day(parts: DataFrame) -> dt.date | None:
-    """The latest day that any digest part has."""
-    return parts.agg(F.max("day")).first()[0]
-
-
-def completed_digest(before: DataFrame, parts: DataFrame) -> DataFrame:
-    """Whole digest rows of days that are over and that a batch's ``parts`` complete or correct.
-
-    A day is over once an event of a later day was accepted. An event for a day emitted earlier
-    gives that (day, receiver) a new, corrected row, so late events are never dropped.
+    With ``keys`` (day, receiver_id), a row for each of them, also where no event is left (n is 0).
     """
-    reached = last_day(before)
-    latest = max(filter(None, (reached, last_day(parts))), default=None)
-    over = F.col("day") < F.lit(latest).cast("date")
-    # Rows before the day reached earlier are emitted already, unless this batch adds to them.
-    open_before = before.where(F.col("day") == F.lit(reached).cast("date")).where(over)
-    keys = parts.where(over).select("day", "receiver_id").union(open_before.select("day", "receiver_id")).distinct()
-    return merge_digest(before.unionByName(parts).join(keys, ["day", "receiver_id"], "left_semi"))
+    if keys is not None:
+        events = keys.join(events, ["day", "receiver_id"], "left")
+    return events.groupBy("day", "receiver_id").agg(
+        F.max("receiver_name").alias("receiver_name"), F.count("seq").alias("n"),
+        F.array_sort(F.collect_list("giver_name")).alias("giver_names"))
 
 
 def _first_ranks(edges: DataFrame, key: str, limit: int) -> DataFrame:
@@ -174,6 +167,23 @@ def verify_users(users: DataFrame, confirmations: DataFrame, accepted: DataFrame
         .select("user_id", "verified_at", "updated_at")
 
 
+def verify_again(users: DataFrame, confirmations: DataFrame, accepted: DataFrame, log: DataFrame, later: DataFrame,
+                 replaced: DataFrame, verified_by_events: DataFrame, threshold: int = VERIFY_THRESHOLD) -> DataFrame:
+    """Like :func:`verify_users` where events of higher ``seq`` (``later``) were added before.
+
+    The receivers that have such events are taken back to their state before any event, and all their
+    events are added again in order, without those ``replaced``. ``log`` holds the status of every event
+    before, ``verified_by_events`` the members whom events verified.
+    """
+    again = accepted.select("receiver_id").join(later.select("receiver_id"), "receiver_id", "left_semi").distinct()
+    events = log.where(F.col("status") == ACCEPTED).join(again, "receiver_id", "left_semi").select("seq")
+    undone = (again.select(F.col("receiver_id").alias("user_id")).join(verified_by_events, "user_id", "left_semi")
+              .withColumn("verified_at", F.lit(None).cast("timestamp_ntz")))
+    before = confirmations.join(events, "seq", "left_semi").join(replaced.select("seq"), "seq", "left_anti")
+    return verify_users(apply_user_changes(users, undone, ["verified_at"]), confirmations.join(events, "seq", "left_anti"),
+                        accepted.unionByName(before), threshold)
+
+
 def apply_user_changes(users: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
     """Replace ``columns`` of the members listed in ``changes`` (keyed by user_id)."""
     renamed = changes.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in columns],
@@ -236,7 +246,8 @@ def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame,
     a member's name, or a lower-``seq`` request that passed the first two
     tests has an equal name - names compared ignoring case, accents and
     trailing blanks. Otherwise ``accepted``. ``earlier`` holds the statuses of
-    requests judged before; those that passed the first two tests count too.
+    requests judged before; those that passed the first two tests count too,
+    and members registered by requests of a higher ``seq`` don't stand in the way.
 
     Returns seq, user_name, user_id (the account id), joined_at (parsed), status.
     """
@@ -248,14 +259,18 @@ def judge_signups(users: DataFrame, accounts: DataFrame, requests: DataFrame,
     has_account = (F.length("user_name") > 0) & F.col("user_id").isNotNull()
     req = req.withColumn("_passed", good_time & has_account).withColumn("_key", name_key("user_name"))
     first = req.where("_passed").groupBy("_key").agg(F.min("seq").alias("_first_seq"))
-    names = users.select("user_name")
+    # A member stands in the way of requests above the one that registered them, or of all.
+    members = users.select("user_id", "user_name", F.lit(-(1 << 63)).alias("_since"))
     if earlier is not None:
-        names = names.unionByName(earlier.where(F.col("status").isin(ACCEPTED, DUPLICATE)).select("user_name"))
-    taken_names = names.select(name_key("user_name").alias("_key"), F.lit(True).alias("_name_taken")).distinct()
-    taken_ids = users.select("user_id", F.lit(True).alias("_id_taken"))
-    req = (req.join(first, "_key", "left").join(taken_names, "_key", "left")
-           .join(taken_ids, "user_id", "left"))
-    dup = (F.col("_id_taken").isNotNull() | F.col("_name_taken").isNotNull()
+        joined = earlier.where(F.col("status") == ACCEPTED).select("user_id", "user_name", F.col("seq").alias("_joined"))
+        members = members.join(joined, ["user_id", "user_name"], "left").select(
+            "user_id", "user_name", F.coalesce("_joined", "_since").alias("_since"))
+        passed = earlier.where(F.col("status").isin(ACCEPTED, DUPLICATE)).select(
+            F.lit(None).cast("long").alias("user_id"), "user_name", F.col("seq").alias("_since"))
+    names = (members if earlier is None else members.unionByName(passed)).groupBy(name_key("user_name").alias("_key"))
+    req = (req.join(first, "_key", "left").join(names.agg(F.min("_since").alias("_name_since")), "_key", "left")
+           .join(members.select("user_id", F.col("_since").alias("_id_since")), "user_id", "left"))
+    dup = (F.coalesce(F.least("_name_since", "_id_since") < F.col("seq"), F.lit(False))
            | (F.col("seq") != F.col("_first_seq")))
     status = (F.when(~good_time, F.lit(BAD_TIMESTAMP))
               .when(~has_account, F.lit(UNKNOWN_ACCOUNT))
@@ -272,6 +287,23 @@ def new_members(judged: DataFrame) -> DataFrame:
         F.lit(False).alias("is_hidden"), F.lit(False).alias("is_banned"))
 
 
+def replaced_signups(later: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The requests of ``later`` whose name an ``accepted`` request with a lower ``seq`` took: seq, user_id."""
+    new = accepted.select(name_key("user_name").alias("_key"), F.col("seq").alias("_new"))
+    return (later.withColumn("_key", name_key("user_name")).join(new, "_key").where(F.col("_new") < F.col("seq"))
+            .select("seq", "user_id"))
+
+
+def joined_earlier(added: DataFrame, users: DataFrame) -> DataFrame:
+    """New member rows, which keep what is stored of those who are members by a later request already."""
+    kept = ["comment", "verified_at", "is_hidden", "is_banned"]
+    touched = F.when(F.col("u.updated_at") != F.col("u.joined_at"), F.col("u.updated_at"))
+    rows = added.alias("a").join(users.alias("u"), F.col("a.user_id") == F.col("u.user_id"), "left")
+    return rows.select([
+        F.coalesce(F.col(f"u.{c}"), F.col(f"a.{c}")).alias(c) if c in kept else
+        F.coalesce(touched, F.col("a.updated_at")).alias(c) if c == "updated_at" else F.col(f"a.{c}") for c in added.columns])
+
+
 def signup_statuses(judged: DataFrame) -> DataFrame:
     return judged.select("seq", "user_name", "user_id", "status")
 

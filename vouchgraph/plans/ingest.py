@@ -6,6 +6,11 @@ together. Each event's status is kept in a status log keyed by ``seq``; an
 event whose ``seq`` is already logged is not judged again, so rerunning a
 batch, or replaying it after a failure, changes nothing.
 
+Events count in the order of ``seq``, whatever the order of the batches. An
+event that arrives after one of higher ``seq`` for the same pair (or name)
+takes its place: the confirmation, the member, the status and the digest are
+corrected in the version that brings the late event.
+
 The ``(spark, path)`` functions start a fresh store in the shared checkpoint
 folder from the tables under ``path``, run the job there and return what it
 published.
@@ -38,63 +43,130 @@ class IngestResult:
     statuses: DataFrame
 
 
-def _unseen(events: DataFrame, status_log: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct events, narrowed to ``columns``, whose ``seq`` has no status yet.
+class _Log:
+    """The status log as far as a batch needs it.
+
+    Filters on ``seq`` reach the Parquet files, whose statistics tell which parts hold such events;
+    for a batch of new events that is none of the older ones.
+    """
+
+    def __init__(self, store: TableStore, version: Version, name: str, events: DataFrame):
+        self.all = store.read(name, version)
+        self.low, self.high = events.agg(F.min("seq"), F.max("seq")).first()
+
+    def unseen(self, events: DataFrame, columns: list[str]) -> DataFrame:
+        """Distinct events, narrowed to ``columns``, whose ``seq`` has no status yet.
+
+        Redeliveries repeat a row exactly, so a hash ``distinct`` over the narrow
+        columns removes them without carrying large free-text columns.
+        """
+        return events.select(*columns).distinct().join(self.near().select("seq"), "seq", "left_anti")
+
+    def near(self) -> DataFrame:
+        return self.all.where(F.col("seq").between(self.low, self.high))
+
+    def accepted_later(self) -> DataFrame | None:
+        """Accepted events with a higher ``seq`` than the batch's lowest; None if there are none."""
+        later = self.all.where((F.col("status") == ingest.ACCEPTED) & (F.col("seq") > self.low))
+        return None if later.isEmpty() else later
+
 
-    Redeliveries repeat a row exactly, so a hash ``distinct`` over the narrow
-    columns removes them without carrying large free-text columns.
+def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame) -> DataFrame:
+    log = _Log(store, version, name, events)
+    return log.near().join(events.select("seq").distinct(), "seq", "left_semi")
+
+
+def _rewrite(store: TableStore, name: str, folders: list[str], seqs: DataFrame, number: int,
+             status: str | None = None) -> list[str]:
+    """The folders of a table after removing the rows of ``seqs``, or giving them another status.
+
+    Only folders that hold such rows are written again.
     """
-    return events.select(*columns).distinct().join(status_log.select("seq"), "seq", "left_anti")
+    marked = seqs.select("seq", F.lit(True).alias("_marked"))
+    files = (store.read_folders(name, folders).select("seq", F.input_file_name().alias("file"))
+             .join(marked, "seq").select("file").distinct().collect())
+    touched = [f for f in folders if any(f.rsplit("/", 1)[-1] in r.file for r in files)]
+    if not touched:
+        return folders
+    rows = store.read_folders(name, touched).join(marked, "seq", "left")
+    if status:
+        rows = rows.withColumn("status", F.when(F.col("_marked"), F.lit(status)).otherwise(F.col("status")))
+    else:
+        rows = rows.where(F.col("_marked").isNull())
+    return [f for f in folders if f not in touched] + [store.write_folder(name, rows, number)]
+
+
+@dataclass
+class _Members:
+    """Members that a batch of sign-ups adds, and the ids of those whose place they take."""
+
+    added: DataFrame
+    withdrawn: DataFrame
+
+    def applied(self, users: DataFrame) -> DataFrame:
+        gone = self.added.select("user_id").union(self.withdrawn)
+        return users.join(gone, "user_id", "left_anti").unionByName(self.added)
 
 
 @dataclass
 class _Written:
-    """Folders written for one batch, not yet published."""
+    """The tables' folders after a batch, not yet published; the statuses that the batch added; and
+    the events accepted before that it replaced (None if it brought no late events)."""
 
-    append: dict[str, list[str]]
-    replace: dict[str, list[str]]
+    tables: dict[str, list[str]]
+    status: DataFrame | None = None
+    replaced: DataFrame | None = None
 
 
-def _write_confirmation_batch(store: TableStore, version: Version, users_folders: list[str],
-                              events: DataFrame, threshold: int,
-                              new_members: DataFrame | None = None) -> _Written | None:
+def _write_confirmation_batch(store: TableStore, version: Version, events: DataFrame, threshold: int,
+                              members: _Members | None = None) -> _Written | None:
     """Judge the unseen events of a batch and write the tables' new folders.
 
     Each result is written once into its final folder and read back from
     there, so later steps neither recompute it nor depend on executors that
     may be lost. Only the user buckets holding verified or updated members
-    (and ``new_members``, registered in the same run) are rewritten. Returns
+    (and ``members`` registered in the same run) are rewritten. Returns
     None when every event already has a status.
     """
     number = store.next_number(version)
-    users = store.read_folders("users", users_folders)
-    if new_members is not None:
-        users = users.unionByName(new_members)
-    confirmations = store.read("confirmations", version)
-    fresh = _unseen(events, store.read("confirmation_status", version),
-                    ["seq", "giver_id", "receiver_id", "ts_text"])
-    judged = ingest.judge_confirmations(users, confirmations, fresh)
+    users = store.read("users", version)
+    if members:
+        users = members.applied(users)
+    confirmations, log = store.read("confirmations", version), _Log(store, version, "confirmation_status", events)
+    later = log.accepted_later()
+    fresh = log.unseen(events, ["seq", "giver_id", "receiver_id", "ts_text"])
+    judged = ingest.judge_confirmations(users, confirmations, fresh, later)
     status_folder = store.write_folder("confirmation_status", ingest.statuses(judged), number)
     status = store.read_folders("confirmation_status", [status_folder])
+    users_folders = version.tables.get("users", [])
     if status.isEmpty():
-        if new_members is None:
-            return None
-        return _Written(append={}, replace={"users": store.upsert_folders(
-            "users", users_folders, new_members, "user_id", number)})
+        return members and _Written({"users": store.upsert_folders(
+            "users", users_folders, members.added, "user_id", number, removed=members.withdrawn)})
     accepted_folder = store.write_folder("confirmations", ingest.accepted_confirmations(status, events), number)
     accepted = store.read_folders("confirmations", [accepted_folder])
-    changes = ingest.verify_users(users, confirmations, accepted, threshold)
+    tables = {name: version.tables.get(name, []) for name in ("confirmation_status", "confirmations", "event_verified")}
+    replaced = None
+    if later is None:
+        changes = ingest.verify_users(users, confirmations, accepted, threshold)
+    else:
+        replaced = materialize(ingest.replaced_confirmations(later, accepted), "replaced")
+        by_events = store.read("event_verified", version)
+        changes = ingest.verify_again(users, confirmations, accepted, log.all, later, replaced, by_events, threshold)
+        tables["confirmation_status"] = _rewrite(
+            store, "confirmation_status", tables["confirmation_status"], replaced, number, ingest.DUPLICATE)
+        tables["confirmations"] = _rewrite(store, "confirmations", tables["confirmations"], replaced, number)
+    changes = materialize(changes, "changes")
+    verified = users.where(F.col("verified_at").isNull()).select("user_id").join(
+        changes.where(F.col("verified_at").isNotNull()), "user_id", "left_semi")
+    tables["event_verified"] = tables["event_verified"] + [store.write_folder("event_verified", verified, number)]
     rows = ingest.changed_rows(users, changes, ["verified_at", "updated_at"])
-    if new_members is not None:
-        rows = new_members.join(changes.select("user_id"), "user_id", "left_anti").unionByName(rows)
-    new_users = store.upsert_folders("users", users_folders, rows, "user_id", number)
-    return _Written(append={"confirmation_status": [status_folder], "confirmations": [accepted_folder]},
-                    replace={"users": new_users})
-
-
-def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame) -> DataFrame:
-    seqs = events.select("seq").distinct()
-    return store.read(name, version).join(seqs, "seq", "left_semi")
+    if members:
+        rows = members.added.join(changes.select("user_id"), "user_id", "left_anti").unionByName(rows)
+    tables["users"] = store.upsert_folders("users", users_folders, rows, "user_id", number,
+                                           removed=members.withdrawn if members else None)
+    tables["confirmation_status"] = tables["confirmation_status"] + [status_folder]
+    tables["confirmations"] = tables["confirmations"] + [accepted_folder]
+    return _Written(tables, status, replaced)
 
 
 def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int = ingest.VERIFY_THRESHOLD,
@@ -107,66 +179,85 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
     before = store.latest()
     if before.holds(batch_key):
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
-    written = _write_confirmation_batch(store, before, before.tables.get("users", []), events, threshold)
+    written = _write_confirmation_batch(store, before, events, threshold)
     if written is None:
         after = before
     else:
         if digest:
-            status = store.read_folders("confirmation_status", written.append["confirmation_status"])
-            parts = ingest.digest_parts(store.read("users", before), events, status)
-            written.append |= _write_digest(store, before, parts)
-        after = store.publish(append_folders=written.append, replace_folders=written.replace,
-                              batch_key=batch_key, base=before)
+            written.tables |= _write_digest(store, before, events, written)
+        after = store.publish(replace_folders=written.tables, batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 
-def _write_digest(store: TableStore, version: Version, parts: DataFrame) -> dict[str, list[str]]:
-    """Write a batch's digest parts, and the rows of days that are over and changed by it."""
-    number = store.next_number(version)
-    folder = store.write_folder("digest_parts", parts, number)
-    days = ingest.completed_digest(store.read("digest_parts", version), store.read_folders("digest_parts", [folder]))
-    return {"digest_parts": [folder],
-            "digest_days": [store.write_folder("digest_days", days.withColumn("revision", F.lit(number)), number)]}
-
+def _write_digest(store: TableStore, version: Version, events: DataFrame, written: _Written) -> dict[str, list[str]]:
+    """Write a batch's events for the digest, and the rows of days that are over and changed by it.
 
-def _judge_signup_batch(store: TableStore, version: Version, requests: DataFrame):
-    """Judge the unseen sign-ups; returns (status folder, new members written to a plain folder)
+    Of the events before, only those of the days that the batch touches are read.
+    """
+    number, folders = store.next_number(version), version.tables.get("digest_events", [])
+    new = ingest.digest_events(store.read("users", version), events, written.status)
+    # Sorted by day, so that a day's events lie in few parts of the files.
+    folder = store.write_folder("digest_events", new.orderBy("day"), number)
+    added = store.read_folders("digest_events", [folder])
+    changed = added.select("day", "receiver_id")
+    if written.replaced is not None:
+        lost = store.read("digest_events", version).join(written.replaced, "seq", "left_semi")
+        changed = changed.union(materialize(lost.select("day", "receiver_id"), "lost"))
+        folders = _rewrite(store, "digest_events", folders, written.replaced, number)
+    reached = store.read("digest_reached", version).first()
+    reached = reached and reached.day
+    latest = max(filter(None, (reached, added.agg(F.max("day")).first()[0])), default=None)
+    if latest is None:
+        return {"digest_events": folders + [folder]}
+    # At most one row for each day of the calendar.
+    days = {r.day for r in changed.select("day").distinct().collect()} | {reached}
+    touched = store.read_folders("digest_events", folders + [folder]).where(F.col("day").isin([d for d in days if d and d < latest]))
+    if reached and reached < latest:  # the day that was going on is over, with all its receivers
+        changed = changed.union(touched.where(F.col("day") == F.lit(reached)).select("day", "receiver_id"))
+    rows = ingest.digest_rows(touched, changed.where(F.col("day") < F.lit(latest)).distinct())
+    return {"digest_events": folders + [folder],
+            "digest_days": version.tables.get("digest_days", []) + [
+                store.write_folder("digest_days", rows.withColumn("revision", F.lit(number)), number)],
+            "digest_reached": [store.write_folder("digest_reached", store.spark.createDataFrame(
+                [(latest,)], schema.DIGEST_REACHED), number)]}
+
+
+def _judge_signup_batch(store: TableStore, version: Version, requests: DataFrame) -> tuple[list[str], _Members] | None:
+    """Judge the unseen sign-ups; returns the status log's folders and the members to add and withdraw,
     or None when every request already has a status."""
     number = store.next_number(version)
-    fresh = _unseen(requests, store.read("signup_status", version), ["seq", "user_name", "ts_text"])
-    judged = ingest.judge_signups(store.read("users", version), store.read("accounts", version), fresh,
-                                  store.read("signup_status", version))
+    log, users = _Log(store, version, "signup_status", requests), store.read("users", version)
+    fresh = log.unseen(requests, ["seq", "user_name", "ts_text"])
+    judged = ingest.judge_signups(users, store.read("accounts", version), fresh, log.all)
     folder = store.write_folder("signup_status", ingest.signup_statuses(judged), number)
     status = store.read_folders("signup_status", [folder])
     if status.isEmpty():
         return None
     accepted = status.where(F.col("status") == ingest.ACCEPTED).join(fresh.select("seq", "ts_text"), "seq")
-    members = ingest.new_members(accepted.withColumn("joined_at", ingest.parse_strict_timestamp("ts_text")))
-    members_folder = store.write_folder("users", members, number)
-    return folder, store.read_folders("users", [members_folder])
-
-
-def _write_signup_batch(store: TableStore, version: Version, requests: DataFrame) -> _Written | None:
-    judged = _judge_signup_batch(store, version, requests)
-    if judged is None:
-        return None
-    folder, members = judged
-    users = store.upsert_folders("users", version.tables.get("users", []), members, "user_id",
-                                 store.next_number(version))
-    return _Written(append={"signup_status": [folder]}, replace={"users": users})
+    added = ingest.new_members(accepted.withColumn("joined_at", ingest.parse_strict_timestamp("ts_text")))
+    folders, withdrawn = version.tables.get("signup_status", []), added.select("user_id").limit(0)
+    later = log.accepted_later()
+    if later is not None:
+        replaced = materialize(ingest.replaced_signups(later, accepted), "replaced")
+        folders = _rewrite(store, "signup_status", folders, replaced, number, ingest.DUPLICATE)
+        withdrawn, added = replaced.select("user_id"), ingest.joined_earlier(added, users)
+    added = store.read_folders("users", [store.write_folder("users", added, number)])
+    return folders + [folder], _Members(added, withdrawn)
 
 
 def run_signup_registration(store: TableStore, requests: DataFrame, batch_key: str | None = None) -> IngestResult:
-    """Register members from a batch of sign-up requests and publish the enlarged users table."""
-    before = store.latest()
-    if before.holds(batch_key):
-        return IngestResult(before, before, _batch_statuses(store, before, "signup_status", requests))
-    written = _write_signup_batch(store, before, requests)
-    if written is None:
-        after = before
-    else:
-        after = store.publish(append_folders=written.append, replace_folders=written.replace,
-                              batch_key=batch_key, base=before)
+    """Register members from a batch of sign-up requests and publish the enlarged users table.
+
+    A request that arrives after one of higher ``seq`` for an equal name takes its place; the member
+    registered before is withdrawn. Confirmation events judged in between keep their statuses.
+    """
+    before = after = store.latest()
+    judged = None if before.holds(batch_key) else _judge_signup_batch(store, before, requests)
+    if judged:
+        folders, members = judged
+        users = store.upsert_folders("users", before.tables.get("users", []), members.added, "user_id",
+                                     store.next_number(before), removed=members.withdrawn)
+        after = store.publish(replace_folders={"signup_status": folders, "users": users}, batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "signup_status", requests))
 
 
@@ -177,16 +268,10 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
     before = store.latest()
     if before.holds(batch_key):
         return IngestResult(before, before, _batch_statuses(store, before, "confirmation_status", events))
-    signups = _judge_signup_batch(store, before, requests)
-    append = {"signup_status": [signups[0]]} if signups else {}
-    new_members = signups[1] if signups else None
-    users_folders = before.tables.get("users", [])
-    written = _write_confirmation_batch(store, before, users_folders, events, threshold, new_members)
-    replace = {"users": users_folders}
-    if written is not None:
-        append.update(written.append)
-        replace.update(written.replace)
-    after = store.publish(append_folders=append, replace_folders=replace, batch_key=batch_key, base=before)
+    signups, members = _judge_signup_batch(store, before, requests) or (None, None)
+    written = _write_confirmation_batch(store, before, events, threshold, members)
+    tables = (written.tables if written else {}) | ({"signup_status": signups} if signups else {})
+    after = store.publish(replace_folders=tables, batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 

@@ -17,6 +17,9 @@ from vouchgraph.sources.store import TableStore, Version
 # Date given to snapshots made by the jobs over a data folder.
 DEFAULT_SNAPSHOT_DATE = dt.date(2027, 1, 1)
 SNAPSHOT_TABLES = ["users", "confirmations", "monthly_stats"]
+# Tables that every batch adds a folder to, and the ending of the folders that several were merged into.
+BATCH_TABLES = ["confirmations", "confirmation_status", "signup_status", "event_verified", "digest_events", "digest_days"]
+MERGED = "-merged"
 
 
 def run_monthly_refresh(store: TableStore, batch_key: str | None = None) -> Version:
@@ -44,6 +47,26 @@ def run_snapshot_export(store: TableStore, snapshots_root: str, snapshot_date: d
     return SnapshotCatalog(store.spark, snapshots_root).export(tables, snapshot_date)
 
 
+def merge_batches(store: TableStore, least: int = 16) -> Version:
+    """Rewrite the folders that batches added to the logs since the last merge, one folder per table.
+
+    The rows are sorted by ``seq``, so that a batch finds the events it needs in few parts of the files.
+    Tables with fewer than ``least`` such folders stay as they are.
+    """
+    base, merged = store.latest(), {}
+    for name in BATCH_TABLES:
+        folders = base.tables.get(name, [])
+        added = [f for f in folders if f.startswith(store.root) and not f.endswith(MERGED)]
+        if len(added) >= least:
+            rows = store.read_folders(name, added)
+            order = "seq" if "seq" in rows.columns else rows.columns[0]
+            together = store.write_folder(name, rows.orderBy(order), store.next_number(base), MERGED)
+            merged[name] = [f for f in folders if f not in added] + [together]
+    if not merged:
+        return base
+    return store.publish(replace_folders=merged, base=base)
+
+
 # --- scheduled entry points -------------------------------------------------------------------------
 
 def hourly_refresh(spark: SparkSession, store_root: str) -> Version:

@@ -100,17 +100,31 @@ BAN_REVIEWS = T.StructType([
     T.StructField("was_banned", T.BooleanType()),
 ])
 
-# Partial daily digests written by the digest stream, merged when read.
-DIGEST_PARTS = T.StructType([
+# Members whose verification an event brought about.
+EVENT_VERIFIED = T.StructType([T.StructField("user_id", T.LongType())])
+
+# The accepted events that the daily digest lists.
+DIGEST_EVENTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("receiver_id", T.LongType()),
+    T.StructField("receiver_name", T.StringType()),
+    T.StructField("giver_name", T.StringType()),
+])
+
+# Digest rows of days that are over. A later event adds the row again with a higher revision; n is 0
+# where no event is left.
+DIGEST_DAYS = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("receiver_id", T.LongType()),
     T.StructField("receiver_name", T.StringType()),
     T.StructField("n", T.LongType()),
     T.StructField("giver_names", T.ArrayType(T.StringType())),
+    T.StructField("revision", T.LongType()),
 ])
 
-# Digest rows of days that are over. A late event adds the row again with a higher revision.
-DIGEST_DAYS = T.StructType([*DIGEST_PARTS.fields, T.StructField("revision", T.LongType())])
+# The latest day that the digest's events have reached.
+DIGEST_REACHED = T.StructType([T.StructField("day", T.DateType())])
 
 # The last-update request applied last to each member.
 APPLIED_TOUCHES = T.StructType([
@@ -141,8 +155,10 @@ TABLES = {
     "ban_reviews": BAN_REVIEWS,
     "confirmation_status": CONFIRMATION_STATUS,
     "signup_status": SIGNUP_STATUS,
-    "digest_parts": DIGEST_PARTS,
+    "event_verified": EVENT_VERIFIED,
+    "digest_events": DIGEST_EVENTS,
     "digest_days": DIGEST_DAYS,
+    "digest_reached": DIGEST_REACHED,
     "applied_touches": APPLIED_TOUCHES,
     "name_conflicts": NAME_CONFLICTS,
 }

@@ -7,8 +7,8 @@ writes new folders first and then one manifest entry naming, for every table,
 the folders of its new version. Readers take the newest entry, so they see
 either the old or the new version of all tables together, never a mix.
 
-Append-only tables (confirmations, status logs) gain one folder per batch. Whenever enough small
-folders have gathered, the publication that adds the last of them rewrites them as one.
+Append-only tables (confirmations, status logs) gain one folder per batch; a scheduled job
+(``plans.maintenance.merge_batches``) rewrites them as one.
 Tables with updates (users) are stored in hash buckets of their key, one
 folder per bucket; a batch rewrites only the buckets that hold changed or
 new rows and keeps the other bucket folders as they are.
@@ -16,7 +16,7 @@ new rows and keeps the other bucket folders as they are.
 Layout under ``root``::
 
     _manifest/version=<n>/attempt=<uuid>/part-*.json   one row: tables -> folders, last batches
-    data/<table>/<n>-<uuid>.L<level>/    Parquet written by Spark
+    data/<table>/<n>-<uuid>/    Parquet written by Spark
 """
 
 from __future__ import annotations
@@ -44,8 +44,6 @@ _MANIFEST = T.StructType([
 # Hash buckets of tables that receive updates (users). Size them to the data: a
 # bucket should hold a few hundred MB, so a cluster-scale users table wants thousands.
 DEFAULT_BUCKETS = 64
-# So many folders of one level are rewritten as one folder of the next level.
-MERGE_AT = 16
 
 _BUCKET_FOLDER = re.compile(r"/bucket=(\d+)$")
 
@@ -82,11 +80,10 @@ class TableStore:
     with, which the rows' places depend on.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, merge_at: int = MERGE_AT):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.merge_at = merge_at
         self._known: Version | None = None
 
     # -- reading -----------------------------------------------------------------------------
@@ -148,29 +145,17 @@ class TableStore:
         return reader.parquet(*paths)
 
     # -- writing -----------------------------------------------------------------------------
-    def write_folder(self, name: str, df: DataFrame, version: int, level: int = 0) -> str:
+    def write_folder(self, name: str, df: DataFrame, version: int, suffix: str = "") -> str:
         """Write ``df`` into a new, not yet published folder of table ``name``; returns the folder."""
-        folder = path_join(self.root, "data", name, f"{version:012d}-{uuid.uuid4().hex}.L{level}")
+        folder = path_join(self.root, "data", name, f"{version:012d}-{uuid.uuid4().hex}{suffix}")
         target = schema.TABLES[name]
         df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.parquet(folder)
         return folder
 
-    def _merged(self, name: str, folders: list[str], version: int) -> list[str]:
-        """``folders`` with small ones rewritten together, level by level.
-
-        A row is rewritten once per level, and the number of folders stays logarithmic in the
-        number of batches.
-        """
-        level = 0
-        while len(small := [f for f in folders if f.endswith(f".L{level}")]) >= self.merge_at:
-            level += 1
-            together = self.write_folder(name, self.read_folders(name, small), version, level)
-            folders = [f for f in folders if f not in small] + [together]
-        return folders
-
     def upsert_folders(self, name: str, folders: list[str], rows: DataFrame, key: str,
-                       number: int) -> list[str]:
-        """Folders of table ``name`` after replacing or adding ``rows`` (whole rows, by ``key``).
+                       number: int, removed: DataFrame | None = None) -> list[str]:
+        """Folders of table ``name`` after replacing or adding ``rows`` (whole rows, by ``key``) and
+        taking out the keys ``removed``.
 
         ``folders`` is the table's current folder list. A table not yet
         bucketed is rewritten once into the store's hash buckets; afterwards
@@ -180,7 +165,8 @@ class TableStore:
         self.latest()  # takes over the number of buckets of an existing store
         buckets = self.buckets
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-        touched = sorted(r[0] for r in rows.select(bucket.alias("b")).distinct().collect())
+        keys = rows.select(key) if removed is None else rows.select(key).union(removed.select(key))
+        touched = sorted(r[0] for r in keys.select(bucket.alias("b")).distinct().collect())
         if not touched:
             return list(folders)
         current = {_bucket_number(f): f for f in folders}
@@ -189,7 +175,7 @@ class TableStore:
             old = self.read_folders(name, [current[b] for b in touched if b in current])
         else:
             keep, old, touched = [], self.read_folders(name, folders), list(range(buckets))
-        merged = old.join(rows.select(key), key, "left_anti").unionByName(rows.select(old.columns))
+        merged = old.join(keys, key, "left_anti").unionByName(rows.select(old.columns))
         root = path_join(self.root, "data", name, f"{number:012d}-{uuid.uuid4().hex}")
         # One task per bucket writes it, so a bucket is one file rather than one per task.
         (merged.withColumn("bucket", bucket).repartition(len(touched), "bucket")
@@ -227,8 +213,6 @@ class TableStore:
             tables[name] = [self.write_folder(name, df, number)]
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self.write_folder(name, df, number)]
-        for name in {**(append or {}), **(append_folders or {})}:
-            tables[name] = self._merged(name, tables[name], number)
         batches = base.batches | ({_stream(batch_key): batch_key} if batch_key else {})
         entry = self.spark.createDataFrame(
             [(json.dumps(tables), json.dumps(batches), dt.datetime.now(dt.timezone.utc).isoformat(), self.buckets)], _MANIFEST)

@@ -9,8 +9,9 @@ a batch replayed after a restart from the checkpoint is recognised and
 skipped; events already holding a status are skipped too. Old timestamps are
 accepted like new ones, so nothing is late and no watermark drops data.
 
-Events must arrive in ``seq`` order across micro-batches, as they do when
-``seq`` is the arrival number; within a micro-batch any order is fine.
+The result doesn't depend on how the events are split into micro-batches or in
+which order these come: a late event with a lower ``seq`` takes the place of
+the one accepted before, and all tables are corrected with it.
 """
 
 from __future__ import annotations
@@ -83,16 +84,15 @@ def stream_touch_events(spark: SparkSession, store: TableStore, source: str, che
 
 def read_digest(store: TableStore) -> DataFrame:
     """The digest so far: the emitted days, and the day that the stream has reached."""
-    parts = store.read("digest_parts")
-    return read_complete_days(store).unionByName(
-        ingest.merge_digest(parts.where(F.col("day") == F.lit(ingest.last_day(parts)).cast("date"))))
+    going_on = store.read("digest_events").join(store.read("digest_reached"), "day", "left_semi")
+    return read_complete_days(store).unionByName(ingest.digest_rows(going_on))
 
 
 def read_complete_days(store: TableStore) -> DataFrame:
     """The emitted rows of the days that are over, each in its last correction."""
     row = F.struct("receiver_name", "n", "giver_names")
     return (store.read("digest_days").groupBy("day", "receiver_id").agg(F.max_by(row, "revision").alias("row"))
-            .select("day", "receiver_id", "row.*"))
+            .select("day", "receiver_id", "row.*").where(F.col("n") > 0))
 
 
 # --- jobs over a data folder --------------------------------------------------------------------
