@@ -240,3 +240,28 @@ def test_pipeline_tells_rows_with_one_id_apart(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_copies(spark, documents, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, other), (3, third), (None, first)], key=str)
+
+
+def test_forest_finds_similar_texts_among_half_similar_ones(spark):
+    # Short pages of one made-up template, half alike; every tenth has a variant at a similarity of 0.8 to 0.9.
+    draw, template, rows = random.Random(21), sentence(random.Random(22), 66), []
+    for i in range(3000):
+        page = template + sentence(draw, 28)
+        rows.append((2 * i, " ".join(page)))
+        if i % 10 == 0:
+            page[draw.choice([0, 93, 50])] = "changed"
+            rows.append((2 * i + 1, " ".join(page[draw.randrange(4):])))
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    similar = {i for i in sets if i % 2 and len(sets[i] & sets[i - 1]) >= 0.8 * len(sets[i] | sets[i - 1])}
+    assert len(similar) > 250 and len(sets[0] & sets[2]) > 0.45 * len(sets[0] | sets[2])
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in ngram_join.similar_documents(documents).collect()}
+    assert sum(found[i].component_id == i - 1 and found[i].n_links == 1 for i in similar) >= 0.99 * len(similar)
+    assert all(r.n_links == (i in similar or i + 1 in similar) for i, r in found.items() if i not in similar and i + 1 not in similar)
+
+
+def test_prefixes_are_shortened_until_the_recall_is_met():
+    similar, alike = np.array([0.8]), np.array([0.98])
+    lengths = [ngram_join.prefix_length(similar, np.ones(1), recall, 20, 8) for recall in (0.9, 0.99, 0.999, 1.0)]
+    assert lengths == sorted(lengths, reverse=True) and lengths[0] == 8 and lengths[2] == 5
+    assert ngram_join.prefix_length(alike, np.ones(1), 0.999, 20, 8) == 8

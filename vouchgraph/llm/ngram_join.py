@@ -1,8 +1,10 @@
-"""Join documents whose sets of word n-grams are similar, by banded MinHash and exact checks.
+"""Join documents whose sets of word n-grams are similar, by a MinHash LSH forest and exact checks.
 
-Every band hashes a few minimum hashes of a document into one key, and documents that share a key
-become candidates. The number of minimum hashes in a band is the largest with which pairs at the
-threshold are met with the wanted recall. Candidates are then compared exactly.
+Every document has a signature of one byte for each of many hash functions, cut into the labels of a
+number of trees. In a tree, documents with a common prefix of their labels lie under one node. The forest
+is first read at full depth; the similarities met there tell what share of all similar pairs each shorter
+prefix would find, and prefixes are shortened until that reaches the wanted recall. Documents under a
+common node are compared by their signatures, and those that may be similar exactly by their texts.
 """
 
 from __future__ import annotations
@@ -21,13 +23,19 @@ from vouchgraph.operators.graph import component_labels
 from vouchgraph.session import materialize
 
 
-def prefix_length(threshold: float, recall: float, trees: int, depth: int) -> int:
-    """The longest prefix, up to ``depth``, with which a pair at the threshold shares one in some tree
-    with probability ``recall``."""
-    length = depth
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
-        length -= 1
-    return length
+def found_share(similarity: np.ndarray | float, length: int, trees: int) -> np.ndarray | float:
+    """The share of pairs of a similarity that have a common prefix of this length in some tree."""
+    return 1 - (1 - similarity ** length) ** trees
+
+
+def prefix_length(similarity: np.ndarray, met: np.ndarray, recall: float, trees: int, depth: int) -> int:
+    """The longest prefix that finds the share ``recall`` of all pairs.
+
+    ``met`` tells how often pairs of each similarity lay under one node at full depth. A pair does so in
+    trees * similarity^depth trees on average, which gives the number of pairs that there are.
+    """
+    pairs = met / (trees * similarity ** depth)
+    return next((k for k in range(depth, 1, -1) if found_share(similarity, k, trees) @ pairs >= recall * pairs.sum()), 1)
 
 
 def ngram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -38,9 +46,9 @@ def ngram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
             for a, c in zip(starts.tolist(), counts.tolist())]
 
 
-def signatures(documents: DataFrame, n: int, trees: int, length: int) -> DataFrame:
-    """doc_id, set_hash (equal for equal n-gram sets, null for empty texts), size and the prefix keys."""
-    factors = np.random.default_rng(11).integers(1 << 31, 1 << 32, trees * length, np.uint64).astype(np.uint32) | np.uint32(1)
+def signatures(documents: DataFrame, n: int, values: int) -> DataFrame:
+    """doc_id, set_hash (equal for equal n-gram sets, null for empty texts), size and the signature."""
+    factors = np.random.default_rng(11).integers(1 << 31, 1 << 32, values, np.uint64).astype(np.uint32) | np.uint32(1)
 
     def run(batches):
         for part in text_slices(batches):
@@ -49,22 +57,66 @@ def signatures(documents: DataFrame, n: int, trees: int, length: int) -> DataFra
             full = np.flatnonzero(sizes)
             flat = np.concatenate(sets)
             starts = (np.cumsum(sizes) - sizes)[full]
-            set_hash, keys = np.zeros(len(sets), np.int64), np.zeros((len(sets), trees), np.int64)
+            set_hash, signature = np.zeros(len(sets), np.int64), np.zeros((len(sets), values), np.uint8)
             if len(full):
                 set_hash[full] = mix(np.add.reduceat(mix(flat), starts)).view(np.int64)
                 short = (flat >> np.uint64(32)).astype(np.uint32)
-                for tree in range(trees):
-                    key = np.full(len(full), tree, np.uint64)
-                    for factor in factors[tree * length:(tree + 1) * length]:
-                        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(short * factor, starts))
-                    keys[full, tree] = key.view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * trees), pa.array(keys.ravel()))
+                for i, factor in enumerate(factors):
+                    least = np.minimum.reduceat(short * factor, starts)
+                    signature[full, i] = (least ^ least >> np.uint32(15)) * np.uint32(0x9E3779B1) >> np.uint32(24)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(set_hash, mask=sizes == 0), pa.array(sizes), lists],
-                ["doc_id", "set_hash", "size", "keys"])
+                [part.column("doc_id"), pa.array(set_hash, mask=sizes == 0), pa.array(sizes), pa.array([*map(bytes, signature)], pa.binary())],
+                ["doc_id", "set_hash", "size", "signature"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, set_hash long, size long, keys array<long>")
+        run, "doc_id long, set_hash long, size long, signature binary")
+
+
+def likely_links(sets: DataFrame, length: int, trees: int, depth: int, least: float, block_rows: int = 1024) -> DataFrame:
+    """Compare the signatures of documents that have a common prefix of ``length`` in some tree.
+
+    Returns two kinds of rows. With an id: a document and the smallest id (root) that it reaches under a
+    node by pairs with at least the share ``least`` of equal values. Without id: how often (n) pairs with
+    ``equal`` equal values lay under one node.
+    """
+    labels = F.posexplode(F.array(*[F.substring("signature", i * depth + 1, length) for i in range(trees)])).alias("tree", "prefix")
+    members = sets.select("id", labels)
+    node = ["tree", "prefix"]
+    nodes = members.groupBy(*node).agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > 1)
+    members = materialize(members.join(nodes, node), "nodes")
+    # Small nodes share a task with others; larger ones are dealt into several blocks.
+    bins = math.ceil(members.count() / (32 * block_rows)) + 1
+    blocks = F.ceil(F.col("held") / block_rows)
+    rows = (members.withColumn("node", F.xxhash64(*node)).withColumn("blocks", blocks)
+            .withColumn("bin", F.when(blocks == 1, F.pmod("node", F.lit(bins))).otherwise(F.col("node")))
+            .join(sets.select("id", "signature"), "id").select("id", "node", "signature", "blocks", "bin", (blocks > 1).alias("large")))
+    values = trees * depth
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("node", "ascending"), ("id", "ascending")])
+        ids, of_node, block = (table.column(c).to_numpy() for c in ("id", "node", "block"))
+        across = table.column("low")[0].as_py() < table.column("high")[0].as_py()
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, values)
+        left, right, met = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(values + 1, np.int64)
+        for step in range(1, len(ids)):
+            at = np.flatnonzero(of_node[:-step] == of_node[step:])
+            if not len(at):
+                break
+            if across:
+                at = at[block[at] != block[at + step]]
+            for part in np.array_split(at, len(at) // 50_000 + 1):
+                equal = (signature[part] == signature[part + step]).sum(axis=1)
+                met += np.bincount(equal, minlength=values + 1)
+                near = part[equal >= least * values]
+                left.append(near), right.append(near + step)
+        linked = summarise_links(ids, np.ones(len(ids), np.int64), np.concatenate(left), np.concatenate(right))
+        equal = np.flatnonzero(met)
+        return pa.table([pa.concat_arrays([linked.column("id").combine_chunks(), pa.nulls(len(equal), pa.int64())]),
+                         pa.concat_arrays([linked.column("root").combine_chunks(), pa.array(equal)]),
+                         pa.concat_arrays([pa.nulls(linked.num_rows, pa.int64()), pa.array(met[equal])])], ["id", "root", "n"])
+
+    return materialize(in_block_pairs(rows, "id", "blocks").groupBy("bin", "large", "low", "high").applyInArrow(
+        compare, "id long, root long, n long"), "likely")
 
 
 def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -92,18 +144,26 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, n: int = 5,
     smallest doc_id reachable) and kept (whether that is the row's own). Texts without words link
     with nothing; documents with equal sets are compared once and counted as often as they occur. A
     row that repeats a doc_id counts as a document of its own, and rows without doc_id take no part.
-    Groups of candidates of any size are compared whole, in blocks of about ``block_ngrams``.
+    An empty table gives an empty one; other columns are ignored. Groups of documents that may be similar
+    are compared whole, whatever their size, in blocks of about ``block_ngrams``.
     """
-    length = prefix_length(threshold, recall, trees, depth)
-    signed = materialize(signatures(documents, n, trees, length), "signatures")
+    values = trees * depth
+    signed = materialize(signatures(documents, n, values), "signatures")
     sets = materialize(
         signed.where(F.col("set_hash").isNotNull() & F.col("doc_id").isNotNull()).groupBy("set_hash")
         .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("size").alias("size"),
-             F.min("keys").alias("keys")), "sets")
-    members = sets.select("id", F.explode("keys").alias("key"))
-    first = materialize(members.groupBy("key").agg(F.min("id").alias("root"), F.max("id").alias("last"))
-                        .where(F.col("root") < F.col("last")).drop("last"), "prefixes")
-    groups = component_labels(members.join(first, "key").select(F.col("id").alias("u"), F.col("root").alias("v")))
+             F.min("signature").alias("signature")), "sets")
+    # A share of equal values lies this far below the similarity in one of a thousand cases.
+    least = threshold - 3.1 * math.sqrt(threshold * (1 - threshold) / values)
+    links = likely_links(sets, depth, trees, depth, least)
+    met = links.where(F.col("id").isNull() & (F.col("root") >= threshold * values)).groupBy("root").agg(F.sum("n")).toArrow()
+    equal, times = (c.to_numpy() for c in met.columns)  # a row for each number of equal values
+    if not len(equal):  # nothing similar at full depth: go by the pairs that are hardest to find
+        equal, times = np.array([threshold * values]), np.ones(1)
+    length = prefix_length(equal / values, times, recall, trees, depth)
+    if length < depth:
+        links = likely_links(sets, length, trees, depth, least)
+    groups = component_labels(links.where(F.col("id").isNotNull()).select(F.col("id").alias("u"), F.col("root").alias("v")))
     found = _compare(documents, sets, groups, threshold, n, block_ngrams)
     return (signed.select("doc_id", "set_hash").join(sets.select("set_hash", "id", "copies"), "set_hash", "left")
             .join(linked_groups(found), "id", "left")
@@ -119,7 +179,8 @@ def _compare(documents: DataFrame, sets: DataFrame, groups: DataFrame, threshold
     roots = groups.select(F.col("component_id").alias("id"), "component_id").distinct()
     members = materialize(groups.select(F.col("node").alias("id"), "component_id").unionByName(roots)
                           .join(sets.select("id", "copies", "size", "set_hash"), "id"), "candidates")
-    sizes = materialize(members.groupBy("component_id").agg(F.sum("size").alias("total")), "candidates")
+    # A document counts at least as 100 n-grams, since a block also has a cell for each two of its documents.
+    sizes = materialize(members.groupBy("component_id").agg(F.sum(F.col("size") + 100).alias("total")), "candidates")
     # Groups that fit a block share one with others; larger ones are dealt into several.
     bins = math.ceil((sizes.agg(F.sum("total")).first()[0] or 0) / block_ngrams) + 1
     blocks = F.ceil(F.col("total") / block_ngrams)
