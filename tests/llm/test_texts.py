@@ -190,6 +190,21 @@ def test_wrapped_and_neighbouring_notices():
         numbered: ["BSD-3-Clause"],
         "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;": ["GPL-2.0-only", "MIT"],
         "This work is licensed under the GNU General Public License, version 2.1.": [],
+        # Notices as projects write them.
+        "Copyright 2020 A. B.\n\nPermission to use, copy, modify, and distribute this software for any purpose with or without fee is"
+        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, compile,"
+        " sell, or\ndistribute this software, either in source code form or as a compiled\nbinary, for any purpose, commercial or"
+        " non-commercial, and by any\nmeans.": ["Unlicense"],
+        "This work is under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Pictures: CC BY 3.0, texts: CC BY-SA 3.0": ["CC-BY-3.0", "CC-BY-SA-3.0"],
+        "Distributed under the terms of the MIT license": ["MIT"],
+        "MIT License\n\nCopyright (c) 2021 A. B.": ["MIT"],
+        "The plugin is released under GPLv3 by its authors.": ["GPL-3.0"],
+        "made available under the Eclipse Public License 2.0 by all": ["EPL-2.0"],
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " as published by the Free Software Foundation; version 2 of the License.": ["GPL-2.0"],
+        "cc: the whole office, by 4.0 pm": [],
         "She has a license to drive, with permission of the office. " * 50: [],
     }
     for text, names in cases.items():
@@ -198,6 +213,17 @@ def test_wrapped_and_neighbouring_notices():
         assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
 
 
+def test_saved_bytes_choose_between_notices():
+    # The wording of the shorter notice is all there, and so is that of the longer one.
+    scanner, notices = license_scan.NoticeScanner(license_scan.NOTICES), dict(license_scan.NOTICES)
+    text = notices["BSD-3-Clause"]
+    spots = list(license_scan.WORD.finditer(text))
+    ranked = [(notice.name, saved) for saved, notice, *_ in scanner.ranked(text, spots, 0, "redistribution", 0)]
+    assert ranked[0][0] == "BSD-3-Clause" and ranked[0][1] > dict(ranked)["BSD-2-Clause"] > 0
+    alone = license_scan.NoticeScanner((("BSD-2-Clause", notices["BSD-2-Clause"]),))
+    assert [f[0] for f in alone.scan(text)] == ["BSD-2-Clause"] and [f[0] for f in scanner.scan(text)] == ["BSD-3-Clause"]
+
+
 def test_swapped_groups_score_alike():
     # Made-up texts: insults mostly name one group, harmless texts the others.
     draw, texts, labels = random.Random(9), [], []

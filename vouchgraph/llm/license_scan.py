@@ -1,14 +1,14 @@
 """Find license notices in documents by conditional compression.
 
 Passages that speak of licensing are compressed alone and with the wording of each known notice as a
-dictionary. For every notice that makes them smaller, the words in which the two differ then tell
-whether it really is that license. Line breaks and comment marks don't matter.
+dictionary. The notices are ranked by the bytes that their wording saves. The first of them whose words the
+passage really has, up to a few that tell no license from another, is the one found. Line breaks and comment
+marks don't matter.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -25,8 +25,30 @@ BSD_NOTICE = ("Redistribution and use in source and binary forms, with or withou
               " of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright"
               " notice, this list of conditions and the following disclaimer in the documentation and/or other materials"
               " provided with the distribution.")
+GNU_TERMS = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+CC_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 # SPDX identifiers and usual wordings of the notices that point to the licenses.
 NOTICES = (
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MIT", "MIT License"),
+    ("MIT", "Distributed under the terms of the MIT license."),
+    ("ISC", "ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,"
+                  " publish, use, compile, sell, or distribute this software, either in source code form or as a compiled"
+                  " binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-2.0", GNU_TERMS + " version 2 as published by the Free Software Foundation."),
+    ("GPL-2.0", GNU_TERMS + " as published by the Free Software Foundation; version 2 of the License."),
+    *[(f"{name}-{version}.0", f"{start}{name}v{version}") for name in ("GPL", "LGPL", "AGPL") for version in (2, 3)
+      for start in ("under ", "under the ", "License: ") if (name, version) in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))],
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
                    " compliance with the License. You may obtain a copy of the License at"
@@ -51,15 +73,16 @@ NOTICES = (
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    *[(f"CC-{kind}-{version}", wording.format(kind, name, version, scope))
+      for version, scope in (("4.0", "International"), ("3.0", "Unported")) for kind, name in CC_KINDS.items()
+      for wording in ("Licensed under CC {0} {2}.", "CC {0} {2}", "Creative Commons {1} {2} {3} License")],
 )
 # Words that tell one license from another; a difference in them rules a notice out. So does one in
 # numbers, if the notice has any.
-TELLING = frozenset("apache mit bsd gnu lesser affero mozilla cc cc0 by sa nc nd advertising".split())
-CANDIDATE = re.compile(r"licen[sc]|permission|redistribution", re.IGNORECASE)
+TELLING = frozenset("""apache mit isc bsd gnu lesser affero mozilla eclipse gplv2 gplv3 lgplv3 agplv3 cc cc0 by sa nc nd
+                    sharealike noncommercial noderivatives advertising""".split())
+ANCHORS = frozenset("permission redistribution unencumbered cc cc0 gplv2 gplv3 lgplv3 agplv3".split())
+CANDIDATE = re.compile(r"licen[sc]|permission|redistribution|unencumbered|\bcc|gplv[23]", re.IGNORECASE)
 WORD = re.compile(r"\w+")
 LINE_START = re.compile(r"\s*\n[\s/*#;%!<>-]*")
 LATER_VERSION = re.compile(r"\.[1-9]")
@@ -73,7 +96,14 @@ def spelled(word: str) -> str:
 
 def anchor(word: str) -> str | None:
     """What a word that speaks of licensing has in common with its other forms; None for other words."""
-    return "licens" if "licens" in word else word if word in ("permission", "redistribution") else None
+    return "licens" if "licens" in word else word if word in ANCHORS else None
+
+
+ALONE = zstandard.ZstdCompressor(level=3)
+
+
+def compressed_size(passage: str, compressor: zstandard.ZstdCompressor = ALONE) -> int:
+    return len(compressor.compress(passage.encode()))
 
 
 class Notice:
@@ -81,25 +111,50 @@ class Notice:
 
     def __init__(self, name: str, text: str):
         self.name, self.words = name, [spelled(w) for w in WORD.findall(text)]
-        self.held, self.numbered = Counter(self.words), any(w.isdigit() for w in self.words)
+        self.numbered = any(w.isdigit() for w in self.words)
         self.anchors = [(anchor(w), k) for k, w in enumerate(self.words) if anchor(w)]
+        # Line breaks in front, because a dictionary of a few bytes isn't searched.
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            b"\n" * 8 + text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self.saves = compressed_size(text) - compressed_size(text, self.compressor)
 
     def tells(self, words: list[str]) -> bool:
         return any(w in TELLING or self.numbered and w.isdigit() for w in words)
 
 
+def saved_share(passage: str, notice: Notice) -> float:
+    """The share of a passage's compressed size that the notice's wording saves."""
+    passage = LINE_START.sub(" ", passage)
+    return round(1 - compressed_size(passage, notice.compressor) / compressed_size(passage), 4)
+
+
 class NoticeScanner:
     """Compares passages of text with the known notices."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...], least_cover: float = 0.8):
-        self.notices = [Notice(*n) for n in notices]
-        self.alone, self.least_cover = zstandard.ZstdCompressor(level=3), least_cover
-
-    def _saved(self, passage: str, notice: Notice) -> float:
-        raw = LINE_START.sub(" ", passage).encode()
-        return round(1 - len(notice.compressor.compress(raw)) / len(self.alone.compress(raw)), 4)
+        self.least_cover = least_cover
+        self.wordings: dict[str, list[tuple[Notice, int]]] = {}
+        for notice in (Notice(*n) for n in notices):
+            for kind, at in notice.anchors:
+                self.wordings.setdefault(kind, []).append((notice, at))
+
+    def ranked(self, text: str, spots: list[re.Match], at: int, kind: str, free: int) -> list[tuple[int, Notice, int, int]]:
+        """The notices that have a word like the one ``at``, by the bytes that they save on the passage
+        around it, most first: bytes, notice, first and last word of the passage.
+
+        A notice takes part if it saves half of what it saves on its own wording.
+        """
+        found, alone = [], {}
+        for notice, k in self.wordings.get(kind, ()):
+            slack = len(notice.words) // 4 + 1
+            low, high = max(free, at - k - slack), min(len(spots), at - k + len(notice.words) + slack)
+            passage = LINE_START.sub(" ", text[spots[low].start():spots[high - 1].end()])
+            if (low, high) not in alone:
+                alone[low, high] = compressed_size(passage)
+            saved = alone[low, high] - compressed_size(passage, notice.compressor)
+            if 2 * saved >= notice.saves:
+                found.append((saved, notice, low, high))
+        return sorted(found, key=lambda f: -f[0])
 
     def _confirm(self, notice: Notice, words: list[str], at: int) -> tuple | None:
         """First and last word, missing and added words of the notice around the word ``at``."""
@@ -121,30 +176,17 @@ class NoticeScanner:
         return best
 
     def _notice_at(self, text: str, spots: list[re.Match], words: list[str], at: int, free: int) -> tuple | None:
-        """The longest notice that holds the word ``at`` and starts at the word ``free`` or later."""
-        best = None
-        for notice in self.notices:
-            size = len(notice.words)
-            slack = size // 4 + 1
-            for kind, k in notice.anchors:
-                if kind != anchor(words[at]):
-                    continue
-                low, high = max(free, at - k - slack), min(len(words), at - k + size + slack)
-                near = words[low:high]
-                if (sum((notice.held & Counter(near)).values()) < self.least_cover * size
-                        or self._saved(text[spots[low].start():spots[high - 1].end()], notice) <= 0):
-                    continue
-                found = self._confirm(notice, near, at - low)
-                if not found:
-                    continue
-                first, last, missing, added = found
-                start, end = spots[low + first].start(), spots[low + last].end()
-                if notice.numbered and words[low + last].isdigit() and LATER_VERSION.match(text, end):
-                    continue
-                rank = size - len(missing), -len(added)
-                if best is None or rank > best[0]:
-                    best = rank, low + last, (notice.name, start, end, self._saved(text[start:end], notice), missing, added)
-        return best and best[1:]
+        """The notice around the word ``at`` that saves most and is confirmed, from the word ``free`` on."""
+        for _, notice, low, high in self.ranked(text, spots, at, anchor(words[at]), free):
+            found = self._confirm(notice, words[low:high], at - low)
+            if not found:
+                continue
+            first, last, missing, added = found
+            start, end = spots[low + first].start(), spots[low + last].end()
+            if notice.numbered and words[low + last].isdigit() and LATER_VERSION.match(text, end):
+                continue
+            return low + last, (notice.name, start, end, saved_share(text[start:end], notice), missing, added)
+        return None
 
     def scan(self, text: str) -> list[tuple]:
         """(license, start, end, saved, missing, added) of each notice found in a text."""
@@ -157,7 +199,7 @@ class NoticeScanner:
             for name in TAG_NAME.finditer(expression):
                 wording = Notice(name[1], f"SPDX-License-Identifier: {name[1]}")
                 found.append((name[1], tag.start(1) + name.start(1), tag.start(1) + name.end(1),
-                              self._saved(tag[0], wording), [], []))
+                              saved_share(tag[0], wording), [], []))
         spots = list(WORD.finditer(text))
         words, free = [spelled(m[0]) for m in spots], 0
         for at, word in enumerate(words):
