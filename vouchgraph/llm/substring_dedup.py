@@ -147,7 +147,8 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """The documents, with all their columns, without passages that an earlier one has.
 
     A removed word takes the white space after it along; other text stays as it is. Documents of
-    which nothing is left are dropped.
+    which nothing is left are dropped. Null texts, empty texts, rows without doc_id and all but one text of a
+    repeated doc_id stay as they are; an empty table gives an empty one.
     """
     def run(batches):
         for part in text_slices(batches):
@@ -161,9 +162,11 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                     keep[row] = stays.any()
             at = part.schema.get_field_index("text")
             part = part.set_column(at, part.schema.field(at), pa.array(out, pa.string())).filter(pa.array(keep))
-            yield part.select(columns)
+            yield pa.RecordBatch.from_arrays(part.columns[:len(columns)], columns)
 
     columns = documents.columns
+    # Numbered meanwhile, so that no column has a name of the repeats.
+    rows = documents.toDF(*[c if c == "text" else f"column {i}" for i, c in enumerate(columns)])
     repeats = repeated_spans(documents, window)
-    return (documents.join(repeats.withColumnsRenamed({"doc_id": "repeat_id"}), F.col("doc_id") == F.col("repeat_id"), "left")
-            .drop("repeat_id").mapInArrow(run, documents.schema))
+    return (rows.join(repeats, rows[f"column {columns.index('doc_id')}"] == repeats["doc_id"], "left").drop("doc_id")
+            .mapInArrow(run, documents.schema))
