@@ -66,6 +66,7 @@ JOBS = {
     "trust_scores": analysis.trust_scores,
     "meetup_report": analysis.meetup_report,
     "cohort_activity": analysis.cohort_activity,
+    "suggest_contacts": analysis.suggest_contacts,
     "stream_confirmations": streaming.stream_confirmations,
     "stream_signups": streaming.stream_signups,
     "stream_touches": streaming.stream_touches,
