@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 folder and read again, so a lost executor never reaches back further than one stage.
+
+Every stage but the last returns all columns of the documents, whatever their names. Null texts are judged like
+empty ones and link with nothing; repeated rows are judged each, and only the near-copy stage drops them. An
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -42,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has."""
     cut = substring_dedup.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else cut
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
