@@ -27,7 +27,7 @@ from vouchgraph.llm.bpe import SPLIT, byte_symbols
 from vouchgraph.llm.textbatch import mix, text_slices
 from vouchgraph.session import materialize
 
-REMEMBERED = 500_000, 32 << 20  # units and characters a worker keeps before it starts afresh; bounds its memory only
+REMEMBERED = 300_000, 32 << 20  # units and characters a worker keeps before it starts afresh; bounds its memory only
 SHARD_PAIRS = 1 << 18  # pairs that share one hash function, about
 FAN_IN = 32  # count vectors summed in one task
 HELD_BACK = 4_000_000  # counted pairs a task gathers before it passes them on
