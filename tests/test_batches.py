@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vouchgraph import schema
+from vouchgraph.operators import graph
 from vouchgraph.operators.graph import confirmation_hops, connected_components
 from vouchgraph.plans.ingest import run_confirmation_ingest, run_signup_registration, run_touches, scheduled_ingest
 from vouchgraph.plans.maintenance import BATCH_TABLES, merge_batches
@@ -114,6 +115,19 @@ def test_long_chains_are_followed_to_their_end(spark):
     assert {(r.component_id, r.component_size) for r in connected_components(users, links).collect()} == {(0, n)}
 
 
+def test_a_component_of_most_members_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_LINKS", 0)
+    monkeypatch.setattr(graph, "MERGED_ROUNDS", 2)
+    n = 60
+    users = spark.createDataFrame([_member(i, f"m{i}") for i in range(n)], schema.USERS)
+    # 50 has met 10 to 49, 49 to 52 form a chain, 53 and 54 a pair, and the others are alone.
+    links = spark.createDataFrame([(50, i) for i in range(10, 50)] + [(51, 50), (51, 52), (53, 54)], "u long, v long")
+    found = {r.user_id: (r.component_id, r.component_size) for r in connected_components(users, links).collect()}
+    assert found == {i: (10, 43) if 10 <= i <= 52 else (53, 2) if i in (53, 54) else (i, 1) for i in range(n)}
+    edges = spark.createDataFrame([(i, i + 1, dt.datetime(2020, 1, 1), None, False, i) for i in range(6)], schema.CONFIRMATIONS)
+    assert {r.user_id: r.hops for r in confirmation_hops(users, edges, seed=6).collect()} == {i: 6 - i for i in range(7)}
+
+
 def test_second_run_of_a_day_changes_nothing(spark, tmp_dir):
     path, root = data_dir("sf0.001"), f"{tmp_dir}/s"
     store_from_folder(spark, root, path, ["users", "confirmations", "accounts"])

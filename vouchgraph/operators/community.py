@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ PAGE_LINK = r"\[\[([^\[\]]+)\]\]"
 
 
 def trust_scores(users: DataFrame, confirmations: DataFrame, damping: float = 0.85,
-                 tolerance: float = 9e-4) -> DataFrame:
+                 tolerance: float = 9e-4, memory: int = 5) -> DataFrame:
     """PageRank of the visible members over their live confirmations, with degrees.
 
     Members who give no confirmation pass their score to everyone alike, which only scales all
     scores. So the rounds solve ``weight = 1 + damping * received shares`` and the weights are
-    divided by their sum at the end. Rounds stop once no weight changes by more than ``tolerance``;
+    divided by their sum at the end. A round starts from the mix of the last ``memory`` rounds that
+    comes closest to a solution (Anderson acceleration), which takes less than half the rounds of
+    plain repetition. Rounds stop once no weight changes by more than ``tolerance``;
     every weight is then within that fraction of the solution. Each round is written to the shared
     folder, so that adaptive execution can split the join of a member who gives a large share of
     all confirmations.
@@ -31,21 +34,46 @@ def trust_scores(users: DataFrame, confirmations: DataFrame, damping: float = 0.
         .select("giver_id", "receiver_id")
         .join(ids.withColumnRenamed("user_id", "giver_id"), "giver_id", "left_semi")
         .join(ids.withColumnRenamed("user_id", "receiver_id"), "receiver_id", "left_semi"), "trust")
-    nodes = materialize(attach_counts(
+    nodes = attach_counts(
         ids, *(edges.groupBy(F.col(side).alias("user_id")).agg(F.count(F.lit(1)).alias(name))
-               for side, name in (("giver_id", "given"), ("receiver_id", "received")))), "trust")
-    weights, change = nodes.withColumn("weight", F.lit(1.0)), 1.0
+               for side, name in (("giver_id", "given"), ("receiver_id", "received"))))
+    # Per member the weights that the last rounds found, newest first, and by how much each changed.
+    rounds = materialize(nodes.select("*", F.array(F.lit(1.0)).alias("found"), F.array(F.lit(0.0)).alias("changes")), "trust")
+    mix, done, change = [1.0], 0, 1.0
     while change > tolerance:
-        shares = weights.where(F.col("given") > 0).select(
+        parts = F.zip_with("found", F.array(*map(F.lit, mix)), lambda weight, part: weight * part)
+        rounds = rounds.withColumn("weight", F.aggregate(parts, F.lit(0.0), lambda total, part: total + part))
+        shares = rounds.where(F.col("given") > 0).select(
             F.col("user_id").alias("giver_id"), (F.col("weight") / F.col("given")).alias("share"))
         received = (edges.join(shares, "giver_id").groupBy(F.col("receiver_id").alias("user_id"))
                     .agg(F.sum("share").alias("shares")))
         new = 1 + damping * F.coalesce("shares", F.lit(0.0))
-        weights = materialize(weights.join(received, "user_id", "left").select(
-            "user_id", "given", "received", new.alias("weight"), F.abs(new - F.col("weight")).alias("change")), "trust")
-        change = weights.agg(F.max("change")).first()[0] or 0.0
-    total = weights.agg(F.sum("weight")).first()[0] or 1.0
-    return weights.select("user_id", (F.col("weight") / total).alias("score"), "given", "received")
+        kept = min(done, memory)
+        rounds = materialize(rounds.join(received, "user_id", "left").select(
+            "user_id", "given", "received", F.concat(F.array(new), F.slice("found", 1, kept)).alias("found"),
+            F.concat(F.array(new - F.col("weight")), F.slice("changes", 1, kept)).alias("changes")), "trust")
+        change, mix = _best_mix(rounds, kept)
+        done += 1
+    weight = F.get("found", F.lit(0))
+    total = rounds.agg(F.sum(weight)).first()[0] or 1.0
+    return rounds.select("user_id", (weight / total).alias("score"), "given", "received")
+
+
+def _best_mix(rounds: DataFrame, earlier: int) -> tuple[float, list[float]]:
+    """The largest change of the newest round, and the shares of it and the ``earlier`` ones in the mix that changes least.
+
+    Squared changes are divided by the weights. In that measure a round never takes a mix farther from the solution.
+    """
+    newest = F.get("changes", F.lit(0))
+    apart = [F.get("changes", F.lit(i + 1)) - newest for i in range(earlier)]
+    scale = F.greatest(F.get("found", F.lit(0)), F.lit(1.0))
+    largest, *sums = rounds.agg(F.max(F.abs(newest)), *(
+        F.sum(a * b / scale) for a in apart for b in [*apart, -newest])).first()
+    if largest is None or not earlier:
+        return largest or 0.0, [1.0]
+    table = np.array(sums).reshape(earlier, earlier + 1)
+    parts = np.linalg.lstsq(table[:, :-1], table[:, -1], rcond=1e-12)[0].tolist()
+    return largest, [1.0 - sum(parts), *parts]
 
 
 def meetup_report(users: DataFrame, confirmations: DataFrame) -> DataFrame:

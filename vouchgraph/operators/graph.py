@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from vouchgraph.operators.degrees import live_in_degree
 from vouchgraph.session import materialize, shared_dir
 
+BROADCAST_LINKS = 500_000  # at two long ids each, some 10 MB
+MERGED_ROUNDS = 16
+
 
 def mutual_links(users: DataFrame, confirmations: DataFrame) -> DataFrame:
     """Undirected links (u, v), stored in both directions, between non-hidden members who
@@ -33,31 +36,30 @@ def _canonical(links: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("b")).distinct()
 
 
-def _smallest_below(e: DataFrame) -> DataFrame:
+def _smallest_below(e: DataFrame, links: int) -> DataFrame:
     """For each node with a smaller neighbour: (node, its smallest neighbour).
 
-    Written out first, so that adaptive execution can split the join of a node with many links.
+    Up to ``BROADCAST_LINKS`` links it goes to every task. Beyond that it is written out first, so that
+    adaptive execution can split the join of a node with many links.
     """
-    return materialize(e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")), "components")
+    m = e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    return F.broadcast(m) if links <= BROADCAST_LINKS else materialize(m, "components")
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, links: int) -> DataFrame:
     """Re-link every node to the smallest id in the neighbourhood of each smaller neighbour:
-    (a, b) becomes (a, m(b)), where m(b) is b's smallest neighbour or b itself."""
-    m = _smallest_below(e)
-    out = e.join(m, e["b"] == m["node"], "left").select(
+    (a, b) becomes (a, m(b)), where m(b) is b's smallest neighbour or b itself. Never adds links."""
+    m = _smallest_below(e, links)
+    out = e.join(m, F.col("b") == F.col("node"), "left").select(
         "a", F.coalesce(F.col("m"), F.col("b")).alias("b"))
     return materialize(out.distinct(), "components")
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link a node and all its smaller neighbours to the smallest of them."""
-    m = _smallest_below(e)
-    moved = e.join(m, e["a"] == m["node"]).where(F.col("b") != F.col("m")).select("b", "m")
-    centre = m.select("node", "m")
-    out = (moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
-           .unionByName(centre.select(F.col("node").alias("a"), F.col("m").alias("b"))).distinct())
-    return materialize(out, "components")
+def _small_star(e: DataFrame, links: int) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them. Never adds links."""
+    ends = F.explode(F.array("a", "b")).alias("a")
+    out = e.join(_smallest_below(e, links), F.col("a") == F.col("node")).select(ends, F.col("m").alias("b"))
+    return materialize(out.where(F.col("a") != F.col("b")).distinct(), "components")
 
 
 def _signature(e: DataFrame) -> tuple:
@@ -81,7 +83,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     e = materialize(_canonical(links), "components")
     seen, now = None, _signature(e)
     while now != seen:
-        e, seen = _small_star(_large_star(e)), now
+        e, seen = _small_star(_large_star(e, now[0]), now[0]), now
         now = _signature(e)
     return e.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
 
@@ -113,7 +115,8 @@ def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | No
     """Length of the shortest chain of non-deleted confirmations from each member to the seed.
 
     Breadth-first from the seed, against the edges: each round joins the newest frontier with the
-    edges and keeps givers not reached before, until there are none. Only members are nodes.
+    edges and keeps givers not reached before, until there are none. Only members are nodes. The
+    rounds' members are merged into one table now and then, so that late rounds take no longer than early ones.
     """
     shared_dir(users.sparkSession)
     ids = users.select("user_id")
@@ -136,4 +139,6 @@ def confirmation_hops(users: DataFrame, confirmations: DataFrame, seed: int | No
             .join(reached.select("user_id"), "user_id", "left_anti")
             .select("user_id", F.lit(hops).alias("hops")), "hops")
         reached = reached.unionByName(frontier)
+        if hops % MERGED_ROUNDS == 0:
+            reached = materialize(reached.coalesce(reached.sparkSession.sparkContext.defaultParallelism), "hops")
     return reached
