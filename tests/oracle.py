@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["users", "confirmations", "confirmation_events", "signup_events", "user_touches",
-          "accounts", "blocks", "rename_log"]
+          "accounts", "blocks", "rename_log", "users_later", "confirmations_later"]
 
 
 def duck(folder: str):

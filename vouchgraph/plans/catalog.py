@@ -2,7 +2,7 @@
 
 from vouchgraph.streaming import jobs as streaming
 
-from vouchgraph.plans import analysis, directory, edges, ingest, maintenance, members, statistics
+from vouchgraph.plans import analysis, directory, edges, ingest, maintenance, members, recovery, statistics
 
 JOBS = {
     "user_count": members.user_count,
@@ -67,6 +67,11 @@ JOBS = {
     "meetup_report": analysis.meetup_report,
     "cohort_activity": analysis.cohort_activity,
     "suggest_contacts": analysis.suggest_contacts,
+    "ban_fallout": analysis.ban_fallout,
+    "double_accounts": analysis.double_accounts,
+    "degrees_of_separation": analysis.degrees_of_separation,
+    "restore_snapshot": recovery.restore_snapshot,
+    "member_history": recovery.member_history,
     "stream_confirmations": streaming.stream_confirmations,
     "stream_signups": streaming.stream_signups,
     "stream_touches": streaming.stream_touches,

@@ -140,6 +140,15 @@ NAME_CONFLICTS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# Rows of a restored snapshot that would break the tables' keys, and why.
+USERS_SET_ASIDE = T.StructType(USERS.fields + [T.StructField("reason", T.StringType())])
+CONFIRMATIONS_SET_ASIDE = T.StructType(CONFIRMATIONS.fields + [T.StructField("reason", T.StringType())])
+
+# The states that members were in: valid_to is the first day on which a state no longer held, or null.
+MEMBER_HISTORY = T.StructType(
+    [f for f in USERS.fields if f.name != "updated_at"]
+    + [T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType())])
+
 TABLES = {
     "users": USERS,
     "confirmations": CONFIRMATIONS,
@@ -161,4 +170,7 @@ TABLES = {
     "digest_reached": DIGEST_REACHED,
     "applied_touches": APPLIED_TOUCHES,
     "name_conflicts": NAME_CONFLICTS,
+    "users_set_aside": USERS_SET_ASIDE,
+    "confirmations_set_aside": CONFIRMATIONS_SET_ASIDE,
+    "member_history": MEMBER_HISTORY,
 }

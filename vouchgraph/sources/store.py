@@ -190,7 +190,7 @@ class TableStore:
     def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                 link: dict[str, list[str]] | None = None, append_folders: dict[str, list[str]] | None = None,
                 replace_folders: dict[str, list[str]] | None = None, batch_key: str | None = None,
-                base: Version | None = None) -> Version:
+                base: Version | None = None, forget_batches: bool = False) -> Version:
         """Publish a new version.
 
         ``replace`` rewrites tables, ``append`` adds a folder to tables, and
@@ -199,6 +199,7 @@ class TableStore:
         ``replace_folders`` publish folders already written with
         :meth:`write_folder`. Everything is written before the manifest entry,
         which is the only step readers notice. ``batch_key`` is "<stream>:<batch>".
+        With ``forget_batches``, batches published before can be handed in again.
         """
         base = base or self.latest()
         number = base.number + 1
@@ -213,7 +214,7 @@ class TableStore:
             tables[name] = [self.write_folder(name, df, number)]
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self.write_folder(name, df, number)]
-        batches = base.batches | ({_stream(batch_key): batch_key} if batch_key else {})
+        batches = ({} if forget_batches else base.batches) | ({_stream(batch_key): batch_key} if batch_key else {})
         entry = self.spark.createDataFrame(
             [(json.dumps(tables), json.dumps(batches), dt.datetime.now(dt.timezone.utc).isoformat(), self.buckets)], _MANIFEST)
         entry.coalesce(1).write.json(
