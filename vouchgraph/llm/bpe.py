@@ -22,7 +22,7 @@ from vouchgraph.llm.textbatch import text_slices
 
 # How the byte-level vocabulary splits a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-NO_RANK = np.int64(1 << 40)
+NO_RANK = np.int32((1 << 31) - 1)
 ID = np.dtype("<u4")
 REMEMBERED = 500_000  # units a worker keeps before it starts afresh; bounds its memory only
 
@@ -54,8 +54,10 @@ class BpeCodec:
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         keys = np.array([vocabulary[a] * size + vocabulary[b] for a, b in merges], np.int64)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks = keys[order], order.astype(np.int64)
+        self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
+        # The first round looks up bytes only.
+        self.byte_ranks = self._rank(np.repeat(self.base, 256), np.tile(self.base, 256))
         self._clear()
 
     @classmethod
@@ -75,16 +77,21 @@ class BpeCodec:
         at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
         return np.where(self.keys[at] == pair, self.ranks[at], NO_RANK)
 
-    def merge_words(self, words: list[str]) -> list[bytes]:
-        """Token ids of each word, by merge rounds over all words at once."""
-        raw = [w.encode("utf-8") for w in words]
-        counts = np.array([len(w) for w in raw], np.int64)
-        symbols = self.base[np.frombuffer(b"".join(raw), np.uint8)]
-        word = np.repeat(np.arange(len(raw)), counts)
+    def merge_words(self, words: list[str], groups: np.ndarray | None = None) -> list[bytes]:
+        """Token ids of each word, by merge rounds over all words at once.
+
+        With ``groups``, the ids of neighbouring words together: it holds the place of each group's first
+        character in the joined words.
+        """
+        raw = np.frombuffer("".join(words).encode("utf-8"), np.uint8)
+        characters = np.flatnonzero((raw & 0xC0) != 0x80)  # where each character's bytes begin
+        begins = np.cumsum([0, *map(len, words)])[:-1]
+        symbols = self.base[raw]
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(np.r_[characters[begins], len(raw)]))
         # rank[i] belongs to the pair of symbols i and i + 1; there is none across words.
         rank = np.full(len(symbols), NO_RANK)
         same = word[:-1] == word[1:]
-        rank[:-1][same] = self._rank(symbols[:-1][same], symbols[1:][same])
+        rank[:-1][same] = self.byte_ranks[raw[:-1][same] * np.int32(256) + raw[1:][same]]
         done_symbols, done_words = [], []
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
@@ -119,7 +126,10 @@ class BpeCodec:
             rank[stale] = self._rank(symbols[stale], symbols[stale + 1])
         word, symbols = np.concatenate([*done_words, word]), np.concatenate([*done_symbols, symbols])
         ids = symbols[np.argsort(word, kind="stable")].astype(ID).tobytes()
-        ends = (4 * np.cumsum(np.bincount(word, minlength=len(raw)))).tolist()
+        ends = 4 * np.cumsum(np.bincount(word, minlength=len(words)))
+        if groups is not None:
+            ends = ends[np.r_[np.searchsorted(begins, groups[1:]), len(words)] - 1]
+        ends = ends.tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn_words(self, words: list[str]) -> list[bytes]:
@@ -132,9 +142,8 @@ class BpeCodec:
         if not units:
             return
         words = SPLIT_RE.findall(" " + " ".join(units))
-        ids = self._learn_words(words)
-        ends = [i for i, w in enumerate(words) if w[0] == " " and len(w) > 1 and w[1] not in WHITE]
-        self.spaced.update(zip(units, (b"".join(ids[a:b]) for a, b in zip(ends, [*ends[1:], len(ids)]))))
+        starts = np.cumsum([0, *(len(u) + 1 for u in units)])[:-1]
+        self.spaced.update(zip(units, self.merge_words(words, starts)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as unsigned 32-bit little-endian integers.
