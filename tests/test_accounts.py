@@ -7,6 +7,7 @@ import pytest
 
 from tests.fixtures import D
 from vouchgraph import schema
+from vouchgraph.operators import separation
 from vouchgraph.operators.accounts import ban_fallout, double_accounts
 from vouchgraph.operators.separation import degrees_of_separation
 
@@ -109,6 +110,19 @@ def test_separation_is_close_to_counted_pairs(spark, size, count):
     assert [r.pairs for r in found] == sorted(r.pairs for r in found)
 
 
+def test_sketches_are_not_broadcast(spark, monkeypatch):
+    plans, write = [], separation.materialize
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(separation, "materialize", recorded)
+    degrees_of_separation(*tables(spark, *random_graph(3, 40, 60)))
+    rounds = [plan for plan in plans if "hll_union" in plan]
+    assert rounds and not any("BroadcastExchange" in plan for plan in rounds)
+
+
 def test_audits_of_nothing(spark):
     empty = tables(spark, {}, {})
     alone = tables(spark, {1: (True, False, False)}, {(1, 1): False})
