@@ -18,6 +18,26 @@ def solve(n, edges):
     return np.linalg.solve(np.eye(n) - 0.85 * m, np.full(n, 0.15 / n))
 
 
+def test_trust_rounds_shuffle_only_what_receivers_get(spark, monkeypatch):
+    plans, write = [], community.materialize_by
+
+    def recorded(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(community, "materialize_by", recorded)
+    monkeypatch.setattr(community, "BUSY_GIVER", 1)  # members 1 and 2 give more
+    pairs = [(1, 2), (1, 3), (1, 6), (2, 1), (2, 3), (3, 1), (6, 7)]
+    users, _ = graph(spark)
+    edges = spark.createDataFrame([(a, b, D(2020, 1, 1), None, False, i) for i, (a, b) in enumerate(pairs)], schema.CONFIRMATIONS)
+    members = [1, 2, 3, 6, 7]
+    want = solve(5, [(members.index(a), members.index(b)) for a, b in pairs])
+    found = {r.user_id: r.score for r in community.trust_scores(users, edges).collect()}
+    assert np.allclose([found[i] for i in members], want, rtol=1e-3)
+    rounds = [plan for plan in plans if "sum(share" in plan]
+    assert rounds and all(plan.count("Exchange hashpartitioning") == 1 for plan in rounds)
+
+
 def test_trust_scores_solve_their_equation(spark):
     draw, n = np.random.default_rng(3), 60
     # Most members confirm member 0, who gives nothing; the last members have no edges.

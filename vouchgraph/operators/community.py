@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.times import as_datetime, month_key
 from vouchgraph.operators.degrees import attach_counts
 from vouchgraph.operators.visibility import visible_confirmations, visible_users, with_shown_endpoint
-from vouchgraph.session import materialize
+from vouchgraph.session import materialize, materialize_by
 
 # A wiki link in a comment; its page and label lie between the brackets.
 PAGE_LINK = r"\[\[([^\[\]]+)\]\]"
+BUSY_GIVER = 100_000
 
 
 def trust_scores(users: DataFrame, confirmations: DataFrame, damping: float = 0.85,
@@ -24,9 +25,11 @@ def trust_scores(users: DataFrame, confirmations: DataFrame, damping: float = 0.
     divided by their sum at the end. A round starts from the mix of the last ``memory`` rounds that
     comes closest to a solution (Anderson acceleration), which takes less than half the rounds of
     plain repetition. Rounds stop once no weight changes by more than ``tolerance``;
-    every weight is then within that fraction of the solution. Each round is written to the shared
-    folder, so that adaptive execution can split the join of a member who gives a large share of
-    all confirmations.
+    every weight is then within that fraction of the solution.
+
+    Confirmations lie in buckets of their givers and weights in buckets of the members, so a round only
+    shuffles what the receivers get. Each round writes its own weights and reads those of the last ones.
+    Givers of more than ``BUSY_GIVER`` confirmations are few: theirs lie apart, spread over all tasks.
     """
     ids = visible_users(users, False, False).select("user_id")
     edges = materialize(
@@ -34,29 +37,42 @@ def trust_scores(users: DataFrame, confirmations: DataFrame, damping: float = 0.
         .select("giver_id", "receiver_id")
         .join(ids.withColumnRenamed("user_id", "giver_id"), "giver_id", "left_semi")
         .join(ids.withColumnRenamed("user_id", "receiver_id"), "receiver_id", "left_semi"), "trust")
-    nodes = attach_counts(
+    nodes = materialize_by(attach_counts(
         ids, *(edges.groupBy(F.col(side).alias("user_id")).agg(F.count(F.lit(1)).alias(name))
-               for side, name in (("giver_id", "given"), ("receiver_id", "received"))))
-    # Per member the weights that the last rounds found, newest first, and by how much each changed.
-    rounds = materialize(nodes.select("*", F.array(F.lit(1.0)).alias("found"), F.array(F.lit(0.0)).alias("changes")), "trust")
-    mix, done, change = [1.0], 0, 1.0
+               for side, name in (("giver_id", "given"), ("receiver_id", "received")))).repartition("user_id"), "trust", "user_id")
+    busy = F.broadcast(nodes.where(F.col("given") > BUSY_GIVER).select(F.col("user_id").alias("giver_id")))
+    apart = materialize(edges.join(busy, "giver_id", "left_semi"), "trust")
+    edges = materialize_by(edges.join(busy, "giver_id", "left_anti").repartition("giver_id"), "trust", "giver_id")
+    # The weights that the last rounds found, newest first, and by how much each changed.
+    last = [materialize_by(nodes.select("user_id", F.lit(1.0).alias("found"), F.lit(0.0).alias("change")), "trust", "user_id")]
+    mix, done, change, all_alike = [1.0], 0, 1.0, apart.isEmpty()
     while change > tolerance:
         parts = F.zip_with("found", F.array(*map(F.lit, mix)), lambda weight, part: weight * part)
-        rounds = rounds.withColumn("weight", F.aggregate(parts, F.lit(0.0), lambda total, part: total + part))
+        rounds = _with_rounds(nodes, last).withColumn("weight", F.aggregate(parts, F.lit(0.0), lambda total, part: total + part))
         shares = rounds.where(F.col("given") > 0).select(
-            F.col("user_id").alias("giver_id"), (F.col("weight") / F.col("given")).alias("share"))
-        received = (edges.join(shares, "giver_id").groupBy(F.col("receiver_id").alias("user_id"))
-                    .agg(F.sum("share").alias("shares")))
+            F.col("user_id").alias("giver_id"), (F.col("weight") / F.col("given")).alias("share"), "given")
+        sent = edges.join(shares.hint("shuffle_hash"), "giver_id")
+        if not all_alike:
+            sent = sent.unionByName(apart.join(F.broadcast(shares.where(F.col("given") > BUSY_GIVER)), "giver_id"))
+        received = sent.groupBy(F.col("receiver_id").alias("user_id")).agg(F.sum("share").alias("shares"))
         new = 1 + damping * F.coalesce("shares", F.lit(0.0))
         kept = min(done, memory)
-        rounds = materialize(rounds.join(received, "user_id", "left").select(
-            "user_id", "given", "received", F.concat(F.array(new), F.slice("found", 1, kept)).alias("found"),
-            F.concat(F.array(new - F.col("weight")), F.slice("changes", 1, kept)).alias("changes")), "trust")
-        change, mix = _best_mix(rounds, kept)
+        newest = materialize_by(rounds.join(received.hint("shuffle_hash"), "user_id", "left").select(
+            "user_id", new.alias("found"), (new - F.col("weight")).alias("change")), "trust", "user_id")
+        last = [newest, *last[:kept]]
+        change, mix = _best_mix(_with_rounds(nodes, last), kept)
         done += 1
-    weight = F.get("found", F.lit(0))
-    total = rounds.agg(F.sum(weight)).first()[0] or 1.0
-    return rounds.select("user_id", (weight / total).alias("score"), "given", "received")
+    total = last[0].agg(F.sum("found")).first()[0] or 1.0
+    return nodes.join(last[0], "user_id").select("user_id", (F.col("found") / total).alias("score"), "given", "received")
+
+
+def _with_rounds(nodes: DataFrame, last: list[DataFrame]) -> DataFrame:
+    """Members with the weights that rounds found (found) and by how much each changed (changes)."""
+    for i, weights in enumerate(last):
+        weights = weights.select("user_id", F.col("found").alias(f"found{i}"), F.col("change").alias(f"change{i}"))
+        nodes = nodes.join(weights.hint("shuffle_hash"), "user_id")
+    return nodes.select("user_id", "given", "received", *(
+        F.array(*(f"{name}{i}" for i in range(len(last)))).alias(to) for name, to in (("found", "found"), ("change", "changes"))))
 
 
 def _best_mix(rounds: DataFrame, earlier: int) -> tuple[float, list[float]]:

@@ -101,3 +101,16 @@ def materialize(df, purpose: str):
     folder = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def materialize_by(df, purpose: str, key: str):
+    """Like :func:`materialize`, with the rows in hash buckets of ``key``, one for each shuffle partition.
+
+    Joins of such tables by their keys need no shuffle. The catalog only holds the table until it is read back.
+    """
+    spark, name = df.sparkSession, f"vouchgraph_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", scratch_dir(spark, purpose)).saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return written
