@@ -43,6 +43,19 @@ def test_statuses_first_match_wins(spark):
     assert {r.seq: r.status for r in judged.collect()} == EXPECTED
 
 
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_digest_takes_the_accepted_rows(spark):
+    users, conf = graph(spark)
+    ev = events(spark, EVENTS)
+    accepted = ingest.accepted_confirmations(ingest.judge_confirmations(users, conf, ev), ev)
+    rows = ingest.digest_events(users, spark.createDataFrame(accepted.collect(), schema.CONFIRMATIONS))
+    assert plan_text(rows).count("Join") == 2  # with the givers' and the receivers' names
+    assert {r.seq for r in rows.collect()} == {10, 17, 18, 19, 20}
+
+
 def test_verification_of_a_batch(spark):
     users, conf = graph(spark)
     ev = events(spark, EVENTS)

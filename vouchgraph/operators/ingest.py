@@ -98,13 +98,11 @@ def replaced_confirmations(later: DataFrame, accepted: DataFrame) -> DataFrame:
     return later.join(new, ["giver_id", "receiver_id"]).where(F.col("_new") < F.col("seq")).select("seq", "receiver_id")
 
 
-def digest_events(users: DataFrame, events: DataFrame, judged: DataFrame) -> DataFrame:
-    """The accepted events between members who aren't hidden, except those whose time is exactly
+def digest_events(users: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``accepted`` confirmations between members who aren't hidden, except those whose time is exactly
     midnight: seq, day, receiver_id, receiver_name, giver_name."""
     shown = users.where(~F.col("is_hidden")).select("user_id", "user_name")
-    return (judged.where(F.col("status") == ACCEPTED).select("seq", "giver_id", "receiver_id")
-            .join(events.select("seq", "ts_text").distinct(), "seq")
-            .withColumn("at", parse_strict_timestamp("ts_text"))
+    return (accepted.select("seq", "giver_id", "receiver_id", F.col("confirmed_at").alias("at"))
             .where(F.date_format("at", "HH:mm:ss") != "00:00:00")
             .join(shown.withColumnsRenamed({"user_id": "giver_id", "user_name": "giver_name"}), "giver_id")
             .join(shown.withColumnsRenamed({"user_id": "receiver_id", "user_name": "receiver_name"}), "receiver_id")

@@ -110,11 +110,10 @@ class _Members:
 
 @dataclass
 class _Written:
-    """The tables' folders after a batch, not yet published; the statuses that the batch added; and
-    the events accepted before that it replaced (None if it brought no late events)."""
+    """The tables' folders after a batch, not yet published, with what it accepted in the last folder of the
+    confirmations; and the events accepted before that it replaced (None if it brought no late events)."""
 
     tables: dict[str, list[str]]
-    status: DataFrame | None = None
     replaced: DataFrame | None = None
 
 
@@ -166,7 +165,7 @@ def _write_confirmation_batch(store: TableStore, version: Version, events: DataF
                                            removed=members.withdrawn if members else None)
     tables["confirmation_status"] = tables["confirmation_status"] + [status_folder]
     tables["confirmations"] = tables["confirmations"] + [accepted_folder]
-    return _Written(tables, status, replaced)
+    return _Written(tables, replaced)
 
 
 def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int = ingest.VERIFY_THRESHOLD,
@@ -184,18 +183,19 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
         after = before
     else:
         if digest:
-            written.tables |= _write_digest(store, before, events, written)
+            written.tables |= _write_digest(store, before, written)
         after = store.publish(replace_folders=written.tables, batch_key=batch_key, base=before)
     return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
 
 
-def _write_digest(store: TableStore, version: Version, events: DataFrame, written: _Written) -> dict[str, list[str]]:
+def _write_digest(store: TableStore, version: Version, written: _Written) -> dict[str, list[str]]:
     """Write a batch's events for the digest, and the rows of days that are over and changed by it.
 
     Of the events before, only those of the days that the batch touches are read.
     """
     number, folders = store.next_number(version), version.tables.get("digest_events", [])
-    new = ingest.digest_events(store.read("users", version), events, written.status)
+    accepted = store.read_folders("confirmations", written.tables["confirmations"][-1:])
+    new = ingest.digest_events(store.read("users", version), accepted)
     # Sorted by day, so that a day's events lie in few parts of the files.
     folder = store.write_folder("digest_events", new.orderBy("day"), number)
     added = store.read_folders("digest_events", [folder])
