@@ -56,6 +56,18 @@ def test_digest_takes_the_accepted_rows(spark):
     assert {r.seq for r in rows.collect()} == {10, 17, 18, 19, 20}
 
 
+def test_statuses_of_new_events_are_read_without_a_join(spark, tmp_dir):
+    users, conf = graph(spark)
+    store = TableStore(spark, f"{tmp_dir}/s", buckets=4)
+    store.publish(replace={"users": users, "confirmations": conf, "accounts": spark.createDataFrame([], schema.ACCOUNTS)})
+    signups = spark.createDataFrame([], schema.SIGNUP_EVENTS)
+    statuses = run_daily_ingest(store, signups, events(spark, EVENTS)).statuses
+    assert "Join" not in plan_text(statuses)
+    assert {r.seq: r.status for r in statuses.collect()} == EXPECTED
+    again = run_daily_ingest(store, signups, events(spark, EVENTS[:3])).statuses
+    assert {r.seq: r.status for r in again.collect()} == {seq: EXPECTED[seq] for seq in (10, 11, 12)}
+
+
 def test_verification_of_a_batch(spark):
     users, conf = graph(spark)
     ev = events(spark, EVENTS)

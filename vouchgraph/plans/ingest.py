@@ -71,7 +71,8 @@ class _Log:
         return None if later.isEmpty() else later
 
 
-def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame) -> DataFrame:
+def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame, before: Version | None = None) -> DataFrame:
+    """The status of each event. If the version ``before`` has none in their range of ``seq``, all there are theirs."""
     log = _Log(store, version, name, events)
     return log.near().join(events.select("seq").distinct(), "seq", "left_semi")
 
@@ -185,7 +186,7 @@ def run_confirmation_ingest(store: TableStore, events: DataFrame, threshold: int
         if digest:
             written.tables |= _write_digest(store, before, written)
         after = store.publish(replace_folders=written.tables, batch_key=batch_key, base=before)
-    return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
+    return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events, before))
 
 
 def _write_digest(store: TableStore, version: Version, written: _Written) -> dict[str, list[str]]:
@@ -272,7 +273,7 @@ def run_daily_ingest(store: TableStore, requests: DataFrame, events: DataFrame,
     written = _write_confirmation_batch(store, before, events, threshold, members)
     tables = (written.tables if written else {}) | ({"signup_status": signups} if signups else {})
     after = store.publish(replace_folders=tables, batch_key=batch_key, base=before)
-    return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events))
+    return IngestResult(before, after, _batch_statuses(store, after, "confirmation_status", events, before))
 
 
 def scheduled_ingest(spark: SparkSession, store_root: str, signups: str, events: str, day: dt.date) -> IngestResult:
