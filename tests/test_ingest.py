@@ -47,6 +47,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_times_are_parsed_before_texts_are_shuffled(spark):
+    users, conf = graph(spark)
+    ev = events(spark, EVENTS)
+    assert "first(ts_text" not in plan_text(ingest.accepted_confirmations(ingest.judge_confirmations(users, conf, ev), ev))
+
+
 def test_digest_takes_the_accepted_rows(spark):
     users, conf = graph(spark)
     ev = events(spark, EVENTS)

@@ -81,11 +81,10 @@ def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: Data
 def accepted_confirmations(judged: DataFrame, events: DataFrame) -> DataFrame:
     """The stored form of the accepted events, with their comments byte for byte."""
     accepted = judged.where(F.col("status") == ACCEPTED).select("seq", "giver_id", "receiver_id")
-    texts = (events.select("seq", "comment", "ts_text").join(accepted.select("seq"), "seq", "left_semi")
-             .dropDuplicates(["seq"]))
+    texts = (events.select("seq", "comment", parse_strict_timestamp("ts_text").alias("confirmed_at"))
+             .join(accepted.select("seq"), "seq", "left_semi").dropDuplicates(["seq"]))
     return accepted.join(texts, "seq").select(
-        "giver_id", "receiver_id", parse_strict_timestamp("ts_text").alias("confirmed_at"), "comment",
-        F.lit(False).alias("is_deleted"), "seq")
+        "giver_id", "receiver_id", "confirmed_at", "comment", F.lit(False).alias("is_deleted"), "seq")
 
 
 def statuses(judged: DataFrame) -> DataFrame:
