@@ -47,6 +47,11 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_events_are_judged_without_a_shuffle_by_seq(spark):
+    users, conf = graph(spark)
+    assert "hashpartitioning(seq" not in plan_text(ingest.judge_confirmations(users, conf, events(spark, EVENTS)))
+
+
 def test_times_are_parsed_before_texts_are_shuffled(spark):
     users, conf = graph(spark)
     ev = events(spark, EVENTS)

@@ -56,25 +56,28 @@ def judge_confirmations(users: DataFrame, confirmations: DataFrame, events: Data
     Returns seq, giver_id, receiver_id, confirmed_at (parsed), status.
     """
     pair = ["giver_id", "receiver_id"]
-    distinct = (events.select("seq", *pair, "ts_text").distinct()
-                .withColumn("confirmed_at", parse_strict_timestamp("ts_text")))
+    # Dealt out by pair once: copies of an event, events of a pair and stored pairs then meet without another shuffle.
+    distinct = (events.select("seq", *pair, parse_strict_timestamp("ts_text").alias("confirmed_at"))
+                .repartition(*pair).distinct())
     # Both ends of a pair are members or not for all its events, so the first event with a real
     # time is found by pair, before the joins gather the events of a busy receiver.
     timed = F.when(F.col("confirmed_at").isNotNull(), F.col("seq"))
     ev = distinct.withColumn("_first_seq", F.min(timed).over(Window.partitionBy(*pair)))
     stored = (confirmations.select(*pair).join(distinct.select(*pair).distinct(), pair, "left_semi")
               .withColumn("_stored", F.lit(True)))
-    ev = (ev.join(stored, pair, "left")
-          .join(_member_marker(users, "giver_id", "_g"), "giver_id", "left")
-          .join(_member_marker(users, "receiver_id", "_r"), "receiver_id", "left"))
+    ev = ev.join(stored, pair, "left")
     held = F.col("_stored").isNotNull()
     if later is not None:
         ev = ev.join(later.select(*pair, F.col("seq").alias("_later_seq")), pair, "left")
         held &= F.coalesce(F.col("_later_seq") < F.col("seq"), F.lit(True))
-    status = (F.when(F.col("_g").isNull() | F.col("_r").isNull(), F.lit(UNKNOWN_USER))
-              .when(F.col("confirmed_at").isNull(), F.lit(BAD_TIMESTAMP))
-              .when(held | (F.col("seq") != F.col("_first_seq")), F.lit(DUPLICATE))
-              .otherwise(F.lit(ACCEPTED)))
+    # The status among members is settled first, so that the joins with them carry few columns.
+    among = (F.when(F.col("confirmed_at").isNull(), F.lit(BAD_TIMESTAMP))
+             .when(held | (F.col("seq") != F.col("_first_seq")), F.lit(DUPLICATE))
+             .otherwise(F.lit(ACCEPTED)))
+    ev = (ev.select("seq", *pair, "confirmed_at", among.alias("_among"))
+          .join(_member_marker(users, "giver_id", "_g"), "giver_id", "left")
+          .join(_member_marker(users, "receiver_id", "_r"), "receiver_id", "left"))
+    status = F.when(F.col("_g").isNull() | F.col("_r").isNull(), F.lit(UNKNOWN_USER)).otherwise(F.col("_among"))
     return ev.select("seq", "giver_id", "receiver_id", "confirmed_at", status.alias("status"))
 
 

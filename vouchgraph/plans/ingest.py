@@ -55,12 +55,8 @@ class _Log:
         self.low, self.high = events.agg(F.min("seq"), F.max("seq")).first()
 
     def unseen(self, events: DataFrame, columns: list[str]) -> DataFrame:
-        """Distinct events, narrowed to ``columns``, whose ``seq`` has no status yet.
-
-        Redeliveries repeat a row exactly, so a hash ``distinct`` over the narrow
-        columns removes them without carrying large free-text columns.
-        """
-        return events.select(*columns).distinct().join(self.near().select("seq"), "seq", "left_anti")
+        """Events, narrowed to ``columns``, whose ``seq`` has no status yet; redeliveries are still among them."""
+        return events.select(*columns).join(self.near().select("seq"), "seq", "left_anti")
 
     def near(self) -> DataFrame:
         return self.all.where(F.col("seq").between(self.low, self.high))
@@ -74,6 +70,8 @@ class _Log:
 def _batch_statuses(store: TableStore, version: Version, name: str, events: DataFrame, before: Version | None = None) -> DataFrame:
     """The status of each event. If the version ``before`` has none in their range of ``seq``, all there are theirs."""
     log = _Log(store, version, name, events)
+    if before and store.read(name, before).where(F.col("seq").between(log.low, log.high)).isEmpty():
+        return log.near()
     return log.near().join(events.select("seq").distinct(), "seq", "left_semi")
 
 
@@ -228,7 +226,7 @@ def _judge_signup_batch(store: TableStore, version: Version, requests: DataFrame
     or None when every request already has a status."""
     number = store.next_number(version)
     log, users = _Log(store, version, "signup_status", requests), store.read("users", version)
-    fresh = log.unseen(requests, ["seq", "user_name", "ts_text"])
+    fresh = log.unseen(requests, ["seq", "user_name", "ts_text"]).distinct()
     judged = ingest.judge_signups(users, store.read("accounts", version), fresh, log.all)
     folder = store.write_folder("signup_status", ingest.signup_statuses(judged), number)
     status = store.read_folders("signup_status", [folder])
